@@ -82,10 +82,23 @@ def clean_reads(reads: DataFrame, antennas: DataFrame) -> DataFrame:
     return map_reads_to_nodes(dedupe_reads(valid_reads(reads)), antennas)
 
 
-def _assign_slices(reads: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """Add ``slice``: 0 for ordinary tags, a time slice of about ``slice_rows`` reads for hot tags."""
+def sequence_raw_reads(reads: DataFrame, antennas: DataFrame, max_minutes: float | None = None,
+                       slice_rows: int = config.DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Clean raw reads and number their visits; hot tags are found on the raw scan."""
+    hot_source = valid_reads(reads).select(*TAG_KEYS, "obs_time")
+    return sequence_reads(clean_reads(reads, antennas), max_minutes=max_minutes, slice_rows=slice_rows,
+                          hot_source=hot_source)
+
+
+def hot_tags(reads: DataFrame, slice_rows: int, keys: Sequence[str] = TAG_KEYS) -> DataFrame:
+    """Tags with more than ``slice_rows`` reads, with the time origin and width of their slices.
+
+    At most (number of reads / slice_rows) rows, so the table has a proven bound
+    and is broadcast. Counting on the raw reads (copies included) only moves slice
+    edges, never results.
+    """
     t = _micros(F.col("obs_time"))
-    hot = (
+    return (
         reads.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
         .where(F.col("_n") > F.lit(slice_rows))
@@ -93,12 +106,6 @@ def _assign_slices(reads: DataFrame, keys: Sequence[str], slice_rows: int) -> Da
         .withColumn("_width", F.floor((F.col("_t1") - F.col("_t0")) / F.col("_slices")) + F.lit(1))
         .select(*keys, "_t0", "_width")
     )
-    # At most (number of reads / slice_rows) rows, so the broadcast is bounded.
-    return (
-        reads.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("slice", F.coalesce(F.floor((t - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long"))
-        .drop("_t0", "_width")
-    )
 
 
 def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_event: Column,
@@ -112,16 +119,28 @@ def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_eve
 
 def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
                    slice_rows: int = config.DEFAULT_SLICE_ROWS,
-                   keys: Sequence[str] = TAG_KEYS) -> DataFrame:
+                   keys: Sequence[str] = TAG_KEYS, hot_source: DataFrame | None = None) -> DataFrame:
     """Number each read's visit (``slot``) within its tag, in ``(obs_time, obs_id)`` order.
 
     A visit starts at a tag's first read and whenever the node or event type changes,
     or the time since the previous read exceeds ``max_minutes`` (when given).
     Adds ``slot``, ``is_start`` (first read of a visit), ``prev_time`` (time of the
     tag's previous read) and ``is_first_read`` (the tag's first read).
+
+    Reads are partitioned by tag and time slice. Ordinary tags have one slice and
+    need nothing else; for hot tags a summary of each slice's first and last read
+    (one row per slice, broadcast) carries the previous slice's last read and the
+    number of visits started before the slice.
     """
     keys = list(keys)
-    sliced = _assign_slices(reads, keys, slice_rows)
+    t_us = _micros(F.col("obs_time"))
+    hot = hot_tags(reads if hot_source is None else hot_source, slice_rows, keys)
+    sliced = (
+        reads.join(F.broadcast(hot), keys, "left")
+        .withColumn("_hot", F.col("_t0").isNotNull())
+        .withColumn("slice", F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long"))
+        .drop("_t0", "_width")
+    )
     part = keys + ["slice"]
     w = Window.partitionBy(*part).orderBy("obs_time", "obs_id")
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -141,16 +160,14 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         .withColumn("_local_total", F.sum("_break").over(w_all))
         .withColumn("_first_node", F.first(node).over(w_run))
         .withColumn("_first_event", F.first(event).over(w_run))
+        .withColumn("_first_time", F.first(t).over(w_run))
     )
-    # One summary row per (tag, slice): the slice's first and last read.
-    summary = seq.where(F.col("_rn") == F.col("_cnt")).select(
-        *part,
-        F.col("_first_node"), F.col("_first_event"),
+    # One summary row per slice of a hot tag: its first and last read.
+    summary = seq.where(F.col("_hot") & (F.col("_rn") == F.col("_cnt"))).select(
+        *part, "_first_node", "_first_event", "_first_time",
         F.col("node").alias("_last_node"), F.col("event_type_name").alias("_last_event"),
-        F.col("obs_time").alias("_last_time"), F.col("_local_total"),
+        F.col("obs_time").alias("_last_time"), "_local_total",
     )
-    first_time = seq.where(F.col("_rn") == 1).select(*part, F.col("obs_time").alias("_first_time"))
-    summary = summary.join(first_time, part)
     ws = Window.partitionBy(*keys).orderBy("slice")
     p_node, p_event, p_time = (F.lag(c).over(ws) for c in ("_last_node", "_last_event", "_last_time"))
     first_break = F.when(p_time.isNull(), F.lit(1)).when(
@@ -164,15 +181,17 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
             F.sum("_slice_breaks").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .select(*part, "_first_break", "_prev_slice_time", "_offset")
     )
-    out = seq.join(summary, part)
+    # Bounded like the hot-tag table: one row per slice of a hot tag.
+    out = seq.join(F.broadcast(summary), part, "left")
+    first_brk = F.coalesce(F.col("_first_break"), F.lit(1))
     is_row1 = F.col("_rn") == 1
     return (
-        out.withColumn("slot", (F.col("_offset") + F.col("_first_break") + F.col("_local_cum")).cast("long"))
-        .withColumn("is_start", F.when(is_row1, F.col("_first_break") == 1).otherwise(F.col("_break") == 1))
+        out.withColumn("slot", (F.coalesce(F.col("_offset"), F.lit(0)) + first_brk + F.col("_local_cum")).cast("long"))
+        .withColumn("is_start", F.when(is_row1, first_brk == 1).otherwise(F.col("_break") == 1))
         .withColumn("prev_time", F.when(is_row1, F.col("_prev_slice_time")).otherwise(F.col("_lag_time")))
         .withColumn("is_first_read", is_row1 & (F.col("slice") == 0))
         .drop("_rn", "_lag_time", "_break", "_local_cum", "_cnt", "_local_total", "_first_node",
-              "_first_event", "_first_break", "_prev_slice_time", "_offset", "slice")
+              "_first_event", "_first_time", "_first_break", "_prev_slice_time", "_offset", "slice", "_hot")
     )
 
 
@@ -227,7 +246,7 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
     visit of tags seen at any basin node, then recode trap and weir nodes to STR
     (after compression, so the recoded visits are not merged).
     """
-    seq = sequence_reads(clean_reads(reads, antennas), max_minutes=max_minutes, slice_rows=slice_rows)
+    seq = sequence_raw_reads(reads, antennas, max_minutes=max_minutes, slice_rows=slice_rows)
     visits = visits_from_sequenced(seq)
     marks = first_marks_from_sequenced(seq)
     basin_tags = visits.where(F.col("node").isin(list(basin_nodes))).select(*TAG_KEYS).distinct()
