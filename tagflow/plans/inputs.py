@@ -21,11 +21,14 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, species: str = config.SPECIES,
-                 season: int = config.CURRENT_SEASON):
+                 season: int = config.CURRENT_SEASON, visits: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.species = species
         self.season = season
+        if visits is not None:
+            # Visits read from a store instead of being derived from the reads.
+            self.__dict__["visits"] = visits
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
