@@ -134,7 +134,12 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
     """
     keys = list(keys)
     t_us = _micros(F.col("obs_time"))
-    hot = hot_tags(reads if hot_source is None else hot_source, slice_rows, keys)
+    hot_df = hot_tags(reads if hot_source is None else hot_source, slice_rows, keys)
+    # The hot-tag table is bounded (see hot_tags) and is shipped to every task anyway,
+    # so it is read once here; without hot tags the slice summary is not needed at all.
+    hot_rows = hot_df.collect()
+    any_hot = bool(hot_rows)
+    hot = reads.sparkSession.createDataFrame(hot_rows, hot_df.schema)
     sliced = (
         reads.join(F.broadcast(hot), keys, "left")
         .withColumn("_hot", F.col("_t0").isNotNull())
@@ -153,10 +158,19 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         sliced.withColumn("_rn", F.row_number().over(w))
         .withColumn("_lag_time", prev_t)
         .withColumn("_break", local_break)
+        .withColumn("_local_cum", F.sum("_break").over(w_run))
     )
+    is_row1 = F.col("_rn") == 1
+    if not any_hot:
+        return (
+            seq.withColumn("slot", (F.lit(1) + F.col("_local_cum")).cast("long"))
+            .withColumn("is_start", is_row1 | (F.col("_break") == 1))
+            .withColumn("prev_time", F.col("_lag_time"))
+            .withColumn("is_first_read", is_row1)
+            .drop("_rn", "_lag_time", "_break", "_local_cum", "slice", "_hot")
+        )
     seq = (
-        seq.withColumn("_local_cum", F.sum("_break").over(w_run))
-        .withColumn("_cnt", F.count(F.lit(1)).over(w_all))
+        seq.withColumn("_cnt", F.count(F.lit(1)).over(w_all))
         .withColumn("_local_total", F.sum("_break").over(w_all))
         .withColumn("_first_node", F.first(node).over(w_run))
         .withColumn("_first_event", F.first(event).over(w_run))
@@ -184,7 +198,6 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
     # Bounded like the hot-tag table: one row per slice of a hot tag.
     out = seq.join(F.broadcast(summary), part, "left")
     first_brk = F.coalesce(F.col("_first_break"), F.lit(1))
-    is_row1 = F.col("_rn") == 1
     return (
         out.withColumn("slot", (F.coalesce(F.col("_offset"), F.lit(0)) + first_brk + F.col("_local_cum")).cast("long"))
         .withColumn("is_start", F.when(is_row1, first_brk == 1).otherwise(F.col("_break") == 1))

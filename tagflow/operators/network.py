@@ -58,48 +58,38 @@ def expand_site_edges(site_edges: DataFrame, antennas: DataFrame) -> DataFrame:
     return within.unionByName(between).distinct()
 
 
-def validate_tree(edges: DataFrame) -> str:
-    """Check that ``edges`` form one tree and return its root.
+MAX_NETWORK_NODES = 100_000
 
-    Raises :class:`NetworkError` naming the nodes with two parents, the roots when
-    there is not exactly one, or the nodes on a cycle.
-    """
-    multi = (edges.groupBy("child").agg(F.countDistinct("parent").alias("n"))
-             .where(F.col("n") > 1).orderBy("child").limit(20).collect())
-    if multi:
-        raise NetworkError("nodes with more than one parent: " + ", ".join(r.child for r in multi))
-    roots = (edges.select("parent").distinct()
-             .join(edges.select(F.col("child").alias("parent")), "parent", "left_anti")
-             .orderBy("parent").limit(20).collect())
-    if len(roots) != 1:
-        names = ", ".join(r.parent for r in roots) or "none"
-        raise NetworkError(f"the network needs exactly one root, found: {names}")
-    return roots[0].parent
 
+def collect_edges(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> list[tuple[str, str]]:
+    """The distinct (parent, child) pairs of a network sheet, after checking its size."""
+    rows = edges.select("parent", "child").distinct().limit(max_edges + 1).collect()
+    if len(rows) > max_edges:
+        raise NetworkError(f"the network has more than {max_edges} edges")
+    return [(r.parent, r.child) for r in rows]
 
-MAX_NETWORK_NODES = 100_000
 
+def tree_paths(edges: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """Root-to-node paths of a tree given as (parent, child) pairs.
 
-def node_paths(spark: SparkSession, node_edges: DataFrame, max_nodes: int = MAX_NETWORK_NODES) -> DataFrame:
-    """Every node reachable from the root with its root-to-node ``path`` and depth.
-
-    The network is a configuration sheet of at most ``max_nodes`` edges (checked),
-    the same data a broadcast join would ship to every executor. It is read once,
-    walked from the root, and returned as a small local table, so the queries
-    that join it do not re-derive it. Nodes on a cycle cannot be reached from the
-    root (each has its one parent on the cycle); any node left without a path is
-    reported as a cycle.
+    Raises :class:`NetworkError` naming the nodes with two parents, the roots when
+    there is not exactly one, or the nodes on a cycle (a cycle cannot be reached
+    from the root, since each of its nodes has its one parent on the cycle).
     """
-    edges = node_edges.select("parent", "child").distinct()
-    root = validate_tree(edges)
-    rows = edges.limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise NetworkError(f"the network has more than {max_nodes} edges")
+    parents: dict[str, set[str]] = {}
+    for parent, child in edges:
+        parents.setdefault(child, set()).add(parent)
+    multi = sorted(c for c, ps in parents.items() if len(ps) > 1)
+    if multi:
+        raise NetworkError("nodes with more than one parent: " + ", ".join(multi[:20]))
+    roots = sorted({p for p, _ in edges} - set(parents))
+    if len(roots) != 1:
+        raise NetworkError("the network needs exactly one root, found: " + (", ".join(roots[:20]) or "none"))
     children: dict[str, list[str]] = {}
-    for r in rows:
-        children.setdefault(r.parent, []).append(r.child)
-    paths = {root: [root]}
-    frontier = [root]
+    for parent, child in edges:
+        children.setdefault(parent, []).append(child)
+    paths = {roots[0]: [roots[0]]}
+    frontier = [roots[0]]
     while frontier:
         nxt = []
         for node in frontier:
@@ -108,9 +98,27 @@ def node_paths(spark: SparkSession, node_edges: DataFrame, max_nodes: int = MAX_
                     paths[child] = paths[node] + [child]
                     nxt.append(child)
         frontier = nxt
-    missing = sorted({r.child for r in rows} - set(paths))
+    missing = sorted(set(parents) - set(paths))
     if missing:
         raise NetworkError("nodes on a cycle: " + ", ".join(missing[:20]))
+    return paths
+
+
+def validate_tree(edges: DataFrame) -> str:
+    """Check that ``edges`` form one tree and return its root."""
+    paths = tree_paths(collect_edges(edges))
+    return next(node for node, path in paths.items() if len(path) == 1)
+
+
+def node_paths(spark: SparkSession, node_edges: DataFrame, max_nodes: int = MAX_NETWORK_NODES) -> DataFrame:
+    """Every node reachable from the root with its root-to-node ``path`` and depth.
+
+    The network is a configuration sheet of at most ``max_nodes`` edges (checked),
+    the same data a broadcast join would ship to every executor. It is read once,
+    validated and walked from the root, and returned as a small local table, so the
+    queries that join it do not re-derive it.
+    """
+    paths = tree_paths(collect_edges(node_edges, max_nodes))
     data = [(node, path, len(path)) for node, path in sorted(paths.items())]
     return spark.createDataFrame(data, "node string, path array<string>, node_order int")
 

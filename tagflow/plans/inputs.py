@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.operators import detections, efficiency, expansion, network
+from tagflow.session import checkpoint_root
 from tagflow.sources.tables import read_table
 
 
@@ -59,8 +60,14 @@ class Inputs:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Enriched basin visits, all species and seasons."""
-        return detections.ingest_visits(self.reads, self.antennas)
+        """Enriched basin visits, all species and seasons.
+
+        Most jobs use the visits several times (efficiency, expansion, marks). They
+        are computed once and written to the shared checkpoint folder, which cuts
+        the lineage back to the raw reads; visits are a small fraction of the reads.
+        """
+        checkpoint_root(self.spark)
+        return detections.ingest_visits(self.reads, self.antennas).checkpoint(eager=True)
 
     @cached_property
     def species_visits(self) -> DataFrame:

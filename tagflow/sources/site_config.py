@@ -24,18 +24,7 @@ def check_antennas(antennas: DataFrame) -> None:
 
 def check_site_network(edges: DataFrame) -> str:
     """Raise unless the site edges form one tree (one parent per child, one root, no cycle)."""
-    root = validate_tree(edges.select("parent", "child").distinct())
-    parents = {}
-    for r in edges.select("parent", "child").distinct().collect():
-        parents[r.child] = r.parent
-    for start in parents:
-        seen, node = set(), start
-        while node in parents:
-            if node in seen:
-                raise NetworkError(f"site network has a cycle through {node}")
-            seen.add(node)
-            node = parents[node]
-    return root
+    return validate_tree(edges)
 
 
 def scan_site_config(spark: SparkSession, antennas_path: str, edges_path: str) -> tuple[DataFrame, DataFrame]:
