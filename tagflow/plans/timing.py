@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow import config
-from tagflow.operators import timing
+from tagflow.operators import smoothing, timing
 from tagflow.plans.inputs import Inputs
 
 
@@ -87,3 +87,9 @@ def difference_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Autocorrelation of each differenced series up to the default maximum lag."""
     return timing.autocorrelation(difference_series(spark, tables_dir))
+
+
+def smooth_daily_counts(spark: SparkSession, tables_dir: str, season: int = config.CURRENT_SEASON) -> DataFrame:
+    """LOESS trend of this season's daily first arrivals per release group and array."""
+    grid = complete_grid(spark, tables_dir)
+    return smoothing.smooth_daily_counts(grid.where(grid.spawn_yr == season))

@@ -92,3 +92,21 @@ def test_projection_and_conversion(spark):
     assert (conv["All"].sfg, conv["All"].krs) == (700, 656)
     first = forecast.mean_passage_date(curve, 0.8).first()
     assert first.julian_p == dt.date(2020, 8, 21)
+
+
+def test_loess_reproduces_a_quadratic_and_smooths_noise():
+    import numpy as np
+
+    from tagflow.operators.smoothing import loess_fit
+    x = np.arange(30, dtype=float)
+    y = 2 + 0.5 * x - 0.02 * x ** 2
+    assert np.allclose(loess_fit(x, y), y)
+    noisy = y + np.where(np.arange(30) % 2 == 0, 1.0, -1.0)
+    assert np.abs(loess_fit(x, noisy) - y).max() < 1.0
+
+
+def test_smooth_daily_counts_job(spark, sf001):
+    got = timing_jobs.smooth_daily_counts(spark, sf001)
+    rows = got.collect()
+    assert rows and all(r.fitted is not None for r in rows)
+    assert got.columns == ["rel_group", "node", "julian", "n", "fitted"]
