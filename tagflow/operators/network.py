@@ -6,13 +6,14 @@ network stops the job) and broadcast after a size check when joined to visits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.session import bounded_broadcast
+from tagflow.session import bounded_broadcast, checkpoint_root
 
 
 class NetworkError(ValueError):
@@ -61,11 +62,11 @@ def expand_site_edges(site_edges: DataFrame, antennas: DataFrame) -> DataFrame:
 MAX_NETWORK_NODES = 100_000
 
 
-def collect_edges(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> list[tuple[str, str]]:
-    """The distinct (parent, child) pairs of a network sheet, after checking its size."""
+def collect_edges(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> list[tuple[str, str]] | None:
+    """The distinct (parent, child) pairs of a network sheet, or None when it has more than ``max_edges``."""
     rows = edges.select("parent", "child").distinct().limit(max_edges + 1).collect()
     if len(rows) > max_edges:
-        raise NetworkError(f"the network has more than {max_edges} edges")
+        return None
     return [(r.parent, r.child) for r in rows]
 
 
@@ -104,21 +105,73 @@ def tree_paths(edges: list[tuple[str, str]]) -> dict[str, list[str]]:
     return paths
 
 
-def validate_tree(edges: DataFrame) -> str:
+def distributed_paths(node_edges: DataFrame) -> DataFrame:
+    """Root-to-node paths of a network too large to read on one machine, by path doubling.
+
+    Every node starts with its parent as the pending ancestor and itself as the
+    known tail of its path. Each round joins a node to its pending ancestor's row
+    and prepends that row's tail, so the known tail doubles in length: a tree of
+    depth d needs about log2(d) rounds, each one equi-join. A node whose ancestor
+    chain never reaches the root lies on or below a cycle. Each round is written to
+    the checkpoint folder, which keeps the plan from growing with the rounds.
+    """
+    spark = node_edges.sparkSession
+    checkpoint_root(spark)
+    e = node_edges.select("parent", "child").distinct()
+    multi = (e.groupBy("child").count().where(F.col("count") > 1)
+             .orderBy("child").limit(20).collect())
+    if multi:
+        raise NetworkError("nodes with more than one parent: " + ", ".join(r.child for r in multi))
+    roots = (e.select(F.col("parent").alias("node")).distinct()
+             .join(e.select(F.col("child").alias("node")), "node", "left_anti")
+             .orderBy("node").limit(21).collect())
+    if len(roots) != 1:
+        raise NetworkError("the network needs exactly one root, found: "
+                           + (", ".join(r.node for r in roots[:20]) or "none"))
+    root = roots[0].node
+    root_row = spark.createDataFrame([(root,)], "node string").select(
+        "node", F.lit(None).cast("string").alias("_anc"), F.array("node").alias("_tail"))
+    rows = e.select(F.col("child").alias("node"), F.col("parent").alias("_anc"),
+                    F.array("child").alias("_tail")).unionByName(root_row).checkpoint(eager=True)
+    n_nodes = rows.count()
+    for _ in range(max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1):
+        if rows.where(F.col("_anc").isNotNull()).limit(1).count() == 0:
+            break
+        up = rows.select(F.col("node").alias("_anc"), F.col("_anc").alias("_anc2"), F.col("_tail").alias("_tail2"))
+        pending = F.col("_anc").isNotNull()
+        rows = (rows.join(up, "_anc", "left")
+                .select("node",
+                        F.when(pending, F.col("_anc2")).alias("_anc"),
+                        F.when(pending, F.concat("_tail2", "_tail")).otherwise(F.col("_tail")).alias("_tail"))
+                .checkpoint(eager=True))
+    stuck = rows.where(F.col("_anc").isNotNull()).select("node").orderBy("node").limit(20).collect()
+    if stuck:
+        raise NetworkError("nodes on a cycle: " + ", ".join(r.node for r in stuck))
+    return rows.select("node", F.col("_tail").alias("path"), F.size("_tail").alias("node_order"))
+
+
+def validate_tree(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> str:
     """Check that ``edges`` form one tree and return its root."""
-    paths = tree_paths(collect_edges(edges))
-    return next(node for node, path in paths.items() if len(path) == 1)
+    small = collect_edges(edges, max_edges)
+    if small is not None:
+        paths = tree_paths(small)
+        return next(node for node, path in paths.items() if len(path) == 1)
+    return distributed_paths(edges).where(F.col("node_order") == 1).first().node
 
 
 def node_paths(spark: SparkSession, node_edges: DataFrame, max_nodes: int = MAX_NETWORK_NODES) -> DataFrame:
     """Every node reachable from the root with its root-to-node ``path`` and depth.
 
-    The network is a configuration sheet of at most ``max_nodes`` edges (checked),
-    the same data a broadcast join would ship to every executor. It is read once,
-    validated and walked from the root, and returned as a small local table, so the
-    queries that join it do not re-derive it.
+    A network is a configuration sheet, normally a few dozen nodes. Up to
+    ``max_nodes`` edges (checked) it is read once, validated and walked from the
+    root, and returned as a small local table, so the queries that join it do not
+    re-derive it. A larger network is never gathered: its paths are built by
+    :func:`distributed_paths` as a sequence of joins.
     """
-    paths = tree_paths(collect_edges(node_edges, max_nodes))
+    small = collect_edges(node_edges, max_nodes)
+    if small is None:
+        return distributed_paths(node_edges)
+    paths = tree_paths(small)
     data = [(node, path, len(path)) for node, path in sorted(paths.items())]
     return spark.createDataFrame(data, "node string, path array<string>, node_order int")
 

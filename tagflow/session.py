@@ -111,17 +111,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename ``src`` to ``dst`` on the same file system."""
-    jvm = spark.sparkContext._jvm
-    jsrc = jvm.org.apache.hadoop.fs.Path(src)
-    fs = jsrc.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parent = jvm.org.apache.hadoop.fs.Path(dst).getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(jsrc, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created (never a folder given by a caller)."""
     jvm = spark.sparkContext._jvm

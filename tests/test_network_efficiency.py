@@ -32,6 +32,27 @@ def test_bad_networks_are_rejected(spark, pairs, message):
         network.node_paths(spark, _edges(spark, pairs))
 
 
+@pytest.mark.parametrize("pairs,message", [
+    ([("R", "A"), ("X", "A")], "more than one parent"),
+    ([("R", "A"), ("S", "B")], "exactly one root"),
+    ([("R", "A"), ("B", "C"), ("C", "B")], "cycle"),
+])
+def test_bad_networks_are_rejected_beyond_the_bound(spark, pairs, message):
+    with pytest.raises(network.NetworkError, match=message):
+        network.node_paths(spark, _edges(spark, pairs), max_nodes=0)
+
+
+def test_distributed_paths_equal_the_walk(spark, sf001):
+    # A 40-node chain with a branch off every fifth node, and the real network.
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(40)] + [(f"n{i}", f"b{i}") for i in range(0, 40, 5)]
+    real = jobs.expand_site_edges(spark, sf001)
+    for edges in (_edges(spark, chain), real):
+        walk = {r.node: (list(r.path), r.node_order) for r in network.node_paths(spark, edges).collect()}
+        spread = {r.node: (list(r.path), r.node_order)
+                  for r in network.node_paths(spark, edges, max_nodes=0).collect()}
+        assert spread == walk
+
+
 def test_paths(spark, sf001):
     paths = {r.node: (r.path, r.node_order) for r in jobs.node_paths(spark, sf001).collect()}
     assert paths["GRA"] == (["GRA"], 1)
