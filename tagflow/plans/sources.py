@@ -14,7 +14,7 @@ from tagflow.operators import expansion
 from tagflow.operators.detections import ingest_visits
 from tagflow.plans.inputs import Inputs
 from tagflow.session import new_work_dir
-from tagflow.sources import exports, observations, rate_sheets, site_config, snapshots, store
+from tagflow.sources import exports, observations, rate_sheets, site_config, snapshots, store, tag_history
 from tagflow.sources.tables import table_path
 
 
@@ -40,6 +40,19 @@ def scan_rate_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags
 
 
+def scan_tag_history(spark: SparkSession, export_dir: str, spawn_year: int | None = None) -> DataFrame:
+    """Reads of a tag-history export folder (CSV with headers) under the read extracts' columns."""
+    return tag_history.scan_tag_history(spark, export_dir, spawn_year=spawn_year)
+
+
+def season_manifest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                    refresh=(config.CURRENT_SEASON,)) -> DataFrame:
+    """Seasons of every species from its first season in the reads to the current one, with
+    their read counts, store folders and the seasons to refresh."""
+    reads = observations.read_extracts(spark, table_path(tables_dir, "tag_reads"))
+    return store.season_manifest(reads, store_dir or new_work_dir(spark, "visits"), refresh=refresh)
+
+
 def ingest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every season's reads into a visit store and return the stored visits."""
     i = Inputs(spark, tables_dir)

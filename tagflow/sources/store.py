@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators.detections import ingest_visits
+from tagflow import config
+from tagflow.operators.detections import ingest_visits, normalise_read_names
 from tagflow.schemas import VISIT_COLUMNS, VISITS
 from tagflow.session import delete_path, list_dir, new_work_dir, path_exists
 
@@ -45,6 +46,41 @@ def scan_seasons(spark: SparkSession, store_dir: str, seasons: Sequence[int] | N
     return df.select(*cols)
 
 
+def season_manifest(reads: DataFrame, store_dir: str, current_season: int = config.CURRENT_SEASON,
+                    refresh: Sequence[int] | None = None) -> DataFrame:
+    """The seasons a store holds or will hold, with their folders and which ones to refresh.
+
+    One row per species and season from the species' first season in ``reads`` to
+    ``current_season`` (or its last season in the reads, if later), so a season
+    without reads is listed too. ``n_reads`` counts the season's raw reads,
+    ``partition_path`` is the store folder the season is written to, and
+    ``refresh`` marks the seasons in ``refresh`` (by default the current season
+    only), which :func:`refresh_seasons` takes.
+
+    The reads are reduced to one count per species and season (combined map-side)
+    before anything else, so the manifest costs one scan of two columns.
+    """
+    refresh = [current_season] if refresh is None else sorted({int(s) for s in refresh})
+    counts = (normalise_read_names(reads).where(F.col("species").isNotNull() & F.col("spawn_yr").isNotNull())
+              .groupBy("species", "spawn_yr").agg(F.count(F.lit(1)).alias("n_reads")))
+    seasons = (
+        counts.groupBy("species").agg(F.min("spawn_yr").alias("_first"), F.max("spawn_yr").alias("_last"))
+        .select("species", F.explode(F.sequence(
+            "_first", F.greatest(F.col("_last"), F.lit(int(current_season))))).alias("spawn_yr"))
+    )
+    root = store_dir.rstrip("/")
+    return (
+        seasons.join(counts, ["species", "spawn_yr"], "left")
+        .select(
+            "species", F.col("spawn_yr").cast("int").alias("spawn_yr"),
+            F.coalesce(F.col("n_reads"), F.lit(0)).alias("n_reads"),
+            F.concat(F.lit(f"{root}/species="), F.col("species"), F.lit("/spawn_yr="),
+                     F.col("spawn_yr").cast("string")).alias("partition_path"),
+            F.col("spawn_yr").isin(refresh).alias("refresh"),
+        )
+    )
+
+
 def stored_partitions(spark: SparkSession, store_dir: str) -> list[tuple[str, int]]:
     """(species, season) partitions present in the store, from its folder names."""
     out = []

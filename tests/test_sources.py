@@ -151,3 +151,37 @@ def test_tag_list_is_bare_text(spark, small, tmp_path):
                 lines += fh.read().splitlines()
     assert len(lines) == len(set(lines)) == back.count() > 0
     assert all(line.startswith("3") and '"' not in line for line in lines)
+
+
+def test_season_manifest_lists_every_season(spark, sf0001):
+    reads = read_table(spark, sf0001, "tag_reads")
+    got = store.season_manifest(reads, "/store/root/", current_season=2026, refresh=[2025, 2026])
+    counts = {(r.species, r.spawn_year): r["count"]
+              for r in reads.groupBy("species", "spawn_year").count().collect() if r.species and r.spawn_year}
+    first = {}
+    for sp, yr in counts:
+        first[sp] = min(first.get(sp, yr), yr)
+    want = sorted((sp, yr, counts.get((sp, yr), 0), f"/store/root/species={sp}/spawn_yr={yr}", yr >= 2025)
+                  for sp, y0 in first.items() for yr in range(y0, 2027))
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_tag_history_scan_reads_headers_and_text_dates(spark, tmp_path):
+    from tagflow.sources.tag_history import scan_tag_history
+
+    # Made-up export lines for the test; headers in another case and spacing.
+    path = tmp_path / "cth.csv"
+    path.write_text(
+        "TAG CODE,Mark Species Name,Event Site Code Value,antenna id,Event Date Time Value,Event Type Name,"
+        "Mark Site Code Value,Mark Date MMDDYYYY,Mark Length MM,Mark Flags,Other Column\n"
+        "3D9.1C2D3E4F5A,Chinook,SFG,A1,08/14/2026 01:05:09 PM,Observation,LGRLDR,06/30/2026,612.5,AD AI ,x\n"
+        "3D9.1C2D3E4F5A,Chinook,SFG,A1,08/14/2026 01:05:09 PM,Observation,LGRLDR,06/30/2026,612.5,AD AI ,x\n"
+        "3D9.1C2D3E4F5B,Chinook,KRS,01,not a time,Observation,,,,,y\n"
+    )
+    got = scan_tag_history(spark, str(path), spawn_year=2026).orderBy("tag_code").collect()
+    assert [r.spawn_year for r in got] == [2026, 2026, 2026]
+    first = got[0]
+    assert first.obs_time == dt.datetime(2026, 8, 14, 13, 5, 9)
+    assert first.mark_date == dt.date(2026, 6, 30) and first.length == 612.5 and first.flags == "AD AI "
+    assert got[0].obs_id == got[1].obs_id
+    assert got[2].obs_time is None and got[2].mark_site is None and got[2].rel_site is None
