@@ -146,7 +146,9 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         .withColumn("slice", F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long"))
         .drop("_t0", "_width")
     )
-    part = keys + ["slice"]
+    # Without hot tags every tag is one slice, so the reads are partitioned by the tag
+    # alone; the visit aggregate and the join to the marks then reuse that partitioning.
+    part = keys + ["slice"] if any_hot else keys
     w = Window.partitionBy(*part).orderBy("obs_time", "obs_id")
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = Window.partitionBy(*part)
