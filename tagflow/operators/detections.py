@@ -83,11 +83,12 @@ def clean_reads(reads: DataFrame, antennas: DataFrame) -> DataFrame:
 
 
 def sequence_raw_reads(reads: DataFrame, antennas: DataFrame, max_minutes: float | None = None,
-                       slice_rows: int = config.DEFAULT_SLICE_ROWS) -> DataFrame:
+                       slice_rows: int = config.DEFAULT_SLICE_ROWS, first_columns: Sequence[str] = (),
+                       any_flags: Mapping[str, Column] | None = None) -> DataFrame:
     """Clean raw reads and number their visits; hot tags are found on the raw scan."""
     hot_source = valid_reads(reads).select(*TAG_KEYS, "obs_time")
     return sequence_reads(clean_reads(reads, antennas), max_minutes=max_minutes, slice_rows=slice_rows,
-                          hot_source=hot_source)
+                          hot_source=hot_source, first_columns=first_columns, any_flags=any_flags)
 
 
 def hot_tags(reads: DataFrame, slice_rows: int, keys: Sequence[str] = TAG_KEYS) -> DataFrame:
@@ -119,7 +120,8 @@ def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_eve
 
 def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
                    slice_rows: int = config.DEFAULT_SLICE_ROWS,
-                   keys: Sequence[str] = TAG_KEYS, hot_source: DataFrame | None = None) -> DataFrame:
+                   keys: Sequence[str] = TAG_KEYS, hot_source: DataFrame | None = None,
+                   first_columns: Sequence[str] = (), any_flags: Mapping[str, Column] | None = None) -> DataFrame:
     """Number each read's visit (``slot``) within its tag, in ``(obs_time, obs_id)`` order.
 
     A visit starts at a tag's first read and whenever the node or event type changes,
@@ -127,6 +129,10 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
     Adds ``slot``, ``is_start`` (first read of a visit), ``prev_time`` (time of the
     tag's previous read) and ``is_first_read`` (the tag's first read).
 
+    Per-tag values are added in the same pass: ``first_<c>`` is column ``c`` of the
+    tag's first read for each of ``first_columns``, and ``any_<name>`` is true when
+    ``any_flags[name]`` holds for at least one of the tag's reads.
+
     Reads are partitioned by tag and time slice. Ordinary tags have one slice and
     need nothing else; for hot tags a summary of each slice's first and last read
     (one row per slice, broadcast) carries the previous slice's last read and the
@@ -156,11 +162,18 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
     prev_node, prev_event, prev_t = F.lag(node).over(w), F.lag(event).over(w), F.lag(t).over(w)
     local_break = F.when(prev_t.isNull(), F.lit(0)).when(
         _changes(node, event, t, prev_node, prev_event, prev_t, max_minutes), F.lit(1)).otherwise(F.lit(0))
+    first_columns = list(first_columns)
+    any_flags = dict(any_flags or {})
+    per_slice = (
+        [F.first(c).over(w_run).alias(f"first_{c}") for c in first_columns]
+        + [F.max(cond).over(w_all).alias(f"any_{name}") for name, cond in any_flags.items()]
+    )
     seq = (
         sliced.withColumn("_rn", F.row_number().over(w))
         .withColumn("_lag_time", prev_t)
         .withColumn("_break", local_break)
         .withColumn("_local_cum", F.sum("_break").over(w_run))
+        .select("*", *per_slice)
     )
     is_row1 = F.col("_rn") == 1
     if not any_hot:
@@ -179,12 +192,19 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         .withColumn("_first_time", F.first(t).over(w_run))
     )
     # One summary row per slice of a hot tag: its first and last read.
+    tag_values = [f"first_{c}" for c in first_columns] + [f"any_{name}" for name in any_flags]
     summary = seq.where(F.col("_hot") & (F.col("_rn") == F.col("_cnt"))).select(
         *part, "_first_node", "_first_event", "_first_time",
         F.col("node").alias("_last_node"), F.col("event_type_name").alias("_last_event"),
-        F.col("obs_time").alias("_last_time"), "_local_total",
+        F.col("obs_time").alias("_last_time"), "_local_total", *tag_values,
     )
     ws = Window.partitionBy(*keys).orderBy("slice")
+    ws_tag = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The whole tag's values: the first slice's first read, and a flag raised in any slice.
+    tag_level = (
+        [F.first(f"first_{c}").over(ws_tag).alias(f"_tag_first_{c}") for c in first_columns]
+        + [F.max(f"any_{name}").over(ws_tag).alias(f"_tag_any_{name}") for name in any_flags]
+    )
     p_node, p_event, p_time = (F.lag(c).over(ws) for c in ("_last_node", "_last_event", "_last_time"))
     first_break = F.when(p_time.isNull(), F.lit(1)).when(
         _changes(F.col("_first_node"), F.col("_first_event"), F.col("_first_time"),
@@ -195,10 +215,16 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         .withColumn("_slice_breaks", F.col("_first_break") + F.col("_local_total"))
         .withColumn("_offset", F.coalesce(
             F.sum("_slice_breaks").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*part, "_first_break", "_prev_slice_time", "_offset")
+        .select(*part, "_first_break", "_prev_slice_time", "_offset", *tag_level)
     )
     # Bounded like the hot-tag table: one row per slice of a hot tag.
     out = seq.join(F.broadcast(summary), part, "left")
+    for c in first_columns:
+        out = out.withColumn(f"first_{c}", F.when(F.col("_hot"), F.col(f"_tag_first_{c}"))
+                             .otherwise(F.col(f"first_{c}"))).drop(f"_tag_first_{c}")
+    for name in any_flags:
+        out = out.withColumn(f"any_{name}", F.when(F.col("_hot"), F.col(f"_tag_any_{name}"))
+                             .otherwise(F.col(f"any_{name}"))).drop(f"_tag_any_{name}")
     first_brk = F.coalesce(F.col("_first_break"), F.lit(1))
     return (
         out.withColumn("slot", (F.coalesce(F.col("_offset"), F.lit(0)) + first_brk + F.col("_local_cum")).cast("long"))
@@ -210,15 +236,17 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
     )
 
 
-def visits_from_sequenced(seq: DataFrame, keys: Sequence[str] = TAG_KEYS) -> DataFrame:
+def visits_from_sequenced(seq: DataFrame, keys: Sequence[str] = TAG_KEYS,
+                          tag_columns: Sequence[Column] = ()) -> DataFrame:
     """Collapse numbered reads into one row per visit.
 
-    ``node`` and ``event_type_name`` are constant within a visit, so they are group
-    keys; every aggregate is numeric and combines map-side.
+    ``node`` and ``event_type_name`` are constant within a visit, and ``tag_columns``
+    (per-tag values) within a tag, so they are group keys; every aggregate is
+    numeric and combines map-side.
     """
     keys = list(keys)
     return (
-        seq.groupBy(*keys, "slot", "node", "event_type_name")
+        seq.groupBy(*keys, "slot", "node", "event_type_name", *tag_columns)
         .agg(
             F.count(F.lit(1)).alias("n_dets"),
             F.min("obs_time").alias("min_det"),
@@ -243,12 +271,6 @@ def compress_detections(reads: DataFrame, max_minutes: float | None = None,
         *TAG_KEYS, "node", "event_type_name", "slot", "n_dets", "min_det", "max_det", "duration", "travel_time")
 
 
-def first_marks_from_sequenced(seq: DataFrame, keys: Sequence[str] = TAG_KEYS,
-                               columns: Sequence[str] = MARK_COLUMNS) -> DataFrame:
-    """Mark attributes from each tag's first read (one row per tag)."""
-    return seq.where(F.col("is_first_read")).select(*keys, *columns)
-
-
 def ingest_visits(reads: DataFrame, antennas: DataFrame,
                   basin_nodes: Sequence[str] = config.BASIN_NODES,
                   recode: Mapping[str, str] = config.STR_RECODE,
@@ -260,13 +282,16 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
     label nodes, compress into visits, attach the tag's first-read marks, keep every
     visit of tags seen at any basin node, then recode trap and weir nodes to STR
     (after compression, so the recoded visits are not merged).
+
+    The reads are scanned once and shuffled twice (by read id, then by tag). The
+    marks and basin membership are per-tag values of the same window pass that
+    numbers the visits, so no second scan or join of the reads is needed.
     """
-    seq = sequence_raw_reads(reads, antennas, max_minutes=max_minutes, slice_rows=slice_rows)
-    visits = visits_from_sequenced(seq)
-    marks = first_marks_from_sequenced(seq)
-    basin_tags = visits.where(F.col("node").isin(list(basin_nodes))).select(*TAG_KEYS).distinct()
-    marks = marks.join(basin_tags, list(TAG_KEYS), "left_semi")
-    out = visits.join(marks, list(TAG_KEYS), "inner")
+    seq = sequence_raw_reads(reads, antennas, max_minutes=max_minutes, slice_rows=slice_rows,
+                             first_columns=MARK_COLUMNS,
+                             any_flags={"basin": F.col("node").isin(list(basin_nodes))})
+    out = visits_from_sequenced(seq.where(F.col("any_basin")),
+                                tag_columns=[F.col(f"first_{c}").alias(c) for c in MARK_COLUMNS])
     if recode:
         node = F.col("node")
         expr = None
