@@ -153,8 +153,11 @@ def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
         .drop("_t0", "_width")
     )
     # Without hot tags every tag is one slice, so the reads are partitioned by the tag
-    # alone; the visit aggregate and the join to the marks then reuse that partitioning.
-    part = keys + ["slice"] if any_hot else keys
+    # alone and the visit aggregate reuses that partitioning. With hot tags the hot
+    # flag (a function of the tag) joins the slice in the partitioning: partitions do
+    # not change, but the slice summary's filter on it is pushed below the window, so
+    # the summary shuffles only the hot tags' reads.
+    part = keys + ["slice", "_hot"] if any_hot else keys
     w = Window.partitionBy(*part).orderBy("obs_time", "obs_id")
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = Window.partitionBy(*part)
