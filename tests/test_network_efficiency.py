@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ def test_bad_networks_are_rejected_beyond_the_bound(spark, pairs, message):
 def test_distributed_paths_equal_the_walk(spark, sf001):
     # A 40-node chain with a branch off every fifth node, and the real network.
     chain = [(f"n{i}", f"n{i + 1}") for i in range(40)] + [(f"n{i}", f"b{i}") for i in range(0, 40, 5)]
+    # A random tree of 300 nodes: each node's parent is drawn from the nodes before it.
+    rng = random.Random(7)
+    tree = [(f"t{rng.randrange(i)}", f"t{i}") for i in range(1, 300)]
     real = jobs.expand_site_edges(spark, sf001)
-    for edges in (_edges(spark, chain), real):
+    for edges in (_edges(spark, chain), _edges(spark, tree), real):
         walk = {r.node: (list(r.path), r.node_order) for r in network.node_paths(spark, edges).collect()}
         spread = {r.node: (list(r.path), r.node_order)
                   for r in network.node_paths(spark, edges, max_nodes=0).collect()}
