@@ -154,7 +154,9 @@ def escapement(rollup: DataFrame, efficiency: DataFrame,
     cases can be told apart.
     """
     by = list(by)
-    eff = bounded_broadcast(efficiency.select(*by, "node", "eff_est"))
+    # Both sides are aggregates (strata sums, per-array efficiency); AQE picks the join
+    # from their measured sizes, so the efficiency is not computed once more to count it.
+    eff = efficiency.select(*by, "node", "eff_est")
     g = F.col("rel_group")
     x = (
         rollup.where(g.contains("McCall") | g.contains("LGR"))
@@ -284,7 +286,7 @@ def escapement_subsampled(visits: DataFrame, tag_rates: DataFrame, group_rates:
                 .withColumn("n_tags_exp", round_half_even(F.col("n_tags") * F.col("exp_rate"))))
     rolled = expanded.groupBy("rel_group", "rel_year", "ocean_age", "node").agg(
         F.sum("n_tags").alias("n_tags"), sum_or_zero("n_tags_exp").alias("n_tags_exp"))
-    eff = bounded_broadcast(efficiency.select("node", "eff_est", "eff_se"))
+    eff = efficiency.select("node", "eff_est", "eff_se")
     g = F.col("rel_group")
     x = (rolled.where((g.contains("McCall") | g.contains("LGR")) & (g != "LGR - HOR"))
          .join(eff, "node", "left")
