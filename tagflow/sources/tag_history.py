@@ -64,8 +64,11 @@ def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = No
     if "spawn_year" not in cols:
         cols["spawn_year"] = F.lit(spawn_year)
 
+    def raw_text(column: str):
+        return cols[column].cast("string") if column in cols else F.lit(None).cast("string")
+
     def text(column: str):
-        return F.trim(cols[column].cast("string")) if column in cols else F.lit(None).cast("string")
+        return F.trim(raw_text(column))
 
     def nullable(column: str):
         value = text(column)
@@ -88,8 +91,7 @@ def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = No
         "rel_date": F.try_to_timestamp(nullable("rel_date"), F.lit(HISTORY_DATE_FORMAT)).cast("date"),
         "length": nullable("length").try_cast("double"),
         # Mark flags keep their spacing: the classification rules match codes inside the text.
-        "flags": F.when(cols["flags"].cast("string") != "", cols["flags"].cast("string"))
-        if "flags" in cols else F.lit(None).cast("string"),
+        "flags": F.when(raw_text("flags") != "", raw_text("flags")),
     }
     rows = raw.select(*[typed[c].alias(c) for c in typed])
     obs_id = F.xxhash64(*[F.col(c) for c in typed])
