@@ -104,3 +104,13 @@ def test_first_detection_breaks_ties_by_slot(spark):
     ties = sorted(r.slot for r in D.first_detection_ties(visits).collect())
     assert ties == [2, 3]
     assert D.first_detection_ties(visits, drop_groups_with_null=True).count() == 0
+
+
+def test_ingest_reads_the_reads_once(spark, sf0001):
+    # Marks and basin membership come from the sequencing pass, so the plan holds one
+    # scan of the reads (the antenna sheet is the other scan).
+    reads = read_table(spark, sf0001, "tag_reads")
+    antennas = read_table(spark, sf0001, "site_antennas")
+    plan = D.ingest_visits(reads, antennas)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "tag_reads" in line]
+    assert len(scans) == 1
