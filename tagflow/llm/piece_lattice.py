@@ -117,8 +117,12 @@ def n_best(ends: list[list[tuple]], n: int) -> list[tuple[float, tuple[int, ...]
     for incoming in ends[1:]:
         ahead.append(max(ahead[start] + score for start, _, score in incoming))
     found, queue, order = [], [(-ahead[-1], 0, len(ends) - 1, 0.0, None)], 0
+    visits = [0] * len(ends)  # the n best use the n best ways from any place to the end
     while queue and len(found) < n:
         total, _, place, done, path = heapq.heappop(queue)
+        visits[place] += 1
+        if visits[place] > n:
+            continue
         if place == 0:
             ids = []
             while path:
