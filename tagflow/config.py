@@ -71,5 +71,5 @@ MAINSTEM_NODES = ("SFG", "KRS_D", "KRS_U", "STR")
 # Tag rate per release group used to turn missed tags into missed fish.
 OUTAGE_TAG_RATES = {"LGRLDR": 0.186}
 
-# Reads per time slice when compressing one tag's reads in parallel.
-DEFAULT_SLICE_ROWS = 2_000_000
+# Days in a time slice; the reads of one tag and slice are compressed together.
+SLICE_DAYS = 1.0

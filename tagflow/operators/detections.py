@@ -3,15 +3,10 @@
 Scale notes
 -----------
 * Reads are the only large input. They are shuffled once by ``obs_id`` (to drop
-  re-landed copies) and once by ``(species, spawn_yr, tag_code, slice)`` to order
-  each tag's reads in time.
+  re-landed copies) and once by tag and time slice to order each tag's reads in time.
 * One tag can hold a large share of all reads (an array timer tag read all
-  season). Such *hot* tags are cut into time slices of about ``slice_rows`` reads,
-  so no task receives a whole hot tag; visits that cross a slice edge are stitched
-  through a small per-slice summary. The table of hot tags has at most
-  ``total_reads / slice_rows`` rows, which bounds its broadcast.
-* Visits are aggregated with map-side partial aggregation, so a long visit of a
-  hot tag is combined per partition before its shuffle.
+  season). All tags are cut into time slices, so no task receives a whole tag's reads;
+  the partial visits of its slices, one or a few each, are merged afterwards.
 """
 
 from __future__ import annotations
@@ -24,7 +19,6 @@ from pyspark.sql import functions as F
 from tagflow import config
 from tagflow.functions.columns import days_between
 from tagflow.schemas import MARK_COLUMNS, VISIT_COLUMNS
-from tagflow.session import bounded_broadcast
 
 TAG_KEYS = ("species", "spawn_yr", "tag_code")
 
@@ -66,12 +60,10 @@ def antenna_nodes(antennas: DataFrame) -> DataFrame:
 def map_reads_to_nodes(reads: DataFrame, antennas: DataFrame) -> DataFrame:
     """Add ``node``: the antenna's node, or the site code when the antenna is not configured.
 
-    The antenna sheet is a small fixed table; it is broadcast after a size check so
-    the reads are never shuffled for this join.
+    The antenna sheet is a small table, which Spark broadcasts by its size.
     """
-    nodes = bounded_broadcast(antenna_nodes(antennas))
     return (
-        reads.join(nodes, ["site_code", "antenna_id"], "left")
+        reads.join(antenna_nodes(antennas), ["site_code", "antenna_id"], "left")
         .withColumn("node", F.coalesce(F.col("_node"), F.col("site_code")))
         .drop("_node")
     )
@@ -82,33 +74,6 @@ def clean_reads(reads: DataFrame, antennas: DataFrame) -> DataFrame:
     return map_reads_to_nodes(dedupe_reads(valid_reads(reads)), antennas)
 
 
-def sequence_raw_reads(reads: DataFrame, antennas: DataFrame, max_minutes: float | None = None,
-                       slice_rows: int = config.DEFAULT_SLICE_ROWS, first_columns: Sequence[str] = (),
-                       any_flags: Mapping[str, Column] | None = None) -> DataFrame:
-    """Clean raw reads and number their visits; hot tags are found on the raw scan."""
-    hot_source = valid_reads(reads).select(*TAG_KEYS, "obs_time")
-    return sequence_reads(clean_reads(reads, antennas), max_minutes=max_minutes, slice_rows=slice_rows,
-                          hot_source=hot_source, first_columns=first_columns, any_flags=any_flags)
-
-
-def hot_tags(reads: DataFrame, slice_rows: int, keys: Sequence[str] = TAG_KEYS) -> DataFrame:
-    """Tags with more than ``slice_rows`` reads, with the time origin and width of their slices.
-
-    At most (number of reads / slice_rows) rows, so the table has a proven bound
-    and is broadcast. Counting on the raw reads (copies included) only moves slice
-    edges, never results.
-    """
-    t = _micros(F.col("obs_time"))
-    return (
-        reads.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-        .where(F.col("_n") > F.lit(slice_rows))
-        .withColumn("_slices", F.ceil(F.col("_n") / F.lit(slice_rows)))
-        .withColumn("_width", F.floor((F.col("_t1") - F.col("_t0")) / F.col("_slices")) + F.lit(1))
-        .select(*keys, "_t0", "_width")
-    )
-
-
 def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_event: Column,
              prev_t: Column, max_minutes: float | None) -> Column:
     cond = ~node.eqNullSafe(prev_node) | ~event.eqNullSafe(prev_event)
@@ -118,159 +83,69 @@ def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_eve
     return cond
 
 
-def sequence_reads(reads: DataFrame, max_minutes: float | None = None,
-                   slice_rows: int = config.DEFAULT_SLICE_ROWS,
-                   keys: Sequence[str] = TAG_KEYS, hot_source: DataFrame | None = None,
-                   first_columns: Sequence[str] = (), any_flags: Mapping[str, Column] | None = None) -> DataFrame:
-    """Number each read's visit (``slot``) within its tag, in ``(obs_time, obs_id)`` order.
+def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
+            first_columns: Sequence[str] = (), any_flags: Mapping[str, Column] | None = None) -> DataFrame:
+    """Collapse cleaned reads into visits, numbered per tag and season from 1.
 
     A visit starts at a tag's first read and whenever the node or event type changes,
-    or the time since the previous read exceeds ``max_minutes`` (when given).
-    Adds ``slot``, ``is_start`` (first read of a visit), ``prev_time`` (time of the
-    tag's previous read) and ``is_first_read`` (the tag's first read).
-
-    Per-tag values are added in the same pass: ``first_<c>`` is column ``c`` of the
-    tag's first read for each of ``first_columns``, and ``any_<name>`` is true when
-    ``any_flags[name]`` holds for at least one of the tag's reads.
-
-    Reads are partitioned by tag and time slice. Ordinary tags have one slice and
-    need nothing else; for hot tags a summary of each slice's first and last read
-    (one row per slice, broadcast) carries the previous slice's last read and the
-    number of visits started before the slice.
+    or the time since the previous read exceeds ``max_minutes`` (when given). Reads
+    are ordered by ``(obs_time, obs_id)``.
+
+    Every tag is cut into time slices of ``slice_days``. The reads of a slice are
+    collapsed into partial visits first; neighbouring partial visits of a tag that
+    belong together are then merged, so slice edges never show in the result.
+
+    Per-tag values are added in the same pass: ``first_columns`` hold the values of the
+    tag's first read, and ``any_<name>`` is true when ``any_flags[name]`` holds for at
+    least one of its reads.
     """
-    keys = list(keys)
-    t_us = _micros(F.col("obs_time"))
-    hot_df = hot_tags(reads if hot_source is None else hot_source, slice_rows, keys)
-    # The hot-tag table is bounded (see hot_tags) and is shipped to every task anyway,
-    # so it is read once here; without hot tags the slice summary is not needed at all.
-    hot_rows = hot_df.collect()
-    any_hot = bool(hot_rows)
-    hot = reads.sparkSession.createDataFrame(hot_rows, hot_df.schema)
-    sliced = (
-        reads.join(F.broadcast(hot), keys, "left")
-        .withColumn("_hot", F.col("_t0").isNotNull())
-        .withColumn("slice", F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long"))
-        .drop("_t0", "_width")
-    )
-    # Without hot tags every tag is one slice, so the reads are partitioned by the tag
-    # alone and the visit aggregate reuses that partitioning. With hot tags the hot
-    # flag (a function of the tag) joins the slice in the partitioning: partitions do
-    # not change, but the slice summary's filter on it is pushed below the window, so
-    # the summary shuffles only the hot tags' reads.
-    part = keys + ["slice", "_hot"] if any_hot else keys
-    w = Window.partitionBy(*part).orderBy("obs_time", "obs_id")
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*part)
+    keys, any_flags = list(TAG_KEYS), dict(any_flags or {})
+    width = int(slice_days * 86_400_000_000)
     node, event, t = F.col("node"), F.col("event_type_name"), F.col("obs_time")
-    prev_node, prev_event, prev_t = F.lag(node).over(w), F.lag(event).over(w), F.lag(t).over(w)
-    local_break = F.when(prev_t.isNull(), F.lit(0)).when(
-        _changes(node, event, t, prev_node, prev_event, prev_t, max_minutes), F.lit(1)).otherwise(F.lit(0))
-    first_columns = list(first_columns)
-    any_flags = dict(any_flags or {})
-    per_slice = (
-        [F.first(c).over(w_run).alias(f"first_{c}") for c in first_columns]
-        + [F.max(cond).over(w_all).alias(f"any_{name}") for name, cond in any_flags.items()]
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("obs_time", "obs_id")
+    previous = [F.lag(c).over(in_slice) for c in (node, event, t)]
+    starts = previous[2].isNotNull() & _changes(node, event, t, *previous, max_minutes)
+    partial = (
+        reads.withColumn("_slice", F.floor(_micros(t) / F.lit(width)))
+        .withColumn("_start", starts.cast("int"))
+        .withColumn("_part", F.sum("_start").over(in_slice))
+        .groupBy(*keys, "_slice", "_part", "node", "event_type_name")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("obs_time").alias("_from"), F.max("obs_time").alias("_to"),
+             F.min(F.struct("obs_time", "obs_id", *first_columns)).alias("_first"),
+             *[F.max(flag).alias(f"_{name}") for name, flag in any_flags.items()])
     )
-    seq = (
-        sliced.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_lag_time", prev_t)
-        .withColumn("_break", local_break)
-        .withColumn("_local_cum", F.sum("_break").over(w_run))
-        .select("*", *per_slice)
+    in_tag = Window.partitionBy(*keys).orderBy("_slice", "_part")
+    so_far = in_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_tag = Window.partitionBy(*keys)
+    previous = [F.lag(c).over(in_tag) for c in (node, event, F.col("_to"))]
+    is_start = previous[2].isNull() | _changes(node, event, F.col("_from"), *previous, max_minutes)
+    numbered = (
+        partial.select(
+            "*", is_start.alias("_is_start"), previous[2].alias("_prev"),
+            *[F.first(f"_first.{c}").over(so_far).alias(c) for c in first_columns],
+            *[F.max(f"_{name}").over(whole_tag).alias(f"any_{name}") for name in any_flags])
+        .withColumn("slot", F.sum(F.col("_is_start").cast("long")).over(so_far))
     )
-    is_row1 = F.col("_rn") == 1
-    if not any_hot:
-        return (
-            seq.withColumn("slot", (F.lit(1) + F.col("_local_cum")).cast("long"))
-            .withColumn("is_start", is_row1 | (F.col("_break") == 1))
-            .withColumn("prev_time", F.col("_lag_time"))
-            .withColumn("is_first_read", is_row1)
-            .drop("_rn", "_lag_time", "_break", "_local_cum", "slice", "_hot")
-        )
-    seq = (
-        seq.withColumn("_cnt", F.count(F.lit(1)).over(w_all))
-        .withColumn("_local_total", F.sum("_break").over(w_all))
-        .withColumn("_first_node", F.first(node).over(w_run))
-        .withColumn("_first_event", F.first(event).over(w_run))
-        .withColumn("_first_time", F.first(t).over(w_run))
-    )
-    # One summary row per slice of a hot tag: its first and last read.
-    tag_values = [f"first_{c}" for c in first_columns] + [f"any_{name}" for name in any_flags]
-    summary = seq.where(F.col("_hot") & (F.col("_rn") == F.col("_cnt"))).select(
-        *part, "_first_node", "_first_event", "_first_time",
-        F.col("node").alias("_last_node"), F.col("event_type_name").alias("_last_event"),
-        F.col("obs_time").alias("_last_time"), "_local_total", *tag_values,
-    )
-    ws = Window.partitionBy(*keys).orderBy("slice")
-    ws_tag = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The whole tag's values: the first slice's first read, and a flag raised in any slice.
-    tag_level = (
-        [F.first(f"first_{c}").over(ws_tag).alias(f"_tag_first_{c}") for c in first_columns]
-        + [F.max(f"any_{name}").over(ws_tag).alias(f"_tag_any_{name}") for name in any_flags]
-    )
-    p_node, p_event, p_time = (F.lag(c).over(ws) for c in ("_last_node", "_last_event", "_last_time"))
-    first_break = F.when(p_time.isNull(), F.lit(1)).when(
-        _changes(F.col("_first_node"), F.col("_first_event"), F.col("_first_time"),
-                 p_node, p_event, p_time, max_minutes), F.lit(1)).otherwise(F.lit(0))
-    summary = (
-        summary.withColumn("_first_break", first_break)
-        .withColumn("_prev_slice_time", p_time)
-        .withColumn("_slice_breaks", F.col("_first_break") + F.col("_local_total"))
-        .withColumn("_offset", F.coalesce(
-            F.sum("_slice_breaks").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select(*part, "_first_break", "_prev_slice_time", "_offset", *tag_level)
-    )
-    # Bounded like the hot-tag table: one row per slice of a hot tag.
-    out = seq.join(F.broadcast(summary), part, "left")
-    for c in first_columns:
-        out = out.withColumn(f"first_{c}", F.when(F.col("_hot"), F.col(f"_tag_first_{c}"))
-                             .otherwise(F.col(f"first_{c}"))).drop(f"_tag_first_{c}")
-    for name in any_flags:
-        out = out.withColumn(f"any_{name}", F.when(F.col("_hot"), F.col(f"_tag_any_{name}"))
-                             .otherwise(F.col(f"any_{name}"))).drop(f"_tag_any_{name}")
-    first_brk = F.coalesce(F.col("_first_break"), F.lit(1))
-    return (
-        out.withColumn("slot", (F.coalesce(F.col("_offset"), F.lit(0)) + first_brk + F.col("_local_cum")).cast("long"))
-        .withColumn("is_start", F.when(is_row1, first_brk == 1).otherwise(F.col("_break") == 1))
-        .withColumn("prev_time", F.when(is_row1, F.col("_prev_slice_time")).otherwise(F.col("_lag_time")))
-        .withColumn("is_first_read", is_row1 & (F.col("slice") == 0))
-        .drop("_rn", "_lag_time", "_break", "_local_cum", "_cnt", "_local_total", "_first_node",
-              "_first_event", "_first_time", "_first_break", "_prev_slice_time", "_offset", "slice", "_hot")
-    )
-
-
-def visits_from_sequenced(seq: DataFrame, keys: Sequence[str] = TAG_KEYS,
-                          tag_columns: Sequence[Column] = ()) -> DataFrame:
-    """Collapse numbered reads into one row per visit.
-
-    ``node`` and ``event_type_name`` are constant within a visit, and ``tag_columns``
-    (per-tag values) within a tag, so they are group keys; every aggregate is
-    numeric and combines map-side.
-    """
-    keys = list(keys)
+    # Node and event are constant within a visit and the per-tag values within a tag, so they are
+    # keys; the rows are partitioned by the tag already.
     return (
-        seq.groupBy(*keys, "slot", "node", "event_type_name", *tag_columns)
-        .agg(
-            F.count(F.lit(1)).alias("n_dets"),
-            F.min("obs_time").alias("min_det"),
-            F.max("obs_time").alias("max_det"),
-            F.max(F.when(F.col("is_start"), F.col("prev_time"))).alias("_prev_max"),
-        )
+        numbered.groupBy(*keys, "slot", "node", "event_type_name", *first_columns, *[f"any_{name}" for name in any_flags])
+        .agg(F.sum("_n").alias("n_dets"), F.min("_from").alias("min_det"), F.max("_to").alias("max_det"),
+             F.max(F.when(F.col("_is_start"), F.col("_prev"))).alias("_prev"))
         .withColumn("duration", days_between("min_det", "max_det"))
-        .withColumn("travel_time", days_between("_prev_max", "min_det"))
-        .drop("_prev_max")
+        .withColumn("travel_time", days_between("_prev", "min_det"))
+        .drop("_prev")
     )
 
 
 def compress_detections(reads: DataFrame, max_minutes: float | None = None,
-                        slice_rows: int = config.DEFAULT_SLICE_ROWS) -> DataFrame:
+                        slice_days: float = config.SLICE_DAYS) -> DataFrame:
     """Visits of every tag, species and season from cleaned, node-labelled reads.
 
     ``max_minutes=None`` means a long stay at one node is one visit however far
     apart its reads are.
     """
-    seq = sequence_reads(reads, max_minutes=max_minutes, slice_rows=slice_rows)
-    return visits_from_sequenced(seq).select(
+    return _visits(reads, max_minutes, slice_days).select(
         *TAG_KEYS, "node", "event_type_name", "slot", "n_dets", "min_det", "max_det", "duration", "travel_time")
 
 
@@ -278,7 +153,7 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
                   basin_nodes: Sequence[str] = config.BASIN_NODES,
                   recode: Mapping[str, str] = config.STR_RECODE,
                   max_minutes: float | None = None,
-                  slice_rows: int = config.DEFAULT_SLICE_ROWS) -> DataFrame:
+                  slice_days: float = config.SLICE_DAYS) -> DataFrame:
     """Enriched visits of the tags that reached the basin, all species and seasons.
 
     Steps: drop reads without tag or time, keep the first-landed copy of each read,
@@ -286,15 +161,11 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
     visit of tags seen at any basin node, then recode trap and weir nodes to STR
     (after compression, so the recoded visits are not merged).
 
-    The reads are scanned once and shuffled twice (by read id, then by tag). The
-    marks and basin membership are per-tag values of the same window pass that
-    numbers the visits, so no second scan or join of the reads is needed.
+    The reads are scanned once and shuffled twice (by read id, then by tag and time
+    slice); only partial visits are shuffled after that.
     """
-    seq = sequence_raw_reads(reads, antennas, max_minutes=max_minutes, slice_rows=slice_rows,
-                             first_columns=MARK_COLUMNS,
-                             any_flags={"basin": F.col("node").isin(list(basin_nodes))})
-    out = visits_from_sequenced(seq.where(F.col("any_basin")),
-                                tag_columns=[F.col(f"first_{c}").alias(c) for c in MARK_COLUMNS])
+    seen = {"basin": F.col("node").isin(list(basin_nodes))}
+    out = _visits(clean_reads(reads, antennas), max_minutes, slice_days, MARK_COLUMNS, seen).where("any_basin")
     if recode:
         node = F.col("node")
         expr = None

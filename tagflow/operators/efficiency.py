@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.functions.columns import safe_div
-from tagflow.session import bounded_broadcast
 
 
 def node_efficiency(visits: DataFrame, paths: DataFrame,
@@ -31,7 +30,7 @@ def node_efficiency(visits: DataFrame, paths: DataFrame,
     Visits at nodes outside the network are ignored.
     """
     by = list(by)
-    p = bounded_broadcast(paths.select("node", "path"))
+    p = paths.select("node", "path")
     tn = visits.select(*by, "tag_code", "node").distinct()
     above = (
         tn.join(p, "node")

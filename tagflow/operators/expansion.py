@@ -5,9 +5,8 @@ expanded and rounded per stratum, summed, then divided by efficiency and
 rounded again per row before the final sums. Rounding is half-to-even.
 
 Scale: the per-tag tables (marks, rate sheet) are joined with shuffle joins the
-optimizer may turn into broadcasts at run time (AQE); only the fixed group-rate
-sheet and the efficiency table (one row per node) are broadcast, after a size
-check. Counting strata is a ``count(DISTINCT tag)`` aggregate, exact.
+optimizer may turn into broadcasts at run time (AQE), as it does the small
+group-rate sheet and the efficiency table. Counting strata is a ``count(DISTINCT tag)`` aggregate, exact.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from tagflow.functions.classify import (
 )
 from tagflow.functions.columns import not_in, round_half_even, safe_div, strict_sum, sum_or_zero
 from tagflow.operators.detections import first_detection_ties
-from tagflow.session import bounded_broadcast
 
 STRATUM = ("rel_group", "rel_year", "ocean_age", "sby_c", "exp_rate", "node")
 
@@ -92,8 +90,8 @@ def resolve_rate(rel_group="rel_group", exp_rate="exp_rate", group_rate="ral_exp
 
 
 def _join_group_rates(df: DataFrame, group_rates: DataFrame) -> DataFrame:
-    g = bounded_broadcast(group_rates.select(
-        F.col("rel_group").alias("_g_group"), F.col("rel_year").alias("_g_year"), "ral_exp_rate"))
+    g = group_rates.select(
+        F.col("rel_group").alias("_g_group"), F.col("rel_year").alias("_g_year"), "ral_exp_rate")
     cond = df["rel_group"].eqNullSafe(g["_g_group"]) & df["rel_year"].eqNullSafe(g["_g_year"])
     return df.join(g, cond, "left").drop("_g_group", "_g_year")
 

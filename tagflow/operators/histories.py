@@ -66,16 +66,17 @@ def mark_date_histogram(visits: DataFrame, node: str = "KRS_D", bins: int = 30)
     """
     tags = (visits.where((F.col("node") == node) & (F.col("rel_site") == "LGRLDR")
                          & (F.col("mark_rear_type_name") == "W") & F.col("mark_date").isNotNull())
-            .select("tag_code", F.unix_date("mark_date").cast("double").alias("_d")).distinct())
+            .select("tag_code", F.unix_date("mark_date").alias("_d")).distinct())
     rng = tags.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    span, at = F.col("_hi") - F.col("_lo"), F.col("_d") - F.col("_lo")
+    # Whole days, so that a day on an edge falls in the bin it opens; the last day closes the last bin.
+    number = F.when(at == span, F.lit(bins)).otherwise(F.expr(f"(_d - _lo) * {int(bins)} div (_hi - _lo) + 1"))
     # The range table is one aggregate row; it is attached by a constant key.
     binned = (tags.withColumn("_k", F.lit(1)).join(F.broadcast(rng.withColumn("_k", F.lit(1))), "_k")
-              .withColumn("bin", F.when(width == 0, F.lit(1)).otherwise(
-                  F.least(F.floor((F.col("_d") - F.col("_lo")) / width) + 1, F.lit(bins))).cast("int"))
+              .withColumn("bin", number.cast("int"))
               .groupBy("bin").agg(F.countDistinct("tag_code").alias("n_tags")))
     grid = (rng.where(F.col("_lo").isNotNull())
             .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-            .withColumn("bin_start", F.col("_lo") + (F.col("bin") - 1) * width))
+            .withColumn("bin_start", F.col("_lo") + (F.col("bin") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
     return (grid.join(binned, "bin", "left")
             .select("bin", "bin_start", F.coalesce(F.col("n_tags"), F.lit(0)).cast("long").alias("n_tags")))

@@ -6,14 +6,13 @@ network stops the job) and broadcast after a size check when joined to visits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.session import bounded_broadcast, checkpoint_root
+from tagflow.session import stored
 
 
 class NetworkError(ValueError):
@@ -59,121 +58,55 @@ def expand_site_edges(site_edges: DataFrame, antennas: DataFrame) -> DataFrame:
     return within.unionByName(between).distinct()
 
 
-MAX_NETWORK_NODES = 100_000
+SHOWN = 20
 
 
-def collect_edges(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> list[tuple[str, str]] | None:
-    """The distinct (parent, child) pairs of a network sheet, or None when it has more than ``max_edges``."""
-    rows = edges.select("parent", "child").distinct().limit(max_edges + 1).collect()
-    if len(rows) > max_edges:
-        return None
-    return [(r.parent, r.child) for r in rows]
+def named(rows: DataFrame, column: str) -> str:
+    """The first values of ``column`` for a message, and how many more there are."""
+    shown = [str(r[0]) for r in rows.select(column).orderBy(column).limit(SHOWN).collect()]
+    more = rows.count() - len(shown)
+    return ", ".join(shown) + (f" and {more} more" if more else "")
 
 
-def tree_paths(edges: list[tuple[str, str]]) -> dict[str, list[str]]:
-    """Root-to-node paths of a tree given as (parent, child) pairs.
-
-    Raises :class:`NetworkError` naming the nodes with two parents, the roots when
-    there is not exactly one, or the nodes on a cycle (a cycle cannot be reached
-    from the root, since each of its nodes has its one parent on the cycle).
-    """
-    parents: dict[str, set[str]] = {}
-    for parent, child in edges:
-        parents.setdefault(child, set()).add(parent)
-    multi = sorted(c for c, ps in parents.items() if len(ps) > 1)
-    if multi:
-        raise NetworkError("nodes with more than one parent: " + ", ".join(multi[:20]))
-    roots = sorted({p for p, _ in edges} - set(parents))
-    if len(roots) != 1:
-        raise NetworkError("the network needs exactly one root, found: " + (", ".join(roots[:20]) or "none"))
-    children: dict[str, list[str]] = {}
-    for parent, child in edges:
-        children.setdefault(parent, []).append(child)
-    paths = {roots[0]: [roots[0]]}
-    frontier = [roots[0]]
-    while frontier:
-        nxt = []
-        for node in frontier:
-            for child in sorted(children.get(node, [])):
-                if child not in paths:
-                    paths[child] = paths[node] + [child]
-                    nxt.append(child)
-        frontier = nxt
-    missing = sorted(set(parents) - set(paths))
-    if missing:
-        raise NetworkError("nodes on a cycle: " + ", ".join(missing[:20]))
-    return paths
-
-
-def distributed_paths(node_edges: DataFrame) -> DataFrame:
-    """Root-to-node paths of a network too large to read on one machine, by path doubling.
+def node_paths(node_edges: DataFrame) -> DataFrame:
+    """Every node with its root-to-node ``path`` and depth (``node_order``), by path doubling.
 
     Every node starts with its parent as the pending ancestor and itself as the
     known tail of its path. Each round joins a node to its pending ancestor's row
     and prepends that row's tail, so the known tail doubles in length: a tree of
-    depth d needs about log2(d) rounds, each one equi-join. A node whose ancestor
-    chain never reaches the root lies on or below a cycle. Each round is written to
-    the checkpoint folder, which keeps the plan from growing with the rounds.
+    depth d needs about log2(d) rounds, each one equi-join written to the shared folder.
+
+    Raises :class:`NetworkError` naming the nodes with two parents, the roots when there
+    is not exactly one, or the nodes on or below a cycle.
     """
-    spark = node_edges.sparkSession
-    checkpoint_root(spark)
     e = node_edges.select("parent", "child").distinct()
-    multi = (e.groupBy("child").count().where(F.col("count") > 1)
-             .orderBy("child").limit(20).collect())
-    if multi:
-        raise NetworkError("nodes with more than one parent: " + ", ".join(r.child for r in multi))
-    roots = (e.select(F.col("parent").alias("node")).distinct()
-             .join(e.select(F.col("child").alias("node")), "node", "left_anti")
-             .orderBy("node").limit(21).collect())
-    if len(roots) != 1:
-        raise NetworkError("the network needs exactly one root, found: "
-                           + (", ".join(r.node for r in roots[:20]) or "none"))
-    root = roots[0].node
-    root_row = spark.createDataFrame([(root,)], "node string").select(
-        "node", F.lit(None).cast("string").alias("_anc"), F.array("node").alias("_tail"))
-    rows = e.select(F.col("child").alias("node"), F.col("parent").alias("_anc"),
-                    F.array("child").alias("_tail")).unionByName(root_row).checkpoint(eager=True)
-    n_nodes = rows.count()
-    for _ in range(max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1):
-        if rows.where(F.col("_anc").isNotNull()).limit(1).count() == 0:
-            break
+    start = e.select(F.col("child").alias("node"), F.col("parent").alias("_anc"), F.array("child").alias("_tail"))
+    tops = e.select(F.col("parent").alias("node")).distinct().join(start, "node", "left_anti")
+    rows = stored(start.unionByName(tops.select(
+        "node", F.lit(None).cast("string").alias("_anc"), F.array("node").alias("_tail"))), "network-paths")
+    n, n_nodes, n_roots = rows.agg(F.count("*"), F.count_distinct("node"), F.count_if(F.col("_anc").isNull())).first()
+    if n != n_nodes:
+        multi = rows.groupBy("node").count().where("count > 1")
+        raise NetworkError("nodes with more than one parent: " + named(multi, "node"))
+    if n_roots != 1:
+        raise NetworkError("the network needs exactly one root, found: " + (named(rows.where("_anc is null"), "node") or "none"))
+    pending = F.col("_anc").isNotNull()
+    known, length = 1, 1  # nodes with their whole path, and how long the known tails are
+    while known < n_nodes:
         up = rows.select(F.col("node").alias("_anc"), F.col("_anc").alias("_anc2"), F.col("_tail").alias("_tail2"))
-        pending = F.col("_anc").isNotNull()
-        rows = (rows.join(up, "_anc", "left")
-                .select("node",
-                        F.when(pending, F.col("_anc2")).alias("_anc"),
-                        F.when(pending, F.concat("_tail2", "_tail")).otherwise(F.col("_tail")).alias("_tail"))
-                .checkpoint(eager=True))
-    stuck = rows.where(F.col("_anc").isNotNull()).select("node").orderBy("node").limit(20).collect()
-    if stuck:
-        raise NetworkError("nodes on a cycle: " + ", ".join(r.node for r in stuck))
+        rows = stored(rows.join(up, "_anc", "left").select(
+            "node", F.when(pending, F.col("_anc2")).alias("_anc"),
+            F.when(pending, F.concat("_tail2", "_tail")).otherwise(F.col("_tail")).alias("_tail")), "network-paths")
+        length *= 2
+        known = rows.where(~pending).count()
+        if length > n_nodes and known < n_nodes:
+            raise NetworkError("nodes on a cycle: " + named(rows.where(pending), "node"))
     return rows.select("node", F.col("_tail").alias("path"), F.size("_tail").alias("node_order"))
 
 
-def validate_tree(edges: DataFrame, max_edges: int = MAX_NETWORK_NODES) -> str:
+def validate_tree(edges: DataFrame) -> str:
     """Check that ``edges`` form one tree and return its root."""
-    small = collect_edges(edges, max_edges)
-    if small is not None:
-        paths = tree_paths(small)
-        return next(node for node, path in paths.items() if len(path) == 1)
-    return distributed_paths(edges).where(F.col("node_order") == 1).first().node
-
-
-def node_paths(spark: SparkSession, node_edges: DataFrame, max_nodes: int = MAX_NETWORK_NODES) -> DataFrame:
-    """Every node reachable from the root with its root-to-node ``path`` and depth.
-
-    A network is a configuration sheet, normally a few dozen nodes. Up to
-    ``max_nodes`` edges (checked) it is read once, validated and walked from the
-    root, and returned as a small local table, so the queries that join it do not
-    re-derive it. A larger network is never gathered: its paths are built by
-    :func:`distributed_paths` as a sequence of joins.
-    """
-    small = collect_edges(node_edges, max_nodes)
-    if small is None:
-        return distributed_paths(node_edges)
-    paths = tree_paths(small)
-    data = [(node, path, len(path)) for node, path in sorted(paths.items())]
-    return spark.createDataFrame(data, "node string, path array<string>, node_order int")
+    return node_paths(edges).where(F.col("node_order") == 1).first().node
 
 
 def movement_direction(visits: DataFrame, paths: DataFrame,
@@ -186,7 +119,7 @@ def movement_direction(visits: DataFrame, paths: DataFrame,
     """
     keys = list(keys)
     v = visits.where(F.col("min_det") < F.date_add(F.lit(max_obs_date), 1)).select(*keys, "slot", "node", "min_det")
-    p = bounded_broadcast(paths.select("node", "path"))
+    p = paths.select("node", "path")
     prev = v.select(*keys, (F.col("slot") + 1).alias("slot"), F.col("node").alias("_prev_node"))
     prev = prev.join(p.select(F.col("node").alias("_prev_node"), F.col("path").alias("_prev_path")),
                      "_prev_node", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagflow import config
 from tagflow.operators import detections, efficiency, histories, network
 from tagflow.plans.inputs import Inputs
+from tagflow.session import stored
 
 
 def map_reads_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def first_mark_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tags_seen_at(spark: SparkSession, tables_dir: str, nodes=config.TIMING_NODES) -> DataFrame:
     """Full visit history of every tag seen at any listed node."""
     i = Inputs(spark, tables_dir)
-    visits = detections.compress_detections(detections.clean_reads(i.reads, i.antennas))
+    visits = stored(detections.compress_detections(detections.clean_reads(i.reads, i.antennas)), "all-visits")
     return detections.tags_seen_at(visits, nodes).select("species", "spawn_yr", "tag_code", "slot", "node")
 
 

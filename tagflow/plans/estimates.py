@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagflow.functions.classify import detailed_release_group, origin
 from tagflow.operators import expansion
@@ -100,5 +99,4 @@ def count_tags_two_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def escapement_subsampled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older season estimator with dam subsampling rates and pooled ages."""
     i = Inputs(spark, tables_dir)
-    eff = i.efficiency_by_season.where(F.col("spawn_yr") == i.season).drop("spawn_yr")
-    return expansion.escapement_subsampled(i.season_visits, i.tag_rates, i.group_rates, eff)
+    return expansion.escapement_subsampled(i.season_visits, i.tag_rates, i.group_rates, i.efficiency)

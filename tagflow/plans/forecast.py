@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow import config
 from tagflow.operators import forecast
 from tagflow.plans.inputs import Inputs
-from tagflow.plans.timing import mean_run_curve
+from tagflow.plans.timing import typical_run
 
 
 def outage_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,15 +17,15 @@ def outage_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_passage_date(spark: SparkSession, tables_dir: str, p: float = 0.75) -> DataFrame:
     """First day the typical run reaches a share ``p`` at each array."""
-    return forecast.mean_passage_date(mean_run_curve(spark, tables_dir), p)
+    return forecast.mean_passage_date(typical_run(Inputs(spark, tables_dir)), p)
 
 
 def season_projection(spark: SparkSession, tables_dir: str, as_of=config.AS_OF_DATE) -> DataFrame:
     """Final season total per group and reported array."""
     i = Inputs(spark, tables_dir)
     missed = forecast.outage_adjustment(spark, i.outages)
-    return forecast.season_projection(i.adult_report, missed, mean_run_curve(spark, tables_dir),
-                                      season=i.season, as_of=as_of)
+    curve = typical_run(i)  # ingests all seasons, this one included
+    return forecast.season_projection(i.adult_report, missed, curve, season=i.season, as_of=as_of)
 
 
 def conversion_and_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.operators import detections, efficiency, expansion, network
-from tagflow.session import checkpoint_root
-from tagflow.sources.tables import read_table
+from tagflow.session import stored
+from tagflow.sources.rate_sheets import HATCHERY_SHEET_TYPES, TAG_SHEET_TYPES, read_sheet
+from tagflow.sources.tables import read_table, table_path
 
 
 class Inputs:
@@ -48,34 +49,46 @@ class Inputs:
 
     @cached_property
     def tag_rates(self) -> DataFrame:
-        return self.table("tag_rates")
+        return read_sheet(self.spark, table_path(self.tables_dir, "tag_rates"), TAG_SHEET_TYPES)
 
     @cached_property
     def hatchery_releases(self) -> DataFrame:
-        return self.table("hatchery_releases")
+        return read_sheet(self.spark, table_path(self.tables_dir, "hatchery_releases"), HATCHERY_SHEET_TYPES)
 
     @cached_property
     def outages(self) -> DataFrame:
         return self.table("array_outages")
 
     @cached_property
-    def visits(self) -> DataFrame:
-        """Enriched basin visits, all species and seasons.
+    def species_reads(self) -> DataFrame:
+        return self.reads.where(F.col("species") == self.species)
+
+    @cached_property
+    def season_reads(self) -> DataFrame:
+        return self.species_reads.where(F.col("spawn_year") == self.season)
 
-        Most jobs use the visits several times (efficiency, expansion, marks). They
-        are computed once and written to the shared checkpoint folder, which cuts
-        the lineage back to the raw reads; visits are a small fraction of the reads.
-        """
-        checkpoint_root(self.spark)
-        return detections.ingest_visits(self.reads, self.antennas).checkpoint(eager=True)
+    def _ingested(self, reads: DataFrame) -> DataFrame:
+        """Visits of ``reads``, written once: jobs use them several times (efficiency, expansion)."""
+        return stored(detections.ingest_visits(reads, self.antennas), "visits")
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Enriched basin visits, all species and seasons."""
+        return self._ingested(self.reads)
 
     @cached_property
     def species_visits(self) -> DataFrame:
-        return self.visits.where(F.col("species") == self.species)
+        """Visits of the species; only its reads are ingested, unless all visits are there already."""
+        if "visits" in self.__dict__:
+            return self.visits.where(F.col("species") == self.species)
+        return self._ingested(self.species_reads)
 
     @cached_property
     def season_visits(self) -> DataFrame:
-        return self.species_visits.where(F.col("spawn_yr") == self.season)
+        """Visits of the season; only its reads are ingested, unless its visits are there already."""
+        if {"visits", "species_visits"} & self.__dict__.keys():
+            return self.species_visits.where(F.col("spawn_yr") == self.season)
+        return self._ingested(self.season_reads)
 
     @cached_property
     def marks(self) -> DataFrame:
@@ -84,11 +97,11 @@ class Inputs:
 
     @cached_property
     def species_marks(self) -> DataFrame:
-        return self.marks.where(F.col("species") == self.species)
+        return detections.first_mark_per_tag(self.species_reads)
 
     @cached_property
     def season_marks(self) -> DataFrame:
-        return self.species_marks.where(F.col("spawn_yr") == self.season)
+        return detections.first_mark_per_tag(self.season_reads)
 
     @cached_property
     def node_edges(self) -> DataFrame:
@@ -96,7 +109,7 @@ class Inputs:
 
     @cached_property
     def paths(self) -> DataFrame:
-        return network.node_paths(self.spark, self.node_edges)
+        return network.node_paths(self.node_edges)
 
     @cached_property
     def group_rates(self) -> DataFrame:

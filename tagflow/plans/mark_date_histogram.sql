@@ -1,12 +1,12 @@
 SELECT * FROM (
   WITH tags AS (
-    SELECT DISTINCT tag_code, CAST(date_diff('day', DATE '1970-01-01', mark_date) AS DOUBLE) AS d
+    SELECT DISTINCT tag_code, date_diff('day', DATE '1970-01-01', mark_date) AS d
     FROM season_visits
     WHERE node = 'KRS_D' AND rel_site = 'LGRLDR' AND mark_rear_type_name = 'W' AND mark_date IS NOT NULL
   ),
   rng AS (SELECT min(d) AS lo, max(d) AS hi, (max(d) - min(d)) / CAST(30 AS DOUBLE) AS width FROM tags),
   binned AS (
-    SELECT CAST(CASE WHEN r.width = 0 THEN 1 ELSE least(floor((t.d - r.lo) / r.width) + 1, 30) END AS INTEGER) AS bin,
+    SELECT CAST(CASE WHEN t.d = r.hi THEN 30 ELSE (t.d - r.lo) * 30 // (r.hi - r.lo) + 1 END AS INTEGER) AS bin,
       count(DISTINCT t.tag_code) AS n
     FROM tags t CROSS JOIN rng r GROUP BY 1
   )

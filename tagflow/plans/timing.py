@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.operators import smoothing, timing
@@ -13,6 +14,12 @@ def _arrivals(i: Inputs) -> DataFrame:
     return timing.first_arrivals(timing.timing_fish(i.visits))
 
 
+def typical_run(i: Inputs) -> DataFrame:
+    """Mean cumulative share per day over past seasons, from the visits of ``i``."""
+    grid = timing.complete_grid(timing.daily_counts(_arrivals(i)), ["rel_group", "node", "spawn_yr", "julian"])
+    return timing.mean_run_curve(timing.run_timing_cdf(grid))
+
+
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrivals per release group, array, season and day."""
     return timing.daily_counts(_arrivals(Inputs(spark, tables_dir)))
@@ -31,7 +38,7 @@ def run_timing_cdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_run_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cumulative share per day over past seasons."""
-    return timing.mean_run_curve(run_timing_cdf(spark, tables_dir))
+    return typical_run(Inputs(spark, tables_dir))
 
 
 def run_fraction_as_of(spark: SparkSession, tables_dir: str, as_of=config.AS_OF_DATE) -> DataFrame:
@@ -91,5 +98,6 @@ def autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smooth_daily_counts(spark: SparkSession, tables_dir: str, season: int = config.CURRENT_SEASON) -> DataFrame:
     """LOESS trend of this season's daily first arrivals per release group and array."""
-    grid = complete_grid(spark, tables_dir)
-    return smoothing.smooth_daily_counts(grid.where(grid.spawn_yr == season))
+    counts = daily_counts(spark, tables_dir).where(F.col("spawn_yr") == season)
+    # Zeros are filled in over the days observed this season; later days are not known yet.
+    return smoothing.smooth_daily_counts(timing.complete_grid(counts, ["rel_group", "node", "spawn_yr", "julian"]))

@@ -1,4 +1,4 @@
-"""Session helpers: a configured local session, the shared work folder, guarded broadcasts."""
+"""Session helpers: a configured local session, the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app_name: str = "tagflow", shuffle_partitions: int = 8,
@@ -60,15 +59,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tagflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Reference sheets (antenna map, network, group rates) are fixed in size, but a
-    user can point the job at any table; if it is larger than the bound the hint is
-    left off and the optimizer (with AQE) picks a shuffle join instead.
+    Later steps then start from files that survive a lost executor, and read only
+    the columns they use.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:

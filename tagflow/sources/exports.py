@@ -27,7 +27,7 @@ def export_tag_list(spark: SparkSession, tags: DataFrame, path: str) -> DataFram
     (one line per marked fish of a season), so it is written by one task to give
     the single file a tag-history service expects.
     """
-    tags.select(F.col("tag_code").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    tags.select(F.col("tag_code").alias("value")).repartition(1).write.mode("overwrite").text(path)
     return spark.read.text(path).select(F.col("value").alias("tag_code"))
 
 

@@ -23,7 +23,7 @@ def failure_reason(tag_code: Column | str = "tag_code", obs_time: Column | str =
     tag, t, site = (F.col(c) if isinstance(c, str) else c for c in (tag_code, obs_time, site_code))
     return (
         F.when(tag.isNull(), F.lit("missing tag_code"))
-        .when(F.trim(tag) == "", F.lit("blank tag_code"))
+        .when(tag.rlike(r"^\s*$"), F.lit("blank tag_code"))
         .when(t.isNull(), F.lit("missing obs_time"))
         .when(site.isNull(), F.lit("missing site_code"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.operators.network import NetworkError, validate_tree
+from tagflow.operators.network import named, validate_tree
 from tagflow.schemas import SITE_ANTENNAS, SITE_EDGES
 
 
@@ -15,11 +15,9 @@ class ConfigError(ValueError):
 
 def check_antennas(antennas: DataFrame) -> None:
     """Raise when a (site, antenna) pair appears more than once."""
-    dup = (antennas.groupBy("site_code", "antenna_id").count().where(F.col("count") > 1)
-           .orderBy("site_code", "antenna_id").limit(20).collect())
-    if dup:
-        keys = ", ".join(f"{r.site_code}/{r.antenna_id}" for r in dup)
-        raise ConfigError(f"antenna keys repeat: {keys}")
+    keys = antennas.groupBy(F.concat_ws("/", "site_code", "antenna_id").alias("key")).count().where("count > 1")
+    if not keys.isEmpty():
+        raise ConfigError("antenna keys repeat: " + named(keys, "key"))
 
 
 def check_site_network(edges: DataFrame) -> str:

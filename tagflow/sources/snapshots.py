@@ -59,7 +59,7 @@ def publish_snapshot(spark: SparkSession, visits: DataFrame, root: str,
     stamp = snapshot_time(spark, local_time, zone).first()
     sid = stamp.snapshot_id
     entry_dir = f"{_manifest_dir(root)}/snapshot_id={sid}"
-    if not path_exists(spark, entry_dir):
+    if not path_exists(spark, f"{entry_dir}/_SUCCESS"):  # an entry that was cut off does not count
         data_dir = _data_dir(root, sid)
         visits.write.mode("overwrite").parquet(data_dir)
         n = spark.read.parquet(data_dir).count()

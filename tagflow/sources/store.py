@@ -24,8 +24,12 @@ DATA_COLUMNS = tuple(c for c in VISIT_COLUMNS if c not in PARTITION_COLUMNS)
 
 
 def write_seasons(visits: DataFrame, store_dir: str) -> None:
-    """Write visits by species and season, replacing only the partitions present in ``visits``."""
-    (visits.select(*VISIT_COLUMNS).write.mode("overwrite")
+    """Write visits by species and season, replacing only the partitions present in ``visits``.
+
+    The rows of a season are gathered first, in parts of even size, so a season is a few
+    files and a large one still has several writers.
+    """
+    (visits.select(*VISIT_COLUMNS).hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(store_dir))
 

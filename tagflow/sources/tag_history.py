@@ -8,14 +8,14 @@ later dropped like any read without a time), and returns the columns of the read
 extracts, so the export feeds the same compression as landed extracts.
 
 The export has no read id. Each read gets one from a 64-bit hash of all its
-values: identical rows, which a repeated export or request yields, then share an
-id and count once, and the id gives a fixed tie-break between reads of one tag at
-the same second.
+values, moved on where different reads have the same hash: identical rows, which a
+repeated export or request yields, share an id and count once, different rows never
+do, and the id gives a fixed tie-break between reads of one tag at the same second.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.schemas import TAG_READS
@@ -46,6 +46,13 @@ HISTORY_DATE_FORMAT = "MM/dd/yyyy"
 _BY_KEY = {snake_case(header): column for header, column in HISTORY_HEADERS.items()}
 
 
+def _wall_clock(text: Column) -> Column:
+    """``text`` as a time without zone; the session's time zone plays no part."""
+    utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(HISTORY_TIME_FORMAT + " Z"))
+    seconds = (F.unix_micros(utc) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = None) -> DataFrame:
     """Reads of a tag-history export at ``path`` with the columns of the read extracts.
 
@@ -80,7 +87,7 @@ def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = No
         "tag_code": nullable("tag_code"),
         "site_code": nullable("site_code"),
         "antenna_id": nullable("antenna_id"),
-        "obs_time": F.try_to_timestamp(nullable("obs_time"), F.lit(HISTORY_TIME_FORMAT)).cast("timestamp_ntz"),
+        "obs_time": _wall_clock(nullable("obs_time")),
         "event_type_name": nullable("event_type_name"),
         "trans_status": nullable("trans_status"),
         "file_id": nullable("file_id"),
@@ -94,8 +101,11 @@ def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = No
         "flags": F.when(raw_text("flags") != "", raw_text("flags")),
     }
     rows = raw.select(*[typed[c].alias(c) for c in typed])
-    obs_id = F.xxhash64(*[F.col(c) for c in typed])
-    out = (rows.withColumn("obs_id", obs_id)
+    # The hash skips NULLs, so which values are NULL is hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in typed])
+    same_hash = Window.partitionBy("_hash").orderBy(*typed)
+    out = (rows.withColumn("_hash", F.xxhash64(*typed, nulls))
+           .withColumn("obs_id", F.col("_hash").bitwiseXOR((F.dense_rank().over(same_hash) - 1).cast("long")))
            .withColumn("extract_id", F.lit(None).cast("long"))
            .withColumn("landed_at", F.lit(None).cast("timestamp")))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in TAG_READS.fields])

@@ -1,16 +1,15 @@
 """Land read extracts into one de-duplicated reads table, batch by batch.
 
-The stream reads landed extract files in arrival order. Each micro-batch is
-validated; valid rows are stored under ``batch_id=<id>`` and failing rows are
-quarantined under the same id. Writing a batch replaces that batch's folder
-only, so a batch replayed after a failure writes the same files again and
-nothing twice. Progress is in the stream's checkpoint, so a restart resumes
-after the last committed batch.
-
-The reads table is one row per ``obs_id``: the copy landed first (ties: smaller
-``extract_id``). It does not depend on arrival order, batch split or replays,
-because the choice is a function of the rows, not of when they arrived. No
-watermark is used: a read may land any time after it was made.
+The stream reads landed extract files in arrival order. Each micro-batch is validated;
+failing rows are quarantined under the batch's id, and valid rows are merged into the
+reads table, which holds one row per ``obs_id`` after every batch: the copy landed first
+(ties: smaller ``extract_id``). The table is partitioned by ranges of ``obs_id``, and a
+batch reads and replaces only the ranges it touches.
+
+Merging the same rows again changes nothing, so a batch replayed after a failure is
+harmless, and the result does not depend on arrival order or batch split. Progress is in
+the stream's checkpoint, so a restart resumes after the last committed batch. No watermark
+is used: a read may land any time after it was made.
 """
 
 from __future__ import annotations
@@ -21,35 +20,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.schemas import TAG_READS
+from tagflow.session import path_exists, stored
 from tagflow.sources.observations import split_valid
 
 LANDED_COLUMNS = ("obs_id", "species", "spawn_yr", "tag_code", "site_code", "antenna_id", "obs_time",
                   "event_type_name", "extract_id", "landed_at")
 
 
-def write_batch(batch: DataFrame, batch_id: int, landed_dir: str, quarantine_dir: str) -> DataFrame:
-    """Store one batch's valid rows and quarantine the rest; returns the valid rows (raw names)."""
-    valid, bad = split_valid(batch)
-    raw = valid.withColumnRenamed("spawn_yr", "spawn_year")
-    (raw.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landed_dir))
-    (bad.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir))
-    return raw
+#: Read ids in one partition of the reads table.
+IDS_PER_RANGE = 10_000_000
 
 
-def landed_raw(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """All landed valid rows (copies included) under the raw read schema."""
-    return spark.read.schema(TAG_READS).parquet(landed_dir)
+def merge_reads(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
+    """Merge valid reads into the table at ``table_dir`` by ``obs_id``."""
+    new = rows.select(*LANDED_COLUMNS).withColumn("id_range", F.floor(F.col("obs_id") / IDS_PER_RANGE))
+    touched = [r.id_range for r in new.select("id_range").distinct().collect()]  # one value per range of ids
+    if path_exists(spark, table_dir):
+        new = new.unionByName(spark.read.parquet(table_dir).where(F.col("id_range").isin(touched)))
+    w = Window.partitionBy("obs_id").orderBy("landed_at", "extract_id")
+    merged = new.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+    # Written aside first, as the ranges are read and replaced.
+    (stored(merged, "merged-reads").hint("rebalance", "id_range").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(table_dir))
 
 
-def reads_table(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """One row per ``obs_id``: the first-landed copy (then the smaller extract id)."""
-    w = Window.partitionBy("obs_id").orderBy("landed_at", "extract_id")
-    return (landed_raw(spark, landed_dir)
-            .withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
-            .withColumnRenamed("spawn_year", "spawn_yr")
-            .select(*LANDED_COLUMNS))
+def quarantine(bad: DataFrame, batch_id: int, quarantine_dir: str) -> None:
+    """Set a batch's failing rows aside under its id."""
+    (bad.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir))
 
 
 def run_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
@@ -74,7 +72,9 @@ def stream_land_reads(spark: SparkSession, source_dir: str, landed_dir: str, qua
                       checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Land every extract under ``source_dir`` and return the de-duplicated reads table."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, landed_dir, quarantine_dir)
+        valid, bad = split_valid(batch)
+        quarantine(bad, batch_id, quarantine_dir)
+        merge_reads(spark, valid, landed_dir)
 
     run_stream(spark, source_dir, checkpoint_dir, on_batch, max_files_per_trigger)
-    return reads_table(spark, landed_dir)
+    return spark.read.parquet(landed_dir).select(*LANDED_COLUMNS)

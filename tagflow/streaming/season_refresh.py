@@ -1,59 +1,92 @@
 """Keep the visit store and the in-season estimate current as extracts land.
 
-Each micro-batch is stored under its batch id (see :mod:`land_reads`); the
-seasons it touches are then recomputed from every read landed so far and
-replaced in the visit store, and a snapshot of the store is published, stamped
-with the latest landing time. A late read can split a visit, move a first
-arrival or change an efficiency, so touched seasons are recomputed whole, which
-keeps the store equal to a batch run after every batch. Replays rewrite the same
-batch folder and the same partitions; restarts continue from the checkpoint.
+Each micro-batch is stored under its batch id, by species and season; the seasons it
+touches are then recomputed from every read of theirs landed so far and replaced in the
+visit store. A snapshot of the store is published after every batch, stamped with the
+latest landing time, or one second after the snapshot before it if the batch holds older
+extracts only. A late read can split a visit, move a first arrival or change an
+efficiency, so touched seasons are recomputed whole, which keeps the store equal to a
+batch run after every batch. A replayed batch rewrites the same folders and finds the
+snapshot it has published; restarts continue from the checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import config
+from tagflow.operators.detections import valid_reads
+from tagflow.schemas import TAG_READS
+from tagflow.session import read_text_file, write_text_file
 from tagflow.sources import snapshots, store
-from tagflow.streaming.land_reads import landed_raw, run_stream, write_batch
+from tagflow.streaming.land_reads import quarantine, run_stream
 
 
-def _latest_local_time(spark: SparkSession, landed_dir: str, zone: str) -> dt.datetime:
-    row = (landed_raw(spark, landed_dir)
-           .agg(F.date_format(F.from_utc_timestamp(F.max("landed_at"), zone), "yyyy-MM-dd HH:mm:ss").alias("t"))
-           .first())
-    return dt.datetime.strptime(row.t, "%Y-%m-%d %H:%M:%S")
+def landed_reads(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """All landed reads that can be used (copies included) under the raw read schema."""
+    return spark.read.schema(TAG_READS).parquet(landed_dir)
+
+
+def _store_batch(batch: DataFrame, batch_id: int, landed_dir: str, quarantine_dir: str) -> DataFrame:
+    """Store what ingest can use of a batch, set the rest aside; returns the former."""
+    usable = valid_reads(batch).withColumnRenamed("spawn_yr", "spawn_year")
+    (usable.withColumn("batch_id", F.lit(int(batch_id))).hint("rebalance", "species", "spawn_year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("species", "spawn_year", "batch_id").parquet(landed_dir))
+    quarantine(batch.where("tag_code is null or obs_time is null"), batch_id, quarantine_dir)
+    return usable
+
+
+def _stamp(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_root: str, zone: str) -> dt.datetime:
+    """The wall-clock time in ``zone`` that names the batch's snapshot: later than all before it."""
+    marker = f"{snapshot_root}/batches/{batch_id}"
+    if (known := read_text_file(spark, marker)) is not None:
+        return dt.datetime.fromisoformat(known)
+    micros = batch.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+    stamp = dt.datetime.fromtimestamp(micros / 1e6, ZoneInfo(zone)).replace(microsecond=0, tzinfo=None)
+    latest = snapshots.read_manifest(spark, snapshot_root).agg(F.max("snapshot_id")).first()[0]
+    if latest is not None:
+        stamp = max(stamp, dt.datetime.strptime(latest, "%Y%m%d_%H%M%S") + dt.timedelta(seconds=1))
+    write_text_file(spark, marker, stamp.isoformat())
+    return stamp
 
 
 def refresh_after_batch(spark: SparkSession, batch: DataFrame, batch_id: int, antennas: DataFrame,
                         landed_dir: str, quarantine_dir: str, store_dir: str, snapshot_root: str,
-                        zone: str = config.SNAPSHOT_ZONE) -> None:
-    """Store the batch, recompute the seasons it touched, publish a snapshot."""
-    valid = write_batch(batch, batch_id, landed_dir, quarantine_dir)
-    touched = sorted({r.spawn_year for r in valid.select("spawn_year").distinct().collect()})
+                        zone: str = config.SNAPSHOT_ZONE) -> str | None:
+    """Store the batch, recompute the seasons it touched, publish a snapshot and return its id."""
+    usable = _store_batch(batch, batch_id, landed_dir, quarantine_dir)
+    touched = sorted({r.spawn_year for r in usable.select("spawn_year").distinct().collect()})
     if not touched:
-        return
-    store.refresh_seasons(spark, landed_raw(spark, landed_dir), antennas, store_dir, touched)
-    snapshots.publish_snapshot(spark, store.scan_seasons(spark, store_dir), snapshot_root,
-                               local_time=_latest_local_time(spark, landed_dir, zone), zone=zone)
+        return None
+    store.refresh_seasons(spark, landed_reads(spark, landed_dir), antennas, store_dir, touched)
+    stamp = _stamp(spark, usable, batch_id, snapshot_root, zone)
+    entry = snapshots.publish_snapshot(spark, store.scan_seasons(spark, store_dir), snapshot_root, local_time=stamp, zone=zone)
+    return entry.first().snapshot_id
 
 
 def stream_season_refresh(spark: SparkSession, source_dir: str, antennas: DataFrame, work_dir: str,
-                          max_files_per_trigger: int = 1) -> str:
+                          max_files_per_trigger: int = 1,
+                          estimate: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Run the in-season refresh over every landed extract; returns the visit store folder.
 
     ``work_dir`` holds ``landed/``, ``quarantine/``, ``visits/``, ``snapshots/`` and
-    the stream ``checkpoint/``; reuse it to resume.
+    the stream ``checkpoint/``; reuse it to resume. With ``estimate``, a function from visits to a
+    report, the report of every snapshot is written to ``reports/snapshot_id=<id>``.
     """
     root = work_dir.rstrip("/")
-    landed, quarantine = f"{root}/landed", f"{root}/quarantine"
+    landed, set_aside = f"{root}/landed", f"{root}/quarantine"
     store_dir, snap_root = f"{root}/visits", f"{root}/snapshots"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_after_batch(spark, batch, batch_id, antennas, landed, quarantine, store_dir, snap_root)
+        snapshot = refresh_after_batch(spark, batch, batch_id, antennas, landed, set_aside, store_dir, snap_root)
+        if estimate is not None and snapshot is not None:
+            visits = snapshots.scan_latest_snapshot(spark, snap_root, snapshot)
+            estimate(visits.drop("snapshot_id", "update_dttm")).write.mode("overwrite").parquet(f"{root}/reports/snapshot_id={snapshot}")
 
     run_stream(spark, source_dir, f"{root}/checkpoint", on_batch, max_files_per_trigger)
     return store_dir

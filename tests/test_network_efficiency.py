@@ -30,31 +30,35 @@ def test_site_edges_expand_to_node_chain(spark):
 ])
 def test_bad_networks_are_rejected(spark, pairs, message):
     with pytest.raises(network.NetworkError, match=message):
-        network.node_paths(spark, _edges(spark, pairs))
+        network.node_paths(_edges(spark, pairs))
 
 
-@pytest.mark.parametrize("pairs,message", [
-    ([("R", "A"), ("X", "A")], "more than one parent"),
-    ([("R", "A"), ("S", "B")], "exactly one root"),
-    ([("R", "A"), ("B", "C"), ("C", "B")], "cycle"),
-])
-def test_bad_networks_are_rejected_beyond_the_bound(spark, pairs, message):
-    with pytest.raises(network.NetworkError, match=message):
-        network.node_paths(spark, _edges(spark, pairs), max_nodes=0)
+def _walk(pairs):
+    """Root-to-node paths, one node at a time."""
+    parent = {c: p for p, c in pairs}
+    paths = {}
+    for node in {n for pair in pairs for n in pair}:
+        path = [node]
+        while path[0] in parent:
+            path.insert(0, parent[path[0]])
+        paths[node] = (path, len(path))
+    return paths
 
 
-def test_distributed_paths_equal_the_walk(spark, sf001):
-    # A 40-node chain with a branch off every fifth node, and the real network.
+def test_paths_equal_a_walk(spark):
+    # A 40-node chain with a branch off every fifth node.
     chain = [(f"n{i}", f"n{i + 1}") for i in range(40)] + [(f"n{i}", f"b{i}") for i in range(0, 40, 5)]
     # A random tree of 300 nodes: each node's parent is drawn from the nodes before it.
     rng = random.Random(7)
     tree = [(f"t{rng.randrange(i)}", f"t{i}") for i in range(1, 300)]
-    real = jobs.expand_site_edges(spark, sf001)
-    for edges in (_edges(spark, chain), _edges(spark, tree), real):
-        walk = {r.node: (list(r.path), r.node_order) for r in network.node_paths(spark, edges).collect()}
-        spread = {r.node: (list(r.path), r.node_order)
-                  for r in network.node_paths(spark, edges, max_nodes=0).collect()}
-        assert spread == walk
+    for pairs in (chain, tree):
+        assert {r.node: (list(r.path), r.node_order) for r in network.node_paths(_edges(spark, pairs)).collect()} == _walk(pairs)
+
+
+def test_message_counts_what_it_leaves_out(spark):
+    pairs = [(p, f"c{i:02d}") for i in range(25) for p in ("R", "X")]
+    with pytest.raises(network.NetworkError, match="c19 and 5 more"):
+        network.node_paths(_edges(spark, pairs))
 
 
 def test_paths(spark, sf001):
@@ -65,7 +69,7 @@ def test_paths(spark, sf001):
 
 
 def test_efficiency_small_example(spark):
-    paths = network.node_paths(spark, _edges(spark, [("R", "A"), ("A", "B"), ("A", "C")]))
+    paths = network.node_paths(_edges(spark, [("R", "A"), ("A", "B"), ("A", "C")]))
     visits = spark.createDataFrame(
         [(2026, "t1", "A"), (2026, "t1", "B"), (2026, "t2", "B"), (2026, "t2", "B"), (2026, "t3", "C"),
          (2026, "t3", "A"), (2026, "t4", "A"), (2026, "t5", "Z")],
@@ -84,7 +88,7 @@ def test_efficiency_bounds_and_duplicates(spark, sf001):
 
 
 def test_movement_direction(spark):
-    paths = network.node_paths(spark, _edges(spark, [("R", "A"), ("A", "B"), ("A", "C")]))
+    paths = network.node_paths(_edges(spark, [("R", "A"), ("A", "B"), ("A", "C")]))
     t = dt.datetime(2026, 6, 1)
     rows = [("Chinook", 2026, "T", 1, "R"), ("Chinook", 2026, "T", 2, "A"), ("Chinook", 2026, "T", 3, "B"),
             ("Chinook", 2026, "T", 4, "A"), ("Chinook", 2026, "T", 5, "C"), ("Chinook", 2026, "T", 6, "C"),

@@ -24,14 +24,14 @@ def _pandas_tables(folder):
     return reads, pd.read_parquet(os.path.join(folder, "site_antennas.parquet"))
 
 
-@pytest.mark.parametrize("folder,slice_rows", [("sf0.001", 2_000_000), ("sf0.001", 7), ("odd", 2_000_000),
-                                               ("odd", 40)])
-def test_ingest_matches_row_by_row(spark, data_root, folder, slice_rows):
+@pytest.mark.parametrize("folder,slice_days", [("sf0.001", 1.0), ("sf0.001", 0.01), ("sf0.001", 400.0),
+                                               ("odd", 1.0), ("odd", 0.1)])
+def test_ingest_matches_row_by_row(spark, data_root, folder, slice_days):
     path = os.path.join(data_root, folder)
     reads, antennas = _pandas_tables(path)
     expected = brute.ingest(reads, antennas)
     got = D.ingest_visits(read_table(spark, path, "tag_reads"), read_table(spark, path, "site_antennas"),
-                          slice_rows=slice_rows)
+                          slice_days=slice_days)
     cols = VISIT_COLS + ["mark_site", "flags", "length"]
     assert rows_of([r.asDict() for r in got.collect()], cols) == rows_of(
         expected.astype(object).where(expected.notna(), None).to_dict("records"), cols)
@@ -42,7 +42,7 @@ def test_gap_limit_splits_long_stays(spark, sf0001):
     expected = brute.compress(brute.clean(reads, antennas), max_minutes=60)
     got = D.compress_detections(D.clean_reads(read_table(spark, sf0001, "tag_reads"),
                                               read_table(spark, sf0001, "site_antennas")),
-                                max_minutes=60, slice_rows=5)
+                                max_minutes=60, slice_days=0.02)
     assert rows_of([r.asDict() for r in got.collect()], VISIT_COLS) == rows_of(
         expected.astype(object).where(expected.notna(), None).to_dict("records"), VISIT_COLS)
 
