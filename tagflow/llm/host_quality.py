@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.tables import GAP_PATTERN, stored
+from tagflow.llm.tables import GAP_PATTERN
+from tagflow.session import stored
 
 #: Characters counted as symbols.
 SYMBOLS = "[#*$%&|<>]"

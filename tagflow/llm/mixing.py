@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.tables import stored, word_count
+from tagflow.llm.tables import word_count
+from tagflow.session import stored
 
 #: Documents that one group of the reduction tree rounds, on average.
 GROUP_SIZE = 64
