@@ -64,8 +64,7 @@ PASSAGE_PERCENTILES = (("p01", 0.01), ("p10", 0.10), ("p25", 0.25), ("p50", 0.50
 # Arrays of the capture-history matrix.
 HISTORY_NODES = ("SFG", "KRS", "KRS_D", "KRS_U", "STR", "ESS_D", "ESS_U", "ZEN_D", "ZEN_U")
 
-# Older estimator: arrays of its two-stage count, and the mainstem arrays it estimated.
-SUBSAMPLED_NODES = ("SFG", "KRS_D", "KRS", "STR")
+# Older estimator: the mainstem arrays that it counted and estimated.
 MAINSTEM_NODES = ("SFG", "KRS_D", "KRS_U", "STR")
 
 # Tag rate per release group used to turn missed tags into missed fish.

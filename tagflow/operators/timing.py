@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.functions.classify import origin, release_group
-from tagflow.functions.columns import align_calendar, safe_div
+from tagflow.functions.columns import align_calendar, days_between, safe_div
 
 
 def timing_fish(visits: DataFrame,
@@ -226,3 +226,26 @@ def autocorrelation(diffs: DataFrame, series: Sequence[str] = ("node",)) -> Data
         F.sequence(F.lit(1), F.col("_n") - F.col("lag")), F.lit(0.0),
         lambda acc, t: acc + F.element_at("_c", t) * F.element_at("_c", t + F.col("lag")))
     return lags.select(*series, F.col("lag").cast("int").alias("lag"), safe_div(num, F.col("_den")).alias("r"))
+
+
+def travel_from_dam(visits: DataFrame, dam: str = "GRA") -> DataFrame:
+    """Travel time from the dam to every other node: its 10, 50 and 90 percent points, in days.
+
+    A tag counts once per season and node: from the last time it was seen at the dam
+    before its first arrival at the node, to that arrival. Tags without a release group,
+    or not seen at the dam before, do not count.
+    """
+    tag = ["spawn_yr", "tag_code"]
+    arrivals = (visits.withColumn("rel_group", release_group())
+                .where((F.col("node") != dam) & F.col("rel_group").isNotNull())
+                .groupBy(*tag, "node", "rel_group").agg(F.min("min_det").alias("arrival")))
+    seen = visits.where(F.col("node") == dam).select(*tag, F.col("max_det").alias("departure"))
+    days = (arrivals.join(seen, tag).where(F.col("departure") <= F.col("arrival"))
+            .groupBy(*tag, "node", "rel_group", "arrival").agg(F.max("departure").alias("departure"))
+            .withColumn("days", days_between("departure", "arrival")))
+    series = Window.partitionBy("spawn_yr", "rel_group", "node")
+    ranked = days.withColumn("rank", F.row_number().over(series.orderBy("days"))).withColumn("n", F.count("*").over(series))
+    # Whole tenths of the count, rounded up, so that no rank depends on floating point.
+    points = [F.max(F.when(F.col("rank") == F.expr(f"({tenths} * n + 9) div 10"), F.col("days"))).alias(f"p{tenths}0") for tenths in (1, 5, 9)]
+    return ranked.groupBy("spawn_yr", "rel_group", "node").agg(F.count("*").alias("n_tags"), *points).select(
+        "spawn_yr", "rel_group", "node", "n_tags", "p10", "p50", "p90")

@@ -11,7 +11,7 @@ FROM (
     SELECT f.node, f.rel_site, f.mark_rear_type_name, f.flags, CAST(year(f.rel_date) AS INTEGER) AS rel_year,
       t.ocean_age, t.sby_c, t.expansion, count(DISTINCT f.tag_code) AS n
     FROM (
-      SELECT * FROM season_visits WHERE node IN ('SFG', 'KRS_D', 'KRS', 'STR')
+      SELECT * FROM season_visits WHERE node IN ('SFG', 'KRS_D', 'KRS_U', 'STR')
       QUALIFY min_det = min(min_det) OVER (PARTITION BY spawn_yr, tag_code, node)
         AND count(min_det) OVER (PARTITION BY spawn_yr, tag_code, node)
             = count(*) OVER (PARTITION BY spawn_yr, tag_code, node)

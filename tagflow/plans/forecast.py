@@ -28,8 +28,14 @@ def season_projection(spark: SparkSession, tables_dir: str, as_of=config.AS_OF_D
     return forecast.season_projection(i.adult_report, missed, curve, season=i.season, as_of=as_of)
 
 
+def season_projection_all_arrays(spark: SparkSession, tables_dir: str, as_of=config.AS_OF_DATE) -> DataFrame:
+    """Final season total per group at all reported arrays, the two on tributaries included."""
+    i = Inputs(spark, tables_dir)
+    missed = forecast.outage_adjustment(spark, i.outages)
+    curve = typical_run(i, config.REPORT_NODES)  # ingests all seasons, this one included
+    return forecast.season_projection(i.adult_report, missed, curve, season=i.season, as_of=as_of)
+
+
 def conversion_and_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion from SFG to KRS_D per group and all groups together."""
     return forecast.conversion_and_totals(Inputs(spark, tables_dir).adult_report)
-
-

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ def _arrivals(i: Inputs) -> DataFrame:
     return timing.first_arrivals(timing.timing_fish(i.visits))
 
 
-def typical_run(i: Inputs) -> DataFrame:
-    """Mean cumulative share per day over past seasons, from the visits of ``i``."""
-    grid = timing.complete_grid(timing.daily_counts(_arrivals(i)), ["rel_group", "node", "spawn_yr", "julian"])
+def typical_run(i: Inputs, nodes: Sequence[str] = config.TIMING_NODES) -> DataFrame:
+    """Mean cumulative share per day over past seasons past ``nodes``, from the visits of ``i``."""
+    arrivals = timing.first_arrivals(timing.timing_fish(i.visits, nodes=nodes))
+    grid = timing.complete_grid(timing.daily_counts(arrivals), ["rel_group", "node", "spawn_yr", "julian"])
     return timing.mean_run_curve(timing.run_timing_cdf(grid))
 
 
@@ -101,3 +104,8 @@ def smooth_daily_counts(spark: SparkSession, tables_dir: str, season: int = conf
     counts = daily_counts(spark, tables_dir).where(F.col("spawn_yr") == season)
     # Zeros are filled in over the days observed this season; later days are not known yet.
     return smoothing.smooth_daily_counts(timing.complete_grid(counts, ["rel_group", "node", "spawn_yr", "julian"]))
+
+
+def travel_from_dam(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that fish take from the dam to each detection point, per season and release group."""
+    return timing.travel_from_dam(Inputs(spark, tables_dir).species_visits)
