@@ -165,7 +165,7 @@ def parse_archive(stream) -> Iterator[dict]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives, without the payloads."""
+    """One row per record of the archives, without the payloads; each archive is read by a task of its own."""
     fields = pa.schema([(n, pa.int64() if t == "long" else pa.string()) for n, t in (c.split() for c in _RECORD.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=fields)
 
-    return archives.repartition("archive").mapInArrow(read, _RECORD)
+    # Written out, as the size of the records cannot be told from the list of archives.
+    return stored(archives.repartitionByRange(max(1, archives.count()), "archive").mapInArrow(read, _RECORD), "archive-records")
 
 
 def assemble(records: DataFrame) -> DataFrame:
