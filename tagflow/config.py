@@ -67,8 +67,13 @@ HISTORY_NODES = ("SFG", "KRS", "KRS_D", "KRS_U", "STR", "ESS_D", "ESS_U", "ZEN_D
 # Older estimator: the mainstem arrays that it counted and estimated.
 MAINSTEM_NODES = ("SFG", "KRS_D", "KRS_U", "STR")
 
+# Arrays whose silent days are looked for.
+WATCHED_NODES = ("SFG", "KRS", "KRS_D", "KRS_U", "ESS_D", "ESS_U", "ZEN_D", "ZEN_U")
+
 # Tag rate per release group used to turn missed tags into missed fish.
 OUTAGE_TAG_RATES = {"LGRLDR": 0.186}
 
 # Days in a time slice; the reads of one tag and slice are compressed together.
 SLICE_DAYS = 1.0
+# The same for a tag's whole life, which has fewer events.
+LIFE_SLICE_DAYS = 30.0

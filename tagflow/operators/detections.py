@@ -11,6 +11,7 @@ Scale notes
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.functions.columns import days_between
+from tagflow.operators.network import movement_direction
 from tagflow.schemas import MARK_COLUMNS, VISIT_COLUMNS
+from tagflow.session import stored
 
 TAG_KEYS = ("species", "spawn_yr", "tag_code")
 
@@ -149,6 +152,31 @@ def compress_detections(reads: DataFrame, max_minutes: float | None = None,
         *TAG_KEYS, "node", "event_type_name", "slot", "n_dets", "min_det", "max_det", "duration", "travel_time")
 
 
+def life_histories(events: DataFrame, antennas: DataFrame, paths: DataFrame,
+                   recode: Mapping[str, str] = config.STR_RECODE) -> DataFrame:
+    """Visits of each tag over its whole life, with direction of travel and the final path.
+
+    ``events`` come from a complete tag history, without read ids; events of one tag at
+    the same second are ordered by site, antenna and event type.
+    """
+    order = F.struct(*[x for c in ("site_code", "antenna_id", "event_type_name") for x in (F.col(c).isNull(), F.col(c))])
+    labelled = map_reads_to_nodes(events, antennas).withColumns({
+        "obs_id": order, "species": F.lit(""), "spawn_yr": F.lit(0), "node": recoded(recode)})
+    # Used for the visits and for their directions.
+    visits = stored(_visits(labelled, None, config.LIFE_SLICE_DAYS), "life-histories")
+    moves = movement_direction(visits, paths, max_obs_date=dt.date(9999, 1, 1)).select("tag_code", "slot", "direction", "keep")
+    return visits.join(moves, ["tag_code", "slot"]).select(
+        "tag_code", "slot", "node", "event_type_name", "n_dets", "min_det", "max_det", "direction", "keep")
+
+
+def recoded(recode: Mapping[str, str]) -> Column:
+    """``node`` with the listed names replaced."""
+    node = F.col("node")
+    for old, new in recode.items():
+        node = F.when(F.col("node") == old, F.lit(new)).otherwise(node)
+    return node
+
+
 def ingest_visits(reads: DataFrame, antennas: DataFrame,
                   basin_nodes: Sequence[str] = config.BASIN_NODES,
                   recode: Mapping[str, str] = config.STR_RECODE,
@@ -166,12 +194,7 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
     """
     seen = {"basin": F.col("node").isin(list(basin_nodes))}
     out = _visits(clean_reads(reads, antennas), max_minutes, slice_days, MARK_COLUMNS, seen).where("any_basin")
-    if recode:
-        node = F.col("node")
-        expr = None
-        for old, new in recode.items():
-            expr = F.when(node == old, F.lit(new)) if expr is None else expr.when(node == old, F.lit(new))
-        out = out.withColumn("node", expr.otherwise(node))
+    out = out.withColumn("node", recoded(recode))
     return out.select(*VISIT_COLUMNS)
 
 

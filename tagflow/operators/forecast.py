@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow import config
@@ -68,3 +68,25 @@ def conversion_and_totals(report: DataFrame, downstream: str = "SFG", upstream:
                     F.coalesce(F.sum("sfg"), F.lit(0)).cast("long").alias("sfg"),
                     F.coalesce(F.sum("krs"), F.lit(0)).cast("long").alias("krs"))
     return per.unionByName(total).withColumn("conversion", safe_div("krs", "sfg"))
+
+
+def projection_backtest(cdf: DataFrame, current_season: int = config.CURRENT_SEASON) -> DataFrame:
+    """How far forecasts of past seasons would have been off, per group, array and day of the run.
+
+    ``cdf`` is the run curve of every season. Each past season with arrivals is forecast from its
+    arrivals so far and the mean curve of the other seasons; the ratio is forecast to actual total.
+    Days before any arrival of the others give no forecast.
+    """
+    series = Window.partitionBy("rel_group", "node", "spawn_yr")
+    past = cdf.where(F.col("spawn_yr") != current_season).withColumn("total", F.max("csum").over(series))
+    season = F.when(F.col("total") > 0, F.struct("spawn_yr", "csum", "total", "cdf"))
+    days = past.groupBy("rel_group", "node", "julian").agg(F.sort_array(F.collect_list(season)).alias("seasons"))  # one entry per season
+
+    def ratio(own: Column) -> Column:
+        others = F.transform(F.filter("seasons", lambda s: s["spawn_yr"] != own["spawn_yr"]), lambda s: s["cdf"])
+        share = F.aggregate(others, F.lit(0.0), lambda a, b: a + b) / F.nullif(F.size(others), F.lit(0))
+        return own["csum"] / F.nullif(share, F.lit(0.0)) / own["total"]
+
+    each = days.withColumn("ratio", F.explode_outer(F.transform("seasons", ratio)))
+    return each.groupBy("rel_group", "node", "julian").agg(
+        F.count("ratio").alias("n_seasons"), F.avg("ratio").alias("mean_ratio"), F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.operators import detections, efficiency, histories, network
+from tagflow.operators import detections, efficiency, histories, network, outages
 from tagflow.plans.inputs import Inputs
-from tagflow.session import stored
+from tagflow.session import new_work_dir, stored
+from tagflow.sources import tag_history
 
 
 def map_reads_to_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +112,15 @@ def mark_date_histogram(spark: SparkSession, tables_dir: str, node: str = "KRS_D
     return histories.mark_date_histogram(Inputs(spark, tables_dir).season_visits, node=node, bins=bins)
 
 
+def detect_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent days of every array, the tags that passed meanwhile, and whether they are on the outage sheet."""
+    i = Inputs(spark, tables_dir)
+    return outages.detect_outages(i.reads, i.antennas, i.paths, i.outages)
+
+
+def compile_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fish's visits from marking on, with direction of travel and its final path."""
+    i = Inputs(spark, tables_dir)
+    events, unusable = tag_history.history_events(i.table("tag_history"))
+    unusable.write.parquet(new_work_dir(spark, "unusable-history"))
+    return detections.life_histories(events, i.antennas, i.paths)

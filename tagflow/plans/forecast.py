@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow import config
 from tagflow.operators import forecast
 from tagflow.plans.inputs import Inputs
-from tagflow.plans.timing import typical_run
+from tagflow.plans.timing import run_timing_cdf, typical_run
 
 
 def outage_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def season_projection_all_arrays(spark: SparkSession, tables_dir: str, as_of=con
 def conversion_and_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion from SFG to KRS_D per group and all groups together."""
     return forecast.conversion_and_totals(Inputs(spark, tables_dir).adult_report)
+
+
+def projection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of every past season from its arrivals so far, against its actual total."""
+    return forecast.projection_backtest(run_timing_cdf(spark, tables_dir))

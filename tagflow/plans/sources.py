@@ -48,18 +48,22 @@ def scan_tag_history(spark: SparkSession, export_dir: str, spawn_year: int | Non
 def season_manifest(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                     refresh=(config.CURRENT_SEASON,)) -> DataFrame:
     """Seasons of every species from its first season in the reads to the current one, with
-    their read counts, store folders and the seasons to refresh."""
+    their read counts, store folders and the seasons to refresh. Without a store, one is written first."""
     reads = observations.read_extracts(spark, table_path(tables_dir, "tag_reads"))
-    return store.season_manifest(reads, store_dir or new_work_dir(spark, "visits"), refresh=refresh)
+    return store.season_manifest(reads, store_dir or _new_store(spark, tables_dir), refresh=refresh)
 
 
-def ingest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every season's reads into a visit store and return the stored visits."""
-    i = Inputs(spark, tables_dir)
+def _new_store(spark: SparkSession, tables_dir: str) -> str:
+    """A new visit store with the visits of every season."""
     reads = observations.read_extracts(spark, table_path(tables_dir, "tag_reads"))
     out = new_work_dir(spark, "visits")
-    store.write_seasons(ingest_visits(reads, i.antennas), out)
-    return store.scan_seasons(spark, out)
+    store.write_seasons(ingest_visits(reads, Inputs(spark, tables_dir).antennas), out)
+    return out
+
+
+def ingest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every season's reads into a visit store and return the stored visits."""
+    return store.scan_seasons(spark, _new_store(spark, tables_dir))
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,9 +46,9 @@ HISTORY_DATE_FORMAT = "MM/dd/yyyy"
 _BY_KEY = {snake_case(header): column for header, column in HISTORY_HEADERS.items()}
 
 
-def _wall_clock(text: Column) -> Column:
+def _wall_clock(text: Column, form: str = HISTORY_TIME_FORMAT) -> Column:
     """``text`` as a time without zone; the session's time zone plays no part."""
-    utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(HISTORY_TIME_FORMAT + " Z"))
+    utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(form + " Z"))
     seconds = (F.unix_micros(utc) / F.lit(1_000_000)).cast("decimal(18,6)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
@@ -109,3 +109,22 @@ def scan_tag_history(spark: SparkSession, path: str, spawn_year: int | None = No
            .withColumn("extract_id", F.lit(None).cast("long"))
            .withColumn("landed_at", F.lit(None).cast("timestamp")))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in TAG_READS.fields])
+
+
+def history_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events of a complete tag history (``tag_code``, ``site_code``, ``antenna_id``, ``event_type_name``,
+    ``obs_time``), each once, and the lines that cannot be used with a ``reason``.
+
+    White space around values is removed and an empty value is NULL. Lines that are equal in
+    every column are one event.
+    """
+    def value(c: str) -> Column:
+        text = F.regexp_replace(c, r"^\s+|\s+$", "")
+        return F.when(text != "", text).alias(c)
+
+    rows = lines.select(*[value(c) for c in lines.columns]).withColumn("obs_time", _wall_clock(F.col("event_date_time"), "MM/dd/yyyy HH:mm:ss"))
+    reason = F.when(F.col("tag_code").isNull(), "missing tag_code").when(F.col("obs_time").isNull(), "unreadable event_date_time")
+    rows = rows.withColumn("reason", reason)
+    events = rows.where("reason is null").drop("reason").distinct()
+    return (events.select("tag_code", F.col("event_site_code").alias("site_code"), "antenna_id", "event_type_name", "obs_time"),
+            rows.where("reason is not null").drop("obs_time"))
