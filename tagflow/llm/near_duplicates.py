@@ -31,8 +31,9 @@ _CELLS = 1 << 15
 class Similarity:
     """Shingle length, least Jaccard similarity in percent, and the shape of the signature.
 
-    With 36 bands of 10 coordinates a pair at 85 percent is missed once in 2,700 times, one at 90 percent
-    once in 4 million times; a pair at 30 percent becomes a candidate once in 5,000 times.
+    With 44 bands of 8 coordinates a pair at 80 percent is missed once in 3,000 times, one at 85 percent
+    once in a million times; a pair at 25 percent becomes a candidate once in 1,500 times. More coordinates in a
+    band and more bands suit a higher percentage: 36 bands of 10 miss a pair at 85 percent once in 2,700 times.
     """
 
     words: int = 5
@@ -127,9 +128,9 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), like.words)
                 sizes.append(shingles.size)
-                keys.append(mix(shingles).tobytes() and (int(shingles.sum()), int(mix(shingles).sum())))
+                keys.append((shingles.sum(), mix(shingles).sum()))  # equal sets have equal sums
                 bands.append(band_keys(shingles, like.bands, like.rows).view(np.int64) if shingles.size else None)
-            pair = np.array([k or (0, 0) for k in keys], dtype=np.uint64).view(np.int64).reshape(-1, 2)
+            pair = np.array(keys, dtype=np.uint64).view(np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
                  pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
