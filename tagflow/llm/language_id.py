@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tagflow.session import stored
+
 #: Buckets of the n-grams; n-grams of one to ``LONGEST`` letters.
 BUCKETS, LONGEST = 1 << 14, 3
 #: Characters scored at a time, which bounds the memory of very long texts.
@@ -93,7 +95,8 @@ def train(labelled: DataFrame, max_docs_per_language: int = 5_000, smoothing: fl
     teach nothing. Without labelled rows the model knows no language.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("n"))
+    # Written out: Spark sees how small it is and joins without gathering the texts of a language.
+    sizes = stored(labelled.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
     picked = rows.join(sizes, "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(1 << 30)) * max_docs_per_language / F.col("n"))
 
