@@ -110,8 +110,8 @@ def host_quality(docs: DataFrame, rules: HostRules = HostRules()) -> DataFrame:
         (100 * F.col("n_dup_lines") > rules.max_duplicate_line_pct * F.col("n_lines")).alias("duplicate_lines"),
         (short | repetitive).alias("base_failed"),
     ), "host-quality")
-    hosts = judged.where(F.col("source").isNotNull()).groupBy("source").agg(
-        F.count("*").alias("n_docs"), *[F.count_if(F.col(rule)).alias(rule) for rule in RULES])
+    hosts = stored(judged.where(F.col("source").isNotNull()).groupBy("source").agg(
+        F.count("*").alias("n_docs"), *[F.count_if(F.col(rule)).alias(rule) for rule in RULES]), "hosts")
     prior = _prior(hosts)
     rates = [(F.col(r) + a) / (F.col("n_docs") + a + b) for r, (a, b) in prior.items()]
     verdicts = hosts.select("source", F.greatest(*rates).alias("host_rate"))
