@@ -16,10 +16,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tagflow.llm import files
 from tagflow.llm.elias_fano import Sequence, encode
@@ -27,44 +29,70 @@ from tagflow.session import stored
 
 #: A shard is closed at the first document end after this many ids.
 SHARD_IDS = 1 << 26
-#: Encoded pieces that a task remembers.
-REMEMBERED = 400_000
+#: Encoded pieces, and parts of pieces, that a task remembers.
+REMEMBERED = 900_000
 
 MANIFEST = "part int, shard int, ids_file string, index_file string, width int, n_docs long, n_ids long"
 _THREE_GAPS = re.compile(r"\s\s\s")
+#: How byte-level BPE cuts a text before it merges.
+_PART = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+def _cut(piece: str) -> list[str]:
+    """The parts of ``piece``, a text without a space inside. Plain words need no pattern."""
+    word, last = piece[1:-1], piece[-1:]
+    if word.isalpha() and piece[0] == " ":
+        if last.isalpha():
+            return [piece]
+        if last in ",.":
+            return [piece[:-1], last]
+    return _PART.findall(piece)
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the pieces between spaces.
+    """Encodes texts with a byte-level BPE tokenizer, remembering what it has encoded.
 
-    Such a tokenizer never merges across a space that follows a visible character, so a text can
-    be cut before each space. Texts with three white space characters in a row, or with the
-    text of an added token, are encoded in one piece, as the cut could change their ids.
+    Such a tokenizer first cuts a text by a fixed pattern, never across a space that follows a
+    visible character, and then encodes each part on its own. So a text can be cut at its spaces, and
+    a piece between spaces into its parts. Texts with three white space characters in a row, or with
+    the text of an added token, are encoded whole, as the cut could change their ids.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        if not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.normalizer:
+            raise ValueError("the tokenizer must be byte-level BPE without a normalizer")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}  # what follows a space, encoded with that space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=f"<u{self.width}").tobytes() for e in found]
 
+    def _from_parts(self, texts: list[str]) -> list[bytes]:
+        cut = [_cut(text) for text in texts]
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        new = list({part for parts in cut for part in parts if part not in self.parts})
+        self.parts.update(zip(new, self._encode(new), strict=True))
+        return [b"".join([self.parts[part] for part in parts]) for parts in cut]
+
     def __call__(self, text: str) -> bytes:
         if _THREE_GAPS.search(text) or any(token in text for token in self.added):
             return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + piece for piece in rest]] if text else []
-        known = self.known
-        new = list({piece for piece in pieces if piece not in known})
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[piece] for piece in pieces])
+        pieces = text.split(" ")
+        first = self._from_parts(pieces[:1])[0]
+        del pieces[0]
+        try:
+            return first + b"".join(map(self.pieces.__getitem__, pieces))
+        except KeyError:
+            if len(self.pieces) > REMEMBERED:
+                self.pieces.clear()
+            new = list({piece for piece in pieces if piece not in self.pieces})
+            self.pieces.update(zip(new, self._from_parts([" " + piece for piece in new]), strict=True))
+            return first + b"".join(map(self.pieces.__getitem__, pieces))
 
 
 @cache
@@ -173,7 +201,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         rows = []
                 yield _documents(rows)
 
-    return shards.repartition("part", "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return shards.repartitionByRange(max(1, manifest.count()), "part", "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def _documents(rows: list[tuple]) -> pa.RecordBatch:
