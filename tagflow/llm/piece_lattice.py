@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import Struct, pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,14 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: What a byte costs more than the rarest piece.
 BYTE_COST = 10.0
-#: Words, and parts of words, that a task remembers.
-REMEMBERED = 300_000
+#: Words, and parts of words, that a task remembers; a part is far dearer to solve than a word to put together.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 300_000, 1_000_000
 #: Longer stretches without a space are cut here, which bounds the lattice of one of them.
 LONGEST_WORD = 2_000
 
 #: Stands for the piece character itself while spaces are written with it; no valid text holds it.
 _LITERAL = "\udc00"
+_SCORES = Struct("dd").unpack_from
 #: Spaces with what follows up to the next space.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Spaces with the letters, or with the other characters, that follow them.
@@ -54,61 +56,67 @@ class Vocabulary:
         if min(scores.values()) <= 1 - len(plain):  # ranks 0, -1, -2, ...
             total = math.log(sum(1 / (r + 1) for r in range(len(plain))))
             scores = {i: -math.log(1 - s) - total for i, s in scores.items()}
-        self.pieces = {sp.id_to_piece(i): ((i,), scores[i]) for i in plain if sp.id_to_piece(i)}
-        #: What longer pieces begin with.
-        self.beginnings = {piece[:n] for piece in self.pieces for n in range(1, len(piece))}
+        found = {sp.id_to_piece(i): ((i,), scores[i]) for i in plain if sp.id_to_piece(i)}
+        #: Ids and score of each piece; what only begins longer pieces has neither.
+        self.pieces = {piece[:n]: (None, 0.0) for piece in found for n in range(1, len(piece))} | found
         self.byte_ids = [i for i in ids if sp.is_byte(i)]
         self.byte_score = min(scores.values()) - BYTE_COST
         self.text = np.array([sp.id_to_piece(i).replace(SPACE, " ") for i in ids], dtype=object)
+        self.is_byte = np.isin(np.arange(len(ids)), self.byte_ids)
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
         if len(self.byte_ids) != 256:
             raise ValueError("the vocabulary needs a piece for every byte")
-        if crossing := [piece for piece in self.pieces if not _PART.fullmatch(piece)]:
+        if crossing := [piece for piece in found if not _PART.fullmatch(piece)]:
             raise ValueError(f"pieces run across the parts of a word: {crossing[:5]} and {max(0, len(crossing) - 5)} more")
 
+    def _bytes(self, letter: str) -> tuple[tuple[int, ...], float]:
+        raw = (SPACE if letter == _LITERAL else letter).encode()
+        return tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)
+
     def edges(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
         """For each end in ``word``, the pieces that end there: start, ids and score."""
-        pieces, beginnings, size = self.pieces, self.beginnings, len(word)
-        ends = [[] for _ in range(size + 1)]
+        ends = [[] for _ in range(len(word) + 1)]
+        for start in range(len(word)):
+            for end in range(start + 1, len(word) + 1):
+                found = self.pieces.get(word[start:end])
+                if end == start + 1 and (found is None or found[0] is None):
+                    ends[end].append((start, *self._bytes(word[start])))
+                if found is None:
+                    break
+                if found[0] is not None:
+                    ends[end].append((start, *found))
+        return ends
+
+    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        """The best segmentation of ``word``, its score, and what the second best scores less."""
+        pieces, size = self.pieces, len(word)
+        top, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [None] * (size + 1)
+        top[0] = 0.0
         for start in range(size):
+            first, other = top[start], second[start]
             for end in range(start + 1, size + 1):
-                part = word[start:end]
-                if found := pieces.get(part):
-                    ends[end].append((start, *found))
+                found = pieces.get(word[start:end])
+                if found is not None and found[0] is not None:
+                    ids, score = found
                 elif end == start + 1:
-                    raw = (SPACE if part == _LITERAL else part).encode()
-                    ends[end].append((start, tuple(self.byte_ids[b] for b in raw), self.byte_score * len(raw)))
-                if part not in beginnings:
+                    ids, score = self._bytes(word[start])
+                elif found is None:
                     break
-        return ends
-
-
-def best(ends: list[list[tuple]]) -> tuple[tuple[int, ...], float, float]:
-    """The best segmentation, its score, and what the second best scores less."""
-    n = len(ends) - 1
-    ahead, back = [0.0] * (n + 1), [()] * (n + 1)
-    for end in range(1, n + 1):
-        top = -math.inf
-        for edge in ends[end]:
-            if (score := ahead[edge[0]] + edge[2]) > top:
-                top, back[end] = score, edge
-        ahead[end] = top
-    behind = [-math.inf] * n + [0.0]
-    second, on_path, ids = -math.inf, n, ()
-    for end in range(n, 0, -1):  # any other segmentation has an edge that is not on the best path
-        own, rest = None, behind[end]
-        if end == on_path:
-            own = back[end]
-            on_path, ids = own[0], own[1] + ids
-        if rest > -math.inf:
-            for edge in ends[end]:
-                start, _, score = edge
-                score += rest
-                if score > behind[start]:
-                    behind[start] = score
-                if edge is not own and ahead[start] + score > second:
-                    second = ahead[start] + score
-    return ids, ahead[n], ahead[n] - second
+                else:
+                    continue
+                if (total := first + score) > top[end]:
+                    second[end] = max(top[end], other + score)
+                    top[end], back[end] = total, (start, ids)
+                elif total > second[end]:
+                    second[end] = total
+                if found is None:
+                    break
+        parts, end = [], size
+        while end:
+            end, ids = back[end]
+            parts.append(ids)
+        parts.reverse()
+        return sum(parts, ()), top[size], top[size] - second[size]
 
 
 def n_best(ends: list[list[tuple]], n: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -142,19 +150,27 @@ class Segmenter:
     def __init__(self, model: str):
         self.vocabulary = Vocabulary(model)
         self.words: dict[str, tuple[bytes, float, float]] = {}
-        self.parts: dict[str, tuple[bytes, float, float]] = {}
+        self.parts: dict[str, bytes] = {}  # score and loss, then the ids
 
-    def _solve_part(self, part: str) -> tuple[bytes, float, float]:
-        ids, score, loss = best(self.vocabulary.edges(part))
-        self.parts[part] = found = (np.array(ids, dtype=np.int32).tobytes(), score, loss)
+    def _solve_part(self, part: str) -> bytes:
+        ids, score, loss = self.vocabulary.best(part)
+        self.parts[part] = found = pack(f"dd{len(ids)}i", score, loss, *ids)
         return found
 
     def _solve(self, word: str) -> tuple[bytes, float, float]:
-        for known in (self.words, self.parts):
-            if len(known) >= REMEMBERED:
-                known.clear()
-        parts = [self.parts.get(p) or self._solve_part(p) for p in _PART.findall(SPACE + word)]
-        self.words[word] = found = (b"".join([p[0] for p in parts]), sum(p[1] for p in parts), min(p[2] for p in parts))
+        if len(self.words) >= REMEMBERED_WORDS:
+            self.words.clear()
+        if len(self.parts) >= REMEMBERED_PARTS:
+            self.parts.clear()
+        ids, score, loss = [], 0.0, math.inf
+        for part in _PART.findall(SPACE + word):
+            packed = self.parts.get(part) or self._solve_part(part)
+            own, least = _SCORES(packed)
+            ids.append(packed[16:])
+            score += own
+            if least < loss:
+                loss = least
+        self.words[word] = found = (b"".join(ids), score, loss)
         return found
 
     def __call__(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
@@ -164,41 +180,50 @@ class Segmenter:
             words = [word[1:] for word in _WORD.findall(SPACE + text.replace(" ", SPACE))]
         else:
             words = text.split(" ")
-        known, solve = self.words, self._solve
-        solved = [known.get(w) or solve(w) for w in words]
-        total = math.fsum([s[1] for s in solved])
-        whole = b"".join([s[0] for s in solved])
+        try:
+            solved = list(map(self.words.__getitem__, words))
+        except KeyError:
+            solved = [self.words.get(w) or self._solve(w) for w in words]
+        ids, scores, losses = zip(*solved, strict=True)
+        total, whole = math.fsum(scores), np.frombuffer(b"".join(ids), np.int32)
         if n == 1:
-            return [(total, np.frombuffer(whole, np.int32))]
+            return [(total, whole)]
         # Only the n - 1 words whose second choice costs least can differ from the best.
-        open_words = heapq.nsmallest(n - 1, range(len(words)), key=[s[2] for s in solved].__getitem__)
+        open_words = np.argsort(losses, kind="stable")[: n - 1] if len(words) < 64 else np.argpartition(losses, n - 1)[: n - 1]
         combined = [(0.0, ())]
-        for at in sorted(open_words):
+        for at in sorted(open_words.tolist()):
             choices = n_best(self.vocabulary.edges(SPACE + words[at]), n)
             combined = heapq.nsmallest(n, (
-                (loss + choices[0][0] - score, (*changes, (at, ids)) if k else changes)
-                for loss, changes in combined for k, (score, ids) in enumerate(choices)), key=lambda x: x[0])
+                (loss + choices[0][0] - score, (*changes, (at, other)) if k else changes)
+                for loss, changes in combined for k, (score, other) in enumerate(choices)), key=lambda x: x[0])
         out = []
         for loss, changes in combined:
-            if changes:
-                parts = [s[0] for s in solved]
-                for at, ids in changes:
-                    parts[at] = np.array(ids, dtype=np.int32).tobytes()
-                out.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
-            else:
-                out.append((total, np.frombuffer(whole, np.int32)))
+            parts = list(ids)
+            for at, other in changes:
+                parts[at] = np.array(other, dtype=np.int32).tobytes()
+            out.append((total - loss, np.frombuffer(b"".join(parts), np.int32) if changes else whole))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``."""
+        return self._joined(ids)[1:]
+
+    def _joined(self, ids: np.ndarray) -> str:
         v = self.vocabulary
-        is_byte = np.isin(ids, v.byte_ids)
+        is_byte = v.is_byte[ids]
         if not is_byte.any():
-            return "".join(v.text[ids].tolist())[1:]
+            return "".join(v.text[ids].tolist())
         edges = np.flatnonzero(np.diff(is_byte, prepend=not is_byte[0], append=not is_byte[-1]))
-        parts = [bytes(v.byte_of[i] for i in ids[a:b].tolist()).decode("utf-8", "replace") if is_byte[a]
-                 else "".join(v.text[ids[a:b]].tolist()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return "".join(parts)[1:]
+        return "".join([bytes(v.byte_of[i] for i in ids[a:b].tolist()).decode("utf-8", "replace") if is_byte[a]
+                        else "".join(v.text[ids[a:b]].tolist()) for a, b in zip(edges[:-1], edges[1:], strict=True)])
+
+    def same_text(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two segmentations decode to one text; only where they differ is decoded."""
+        n = min(one.size, other.size)
+        start = int(np.argmin(np.append(one[:n] == other[:n], False)))
+        left = n - start
+        stop = int(np.argmin(np.append(one[one.size - left :][::-1] == other[other.size - left :][::-1], False)))
+        return self._joined(one[start : one.size - stop]) == self._joined(other[start : other.size - stop])
 
 
 @cache
@@ -222,8 +247,10 @@ def segment(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""
-                for rank, (score, ids) in enumerate(solver(text, n), 1):
-                    rows.append((doc_id, rank, score, ids, solver.decode(ids) == text))
+                found = solver(text, n)
+                exact = solver.decode(found[0][1]) == text
+                for rank, (score, ids) in enumerate(found, 1):
+                    rows.append((doc_id, rank, score, ids, exact and (rank == 1 or solver.same_text(ids, found[0][1]))))
                     size += ids.size
                 if size >= 1 << 20:
                     yield _batch(rows, schema)
