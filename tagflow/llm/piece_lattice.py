@@ -59,6 +59,13 @@ class Vocabulary:
         found = {sp.id_to_piece(i): ((i,), scores[i]) for i in plain if sp.id_to_piece(i)}
         #: Ids and score of each piece; what only begins longer pieces has neither.
         self.pieces = {piece[:n]: (None, 0.0) for piece in found for n in range(1, len(piece))} | found
+        #: The same as a tree: by letter, the tree of what may follow, ids and score.
+        self.tree, self.longest = {}, max(map(len, found))
+        for piece in sorted(self.pieces, key=len):
+            node = self.tree
+            for letter in piece[:-1]:
+                node = node[letter][0]
+            node[piece[-1]] = ({}, *self.pieces[piece])
         self.byte_ids = [i for i in ids if sp.is_byte(i)]
         self.byte_score = min(scores.values()) - BYTE_COST
         self.text = np.array([sp.id_to_piece(i).replace(SPACE, " ") for i in ids], dtype=object)
@@ -89,34 +96,36 @@ class Vocabulary:
 
     def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
         """The best segmentation of ``word``, its score, and what the second best scores less."""
-        pieces, size = self.pieces, len(word)
+        size = len(word)
         top, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [None] * (size + 1)
         top[0] = 0.0
         for start in range(size):
-            first, other = top[start], second[start]
-            for end in range(start + 1, size + 1):
-                found = pieces.get(word[start:end])
-                if found is not None and found[0] is not None:
-                    ids, score = found
-                elif end == start + 1:
-                    ids, score = self._bytes(word[start])
-                elif found is None:
-                    break
+            first, end, longer = top[start], start, self.tree
+            for letter in word[start : start + self.longest]:
+                end += 1
+                if (found := longer.get(letter)) is None:
+                    if end > start + 1:
+                        break
+                    longer, (ids, score) = {}, self._bytes(letter)
                 else:
-                    continue
+                    longer, ids, score = found
+                    if ids is None:
+                        if end > start + 1:
+                            continue
+                        ids, score = self._bytes(letter)
                 if (total := first + score) > top[end]:
-                    second[end] = max(top[end], other + score)
+                    other = second[start] + score
+                    second[end] = top[end] if top[end] > other else other
                     top[end], back[end] = total, (start, ids)
                 elif total > second[end]:
                     second[end] = total
-                if found is None:
+                if not longer:
                     break
-        parts, end = [], size
+        ids, end = (), size
         while end:
-            end, ids = back[end]
-            parts.append(ids)
-        parts.reverse()
-        return sum(parts, ()), top[size], top[size] - second[size]
+            end, own = back[end]
+            ids = own + ids
+        return ids, top[size], top[size] - second[size]
 
 
 def n_best(ends: list[list[tuple]], n: int) -> list[tuple[float, tuple[int, ...]]]:
