@@ -30,7 +30,7 @@ SPACE = "▁"
 #: What a byte costs more than the rarest piece.
 BYTE_COST = 10.0
 #: Words, and parts of words, that a task remembers; a part is far dearer to solve than a word to put together.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 300_000, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 1_000_000
 #: Longer stretches without a space are cut here, which bounds the lattice of one of them.
 LONGEST_WORD = 2_000
 
@@ -189,10 +189,8 @@ class Segmenter:
             words = [word[1:] for word in _WORD.findall(SPACE + text.replace(" ", SPACE))]
         else:
             words = text.split(" ")
-        try:
-            solved = list(map(self.words.__getitem__, words))
-        except KeyError:
-            solved = [self.words.get(w) or self._solve(w) for w in words]
+        known, solve = self.words.get, self._solve  # nearly every text has a new word
+        solved = [known(w) or solve(w) for w in words]
         ids, scores, losses = zip(*solved, strict=True)
         total, whole = math.fsum(scores), np.frombuffer(b"".join(ids), np.int32)
         if n == 1:
