@@ -155,6 +155,21 @@ def test_licenses_are_found_with_small_changes(spark, docs):
     assert license_scan.scan_licenses(docs).count() == 0
 
 
+def licenses_in(text):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    return [(name, text[start:end]) for name, _, start, end, _ in license_scan.scan_text(text, index, 0.8)]
+
+
+def test_whole_license_texts_are_told_apart():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "ISC", "CC-BY-SA-4.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(license_scan.TEMPLATES)
+    for name, text in license_scan.TEMPLATES.items():
+        found = list(license_scan.scan_text(f"Some words before. {text} and after", index, 0.8))
+        assert [f[:2] for f in found] == [(name, 1.0)]
+    opening = license_scan.TEMPLATES["BSD-2-Clause"].split("\n")[0]
+    assert not list(license_scan.scan_text(opening, index, 0.8))
+
+
 def test_segmentations_are_the_best_and_decode_to_the_text(docs, corpus, tokenizers):
     solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
     for text in ("the tag", " ab", "a  b!", "é▁", "fish,fish"):
