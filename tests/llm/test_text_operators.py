@@ -170,6 +170,21 @@ def test_whole_license_texts_are_told_apart():
     assert not list(license_scan.scan_text(opening, index, 0.8))
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    ("under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2", ["GPL-2.0"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]), ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+    ("Released under the BSD License", ["BSD"]), ("Released under an MIT-style license", []), ("work under the MIT president", []),
+    ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]), ("dual-licensed under MIT or Apache 2.0", ["MIT", "Apache-2.0"]),
+    ("https://creativecommons.org/licenses/by-sa/3.0/", ["CC-BY-SA-3.0"]),
+])
+def test_notices_name_the_license_and_not_its_neighbour(text, expected):
+    assert [name for name, _ in licenses_in(text)] == [f"{name} notice" for name in expected]
+
+
 def test_segmentations_are_the_best_and_decode_to_the_text(docs, corpus, tokenizers):
     solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
     for text in ("the tag", " ab", "a  b!", "é▁", "fish,fish"):
