@@ -185,6 +185,13 @@ def test_notices_name_the_license_and_not_its_neighbour(text, expected):
     assert [name for name, _ in licenses_in(text)] == [f"{name} notice" for name in expected]
 
 
+def test_every_repeated_license_is_found():
+    notice, mit = "Released under the MIT License", license_scan.TEMPLATES["MIT"].strip()
+    for between in ("\n", " ", " and three words "):
+        assert licenses_in(between.join([notice] * 3)) == [("MIT notice", notice)] * 3
+        assert len(licenses_in(between.join([mit] * 3))) == 3
+
+
 def test_segmentations_are_the_best_and_decode_to_the_text(docs, corpus, tokenizers):
     solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
     for text in ("the tag", " ab", "a  b!", "é▁", "fish,fish"):
