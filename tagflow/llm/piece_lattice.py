@@ -31,8 +31,6 @@ SPACE = "▁"
 BYTE_COST = 10.0
 #: Words, and parts of words, that a task remembers; a part is far dearer to solve than a word to put together.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 1_000_000
-#: Longer stretches without a space are cut here, which bounds the lattice of one of them.
-LONGEST_WORD = 2_000
 
 #: Stands for the piece character itself while spaces are written with it; no valid text holds it.
 _LITERAL = "\udc00"
@@ -40,7 +38,7 @@ _SCORES = Struct("dd").unpack_from
 #: Spaces with what follows up to the next space.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Spaces with the letters, or with the other characters, that follow them.
-_PART = regex.compile(rf"{SPACE}*(?:[\p{{L}}\p{{M}}]{{1,{LONGEST_WORD}}}|[^\p{{L}}\p{{M}}{SPACE}]{{1,{LONGEST_WORD}}})|{SPACE}+")
+_PART = regex.compile(rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+")
 
 
 class Vocabulary:
@@ -121,11 +119,11 @@ class Vocabulary:
                     second[end] = total
                 if not longer:
                     break
-        ids, end = (), size
+        ids, end = [], size
         while end:
             end, own = back[end]
-            ids = own + ids
-        return ids, top[size], top[size] - second[size]
+            ids += own[::-1]
+        return tuple(ids[::-1]), top[size], top[size] - second[size]
 
 
 def n_best(ends: list[list[tuple]], n: int) -> list[tuple[float, tuple[int, ...]]]:

@@ -206,6 +206,14 @@ def test_segmentations_are_the_best_and_decode_to_the_text(docs, corpus, tokeniz
     assert all(r.exact for r in got) and sum(r["rank"] == 1 for r in got) == len(corpus)
 
 
+@pytest.mark.parametrize("text", ["salmon" * 1000, "(" + "1975,2000;" * 1000, "a" * 200_000])
+def test_long_stretches_without_a_space_are_segmented_whole(tokenizers, text):
+    solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
+    (best, _), = piece_lattice.n_best(solver.vocabulary.edges(piece_lattice.SPACE + text), 1)
+    found = solver(text, 3)
+    assert found[0][0] == pytest.approx(best, rel=1e-12) and all(solver.decode(ids) == text for _, ids in found)
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, tokenizers):
     model = language_id.train(no_docs)
     for result in (host_quality.host_quality(no_docs), mixing.mix_sources(no_docs), near_duplicates.near_duplicates(no_docs),
