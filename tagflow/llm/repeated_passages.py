@@ -55,8 +55,7 @@ def candidate_runs(words: np.ndarray, levels: list[int], alone: list[np.ndarray]
             return at[:0]
         fits = ~np.isin(sliding_min(run_hashes(words, levels[k]), longer - levels[k] + 1), own)
         if k + 1 < len(alone):  # a run of a later length is open only if the runs at both its ends are
-            last = levels[len(alone)] - longer
-            fits = fits[: at.size] & fits[last : last + at.size]
+            at = at[fits[at + levels[len(alone)] - longer]]
         at = at[fits[at]]
     return at
 

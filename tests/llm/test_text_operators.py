@@ -119,6 +119,15 @@ def test_repeated_passages_against_every_window(docs, corpus):
         assert collections.Counter((r.doc.doc_id, r.n_words, r.n_removed, " ".join(words(r.text))) for r in got) == expected
 
 
+def test_long_passages_are_found_over_many_levels(spark):
+    assert len(repeated_passages.lengths(160)) == 4
+    passage = " ".join(f"shared{i}" for i in range(200))
+    own = {d: " ".join(f"own{d}x{i}" for i in range(300)) for d in (1, 2)}
+    rows = [(d, f"{text} {passage} end{d}") for d, text in own.items()]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 160).collect()
+    assert {r.doc.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: (f"{own[2]} end2", 200)}
+
+
 @pytest.mark.parametrize("task_shingles", [1 << 20, 600])
 def test_near_duplicates_against_all_pairs(docs, corpus, monkeypatch, task_shingles):
     monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", task_shingles)
