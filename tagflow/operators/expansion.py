@@ -25,8 +25,8 @@ from tagflow.functions.classify import (
     release_group,
 )
 from tagflow.functions.columns import not_in, round_half_even, safe_div, strict_sum, sum_or_zero
+from tagflow.functions.numbering import numbered
 from tagflow.operators.detections import first_detection_ties
-from tagflow.session import stored
 
 STRATUM = ("rel_group", "rel_year", "ocean_age", "sby_c", "exp_rate", "node")
 
@@ -178,21 +178,6 @@ def _position(order_cols) -> F.Column:
     return F.row_number().over(Window.orderBy(*order_cols)).cast("int")
 
 
-def _numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` with ``position`` from 1 in ``order``, without gathering its rows in one task.
-
-    The rows are sorted by ranges and written; a row's position is its place in its range
-    plus the number of rows in the ranges before, of which there is one per task.
-    """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(ranges.withColumn("_id", F.monotonically_increasing_id()), "numbered")
-    task, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(task.alias("_task")).count().select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    return (rows.withColumn("_task", task).join(offsets, "_task")
-            .withColumn("position", (F.col("_offset") + place + 1).cast("int")).drop("_task", "_offset", "_id"))
-
-
 def adult_escapement_report(esc: DataFrame, nodes: Sequence[str] = config.REPORT_NODES) -> DataFrame:
     """Adults past the reported arrays, with efficiency as a whole percent and a display position."""
     order = F.array_position(F.array(*[F.lit(n) for n in nodes]), F.col("node"))
@@ -208,8 +193,8 @@ def tag_detail_report(expanded: DataFrame, nodes: Sequence[str] = config.REPORT_
     """Stratum detail of all ages at the reported arrays, not adjusted for efficiency."""
     order = F.array_position(F.array(*[F.lit(n) for n in nodes]), F.col("node"))
     cols = [order] + [F.col(c).asc_nulls_last() for c in ("rel_group", "rel_year", "ocean_age", "sby_c", "exp_rate")]
-    return _numbered(expanded.where(F.col("node").isin(list(nodes))), cols).select(
-        "position", "node", "rel_group", "rel_year", "ocean_age", "sby_c", "exp_rate", "n_tags", "n_tags_exp")
+    return numbered(expanded.where(F.col("node").isin(list(nodes))), cols).select(
+        F.col("position").cast("int").alias("position"), "node", "rel_group", "rel_year", "ocean_age", "sby_c", "exp_rate", "n_tags", "n_tags_exp")
 
 
 def single_node_report(rollup: DataFrame, node: str = "KRS_D") -> DataFrame:
