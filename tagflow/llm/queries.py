@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import (exact_search, host_quality, language_id, license_scan, mixing, near_duplicates, piece_lattice,
-                         repeated_passages, token_files, web_archive)
+from tagflow.llm import (exact_search, host_quality, importance, language_id, license_scan, mixing, near_duplicates, piece_lattice,
+                         repeated_passages, sharding, token_files, web_archive)
 from tagflow.llm.tables import GAP_PATTERN, read
 from tagflow.session import new_work_dir
 
@@ -78,3 +78,17 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 percent similar."""
     like = near_duplicates.Similarity(words=3, percent=85, bands=36, rows=10)
     return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), like)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, in sixteen shards of near-equal bytes."""
+    placed = sharding.shard_documents(read(spark, tables_dir, "documents"))
+    return placed.select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts; the others have no rank."""
+    drawn = importance.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
