@@ -20,6 +20,18 @@ from tagflow import config
 from tagflow.functions.columns import safe_div
 
 
+def tags_above(visits: DataFrame, paths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every tag at each node that it was seen upstream of; ``hit`` is 1 if the node saw it too, else null."""
+    by = list(by)
+    tn = visits.select(*by, "tag_code", "node").distinct()
+    above = (
+        tn.join(paths.select("node", "path"), "node")
+        .select(*by, "tag_code", F.explode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("node"))
+        .distinct()
+    )
+    return above.join(tn.withColumn("hit", F.lit(1)), [*by, "tag_code", "node"], "left")
+
+
 def node_efficiency(visits: DataFrame, paths: DataFrame,
                     nodes: Sequence[str] = config.ESTIMATE_NODES,
                     by: Sequence[str] = ("spawn_yr",)) -> DataFrame:
@@ -30,20 +42,12 @@ def node_efficiency(visits: DataFrame, paths: DataFrame,
     Visits at nodes outside the network are ignored.
     """
     by = list(by)
-    p = paths.select("node", "path")
-    tn = visits.select(*by, "tag_code", "node").distinct()
-    above = (
-        tn.join(p, "node")
-        .select(*by, "tag_code", F.explode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("node"))
-        .distinct()
-    )
-    at = tn.select(*by, "tag_code", "node", F.lit(1).alias("_hit"))
     counts = (
-        above.join(at, by + ["tag_code", "node"], "left")
+        tags_above(visits, paths, by)
         .groupBy(*by, "node")
-        .agg(F.count(F.lit(1)).alias("tags_above"), F.count("_hit").alias("tags_both"))
+        .agg(F.count(F.lit(1)).alias("tags_above"), F.count("hit").alias("tags_both"))
     )
-    wanted = p.where(F.col("node").isin(list(nodes))).select("node")
+    wanted = paths.where(F.col("node").isin(list(nodes))).select("node")
     if by:
         groups = visits.select(*by).distinct()
         grid = groups.withColumn("node", F.explode(F.array(*[F.lit(n) for n in nodes])))

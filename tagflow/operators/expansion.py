@@ -106,6 +106,29 @@ def tag_expansion_rates(classified: DataFrame, group_rates: DataFrame,
     return x.select("tag_code", "rel_group", "rel_year", "exp_rate", rate.alias("rate"), source.alias("source"))
 
 
+def classified_tags(visits: DataFrame, tag_rates: DataFrame, nodes: Sequence[str] = config.ESTIMATE_NODES,
+                    mark_sites: Sequence[str] = config.MARK_SITES, by: Sequence[str] = ()) -> DataFrame:
+    """Every classified tag at each array that saw it, with the columns of its stratum; sheet rows fan out."""
+    # Marks are constant within a tag and season, so the earliest visit of each tag
+    # at a node carries the same attributes as any other: one row per (tag, node).
+    first = visits.where(F.col("node").isin(list(nodes))).select(
+        *by, "tag_code", "node", "rel_site", "flags", "mark_rear_type_name", "length", "rel_date", "mark_site").distinct()
+    return (classify_marks(first, tag_rates)
+            .where(F.col("rel_group").isNotNull() & F.col("mark_site").isin(list(mark_sites))))
+
+
+def adult_rates(visits: DataFrame, tag_rates: DataFrame, group_rates: DataFrame,
+                nodes: Sequence[str] = config.REPORT_NODES) -> DataFrame:
+    """Fish that each adult tag stands for at each array: ``tag_code``, ``node``, ``rel_group`` and ``fish``.
+
+    A tag without a rate stands for 0; one with several sheet rates stands for their sum, as it is in several strata.
+    """
+    strata = classified_tags(visits, tag_rates, nodes).where(age_class("ocean_age") == "Adults").select("tag_code", *STRATUM).distinct()
+    rate, _ = resolve_rate()
+    return (_join_group_rates(strata, group_rates).withColumn("rate", rate)
+            .groupBy("tag_code", "node", "rel_group").agg(sum_or_zero("rate").cast("double").alias("fish")))
+
+
 def expand_by_mark_rate(visits: DataFrame, tag_rates: DataFrame, group_rates: DataFrame,
                         nodes: Sequence[str] = config.ESTIMATE_NODES,
                         mark_sites: Sequence[str] = config.MARK_SITES,
@@ -117,13 +140,7 @@ def expand_by_mark_rate(visits: DataFrame, tag_rates: DataFrame, group_rates: Da
     rate *before* the fallback, and ``n_tags_exp = round(n_tags x rate)`` per stratum.
     """
     by = list(by)
-    group = by + ["tag_code", "node"]
-    # Marks are constant within a tag and season, so the earliest visit of each tag
-    # at a node carries the same attributes as any other: one row per (tag, node).
-    first = visits.where(F.col("node").isin(list(nodes))).select(
-        *group, "rel_site", "flags", "mark_rear_type_name", "length", "rel_date", "mark_site").distinct()
-    classified = (classify_marks(first, tag_rates)
-                  .where(F.col("rel_group").isNotNull() & F.col("mark_site").isin(list(mark_sites))))
+    classified = classified_tags(visits, tag_rates, nodes, mark_sites, by)
     strata = classified.groupBy(*by, *STRATUM).agg(F.countDistinct("tag_code").alias("n_tags"))
     strata = _join_group_rates(strata, group_rates)
     rate, _ = resolve_rate()

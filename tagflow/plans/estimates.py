@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.functions.classify import detailed_release_group, origin
-from tagflow.operators import expansion
+from tagflow.operators import expansion, intervals
 from tagflow.plans.inputs import Inputs
 
 
@@ -71,6 +71,13 @@ def adult_escapement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).adult_report
 
 
+def escapement_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each adult estimate of the headline table, unrounded, with its 95 percent interval."""
+    i = Inputs(spark, tables_dir)
+    fish = expansion.adult_rates(i.season_visits, i.tag_rates, i.group_rates)
+    return intervals.escapement_intervals(i.season_visits, i.paths, fish)
+
+
 def tag_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stratum detail of all ages at the reported arrays, before efficiency."""
     return expansion.tag_detail_report(Inputs(spark, tables_dir).expanded)
