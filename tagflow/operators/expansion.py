@@ -90,7 +90,7 @@ def resolve_rate(rel_group="rel_group", exp_rate="exp_rate", group_rate="ral_exp
     return rate, source
 
 
-def _join_group_rates(df: DataFrame, group_rates: DataFrame) -> DataFrame:
+def join_group_rates(df: DataFrame, group_rates: DataFrame) -> DataFrame:
     g = group_rates.select(
         F.col("rel_group").alias("_g_group"), F.col("rel_year").alias("_g_year"), "ral_exp_rate")
     cond = df["rel_group"].eqNullSafe(g["_g_group"]) & df["rel_year"].eqNullSafe(g["_g_year"])
@@ -101,11 +101,17 @@ def tag_expansion_rates(classified: DataFrame, group_rates: DataFrame,
                         mark_sites: Sequence[str] = config.MARK_SITES) -> DataFrame:
     """The rate each classified tag carries and where it came from (trap, tag, group)."""
     x = classified.where(F.col("rel_group").isNotNull() & F.col("mark_site").isin(list(mark_sites)))
-    x = _join_group_rates(x, group_rates)
+    x = join_group_rates(x, group_rates)
     rate, source = resolve_rate()
     return x.select("tag_code", "rel_group", "rel_year", "exp_rate", rate.alias("rate"), source.alias("source"))
 
 
+def expanded_marks(marks: DataFrame, tag_rates: DataFrame, mark_sites: Sequence[str] = config.MARK_SITES) -> DataFrame:
+    """Classified marks of the groups and marking sites that are expanded."""
+    return (classify_marks(marks, tag_rates)
+            .where(F.col("rel_group").isNotNull() & F.col("mark_site").isin(list(mark_sites))))
+
+
 def classified_tags(visits: DataFrame, tag_rates: DataFrame, nodes: Sequence[str] = config.ESTIMATE_NODES,
                     mark_sites: Sequence[str] = config.MARK_SITES, by: Sequence[str] = ()) -> DataFrame:
     """Every classified tag at each array that saw it, with the columns of its stratum; sheet rows fan out."""
@@ -113,8 +119,7 @@ def classified_tags(visits: DataFrame, tag_rates: DataFrame, nodes: Sequence[str
     # at a node carries the same attributes as any other: one row per (tag, node).
     first = visits.where(F.col("node").isin(list(nodes))).select(
         *by, "tag_code", "node", "rel_site", "flags", "mark_rear_type_name", "length", "rel_date", "mark_site").distinct()
-    return (classify_marks(first, tag_rates)
-            .where(F.col("rel_group").isNotNull() & F.col("mark_site").isin(list(mark_sites))))
+    return expanded_marks(first, tag_rates, mark_sites)
 
 
 def adult_rates(visits: DataFrame, tag_rates: DataFrame, group_rates: DataFrame,
@@ -125,7 +130,7 @@ def adult_rates(visits: DataFrame, tag_rates: DataFrame, group_rates: DataFrame,
     """
     strata = classified_tags(visits, tag_rates, nodes).where(age_class("ocean_age") == "Adults").select("tag_code", *STRATUM).distinct()
     rate, _ = resolve_rate()
-    return (_join_group_rates(strata, group_rates).withColumn("rate", rate)
+    return (join_group_rates(strata, group_rates).withColumn("rate", rate)
             .groupBy("tag_code", "node", "rel_group").agg(sum_or_zero("rate").cast("double").alias("fish")))
 
 
@@ -142,7 +147,7 @@ def expand_by_mark_rate(visits: DataFrame, tag_rates: DataFrame, group_rates: Da
     by = list(by)
     classified = classified_tags(visits, tag_rates, nodes, mark_sites, by)
     strata = classified.groupBy(*by, *STRATUM).agg(F.countDistinct("tag_code").alias("n_tags"))
-    strata = _join_group_rates(strata, group_rates)
+    strata = join_group_rates(strata, group_rates)
     rate, _ = resolve_rate()
     return (
         strata.withColumn("exp_rate", rate)
@@ -195,15 +200,20 @@ def _position(order_cols) -> F.Column:
     return F.row_number().over(Window.orderBy(*order_cols)).cast("int")
 
 
+REPORT_COLUMNS = ("node", "rel_group", "n_tags", "eff_pct", "est_tags", "n_tags_exp", "tot_est")
+
+
+def reported_adults(esc: DataFrame, nodes: Sequence[str] = config.REPORT_NODES, by: Sequence[str] = ()) -> DataFrame:
+    """Adults past the reported arrays, with efficiency as a whole percent."""
+    return (esc.where((F.col("age") == "Adults") & F.col("node").isin(list(nodes)))
+            .withColumn("eff_pct", round_half_even(F.col("eff_est") * 100).cast("double")).select(*by, *REPORT_COLUMNS))
+
+
 def adult_escapement_report(esc: DataFrame, nodes: Sequence[str] = config.REPORT_NODES) -> DataFrame:
-    """Adults past the reported arrays, with efficiency as a whole percent and a display position."""
+    """Adults past the reported arrays, with a display position."""
     order = F.array_position(F.array(*[F.lit(n) for n in nodes]), F.col("node"))
-    return (
-        esc.where((F.col("age") == "Adults") & F.col("node").isin(list(nodes)))
-        .withColumn("eff_pct", round_half_even(F.col("eff_est") * 100).cast("double"))
-        .withColumn("position", _position([order, F.col("rel_group").asc_nulls_last()]))
-        .select("position", "node", "rel_group", "n_tags", "eff_pct", "est_tags", "n_tags_exp", "tot_est")
-    )
+    return (reported_adults(esc, nodes).withColumn("position", _position([order, F.col("rel_group").asc_nulls_last()]))
+            .select("position", *REPORT_COLUMNS))
 
 
 def tag_detail_report(expanded: DataFrame, nodes: Sequence[str] = config.REPORT_NODES) -> DataFrame:
@@ -255,7 +265,7 @@ def resolve_subsampled_rate(marks: DataFrame, tag_rates: DataFrame, group_rates:
          .where(F.col("rel_group").isNotNull())
          .withColumn("rel_year", F.year("rel_date"))
          .join(sheet, "tag_code", "left"))
-    x = _join_group_rates(x, group_rates)
+    x = join_group_rates(x, group_rates)
     return x.select("tag_code", "rel_group", "rel_year", subsampled_rate().alias("rate"))
 
 
@@ -294,7 +304,7 @@ def escapement_subsampled(visits: DataFrame, tag_rates: DataFrame, group_rates:
     array dropped; dam groups pooled over ages. The fish total uses a strict sum,
     so a missing efficiency shows as NULL rather than as a low total.
     """
-    counts = _join_group_rates(count_tags_two_stage(visits, tag_rates, nodes), group_rates)
+    counts = join_group_rates(count_tags_two_stage(visits, tag_rates, nodes), group_rates)
     expanded = (counts.withColumn("exp_rate", subsampled_rate())
                 .withColumn("n_tags_exp", round_half_even(F.col("n_tags") * F.col("exp_rate"))))
     rolled = expanded.groupBy("rel_group", "rel_year", "ocean_age", "node").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.functions.classify import detailed_release_group, origin
 from tagflow.operators import expansion, intervals
+from tagflow.operators import estimate_history as history
 from tagflow.plans.inputs import Inputs
 
 
@@ -78,6 +79,16 @@ def escapement_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.escapement_intervals(i.season_visits, i.paths, fish)
 
 
+def estimate_history(spark: SparkSession, tables_dir: str, season_reads: DataFrame | None = None) -> DataFrame:
+    """The headline table as it stood at the end of every day on which reads of the season landed.
+
+    ``season_reads`` are the season's reads so far, by default those of the tables.
+    """
+    i = Inputs(spark, tables_dir)
+    reads = i.season_reads if season_reads is None else season_reads
+    return history.estimate_history(reads, i.antennas, i.paths, i.tag_rates, i.group_rates)
+
+
 def tag_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stratum detail of all ages at the reported arrays, before efficiency."""
     return expansion.tag_detail_report(Inputs(spark, tables_dir).expanded)
