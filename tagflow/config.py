@@ -74,6 +74,6 @@ WATCHED_NODES = ("SFG", "KRS", "KRS_D", "KRS_U", "ESS_D", "ESS_U", "ZEN_D", "ZEN
 OUTAGE_TAG_RATES = {"LGRLDR": 0.186}
 
 # Days in a time slice; the reads of one tag and slice are compressed together.
-SLICE_DAYS = 1.0
+SLICE_DAYS = 1 / 24
 # The same for a tag's whole life, which has fewer events.
 LIFE_SLICE_DAYS = 30.0

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +87,52 @@ def _changes(node: Column, event: Column, t: Column, prev_node: Column, prev_eve
     return cond
 
 
+def partial_visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
+                   first_columns: Sequence[str] = (), any_flags: Mapping[str, Column] | None = None) -> DataFrame:
+    """Cleaned reads collapsed within time slices of each tag, in one pass over them.
+
+    A part starts at a slice's first read and wherever a visit does; ``_part`` counts from 0 in each slice. ``_first`` holds
+    the values of the slice's first read, and ``_<name>`` is true when ``any_flags[name]`` holds for a read of the part.
+    """
+    width = int(slice_days * 86_400_000_000)
+    node, event, t = F.col("node"), F.col("event_type_name"), F.col("obs_time")
+    in_slice = Window.partitionBy(*TAG_KEYS, "_slice").orderBy("obs_time", "obs_id")
+    previous = [F.lag(c).over(in_slice) for c in (node, event, t)]
+    starts = previous[2].isNotNull() & _changes(node, event, t, *previous, max_minutes)
+    return (
+        reads.withColumn("_slice", F.floor(_micros(t) / F.lit(width)))
+        .withColumns({"_start": starts.cast("int"), "_prev": previous[2]})
+        .withColumn("_part", F.sum("_start").over(in_slice))
+        .groupBy(*TAG_KEYS, "_slice", "_part", "node", "event_type_name")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("obs_time").alias("_from"), F.max("obs_time").alias("_to"),
+             F.max(F.when(F.col("_start") == 1, F.col("_prev"))).alias("_before"),
+             F.min(F.when(F.col("_part") == 0, F.struct("obs_time", "obs_id", *first_columns))).alias("_first"),
+             *[F.max(flag).alias(f"_{name}") for name, flag in (any_flags or {}).items()])
+    )
+
+
+def _slice_places(parts: DataFrame, max_minutes: float | None, first_columns: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """For each slice of a tag: the visits before it, whether its first part goes on with the last of them, and per-tag values.
+
+    Only the first and last part of a slice can meet those of another, so one row per slice passes through the tag's task.
+    """
+    edges = parts.groupBy(*TAG_KEYS, "_slice").agg(
+        (F.max("_part") + 1).alias("_parts"), F.max(F.when(F.col("_part") == 0, F.struct("node", "event_type_name", "_from"))).alias("_head"),
+        F.max(F.struct("_part", "node", "event_type_name", "_to")).alias("_tail"), F.min("_first").alias("_first"),
+        *[F.max(f"_{name}").alias(f"_{name}") for name in flags])
+    in_tag, whole_tag = Window.partitionBy(*TAG_KEYS).orderBy("_slice"), Window.partitionBy(*TAG_KEYS)
+    so_far = in_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = [F.lag(f"_tail.{c}").over(in_tag) for c in ("node", "event_type_name", "_to")]
+    head = [F.col(f"_head.{c}") for c in ("node", "event_type_name", "_from")]
+    goes_on = previous[2].isNotNull() & ~_changes(*head, *previous, max_minutes)
+    places = edges.withColumns({"_goes_on": goes_on.cast("int"), "_last_seen": previous[2]})
+    new = F.col("_parts") - F.col("_goes_on")
+    return places.select(
+        *TAG_KEYS, "_slice", (F.sum(new).over(so_far) - F.col("_parts")).alias("_offset"), F.when(F.col("_goes_on") == 0, F.col("_last_seen")).alias("_last_seen"),
+        *[F.first(f"_first.{c}").over(so_far).alias(c) for c in first_columns],
+        *[F.max(f"_{name}").over(whole_tag).alias(f"any_{name}") for name in flags])
+
+
 def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
             first_columns: Sequence[str] = (), any_flags: Mapping[str, Column] | None = None) -> DataFrame:
     """Collapse cleaned reads into visits, numbered per tag and season from 1.
@@ -94,47 +141,25 @@ def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
     or the time since the previous read exceeds ``max_minutes`` (when given). Reads
     are ordered by ``(obs_time, obs_id)``.
 
-    Every tag is cut into time slices of ``slice_days``. The reads of a slice are
-    collapsed into partial visits first; neighbouring partial visits of a tag that
-    belong together are then merged, so slice edges never show in the result.
+    Every tag is cut into time slices of ``slice_days``, whose reads are collapsed first. The slices of a tag are
+    then placed one after the other, and parts of one visit in neighbouring slices are put together, so slice
+    edges never show in the result. Neither the reads nor the visits of a tag are gathered in one task.
 
     Per-tag values are added in the same pass: ``first_columns`` hold the values of the
     tag's first read, and ``any_<name>`` is true when ``any_flags[name]`` holds for at
     least one of its reads.
     """
-    keys, any_flags = list(TAG_KEYS), dict(any_flags or {})
-    width = int(slice_days * 86_400_000_000)
-    node, event, t = F.col("node"), F.col("event_type_name"), F.col("obs_time")
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("obs_time", "obs_id")
-    previous = [F.lag(c).over(in_slice) for c in (node, event, t)]
-    starts = previous[2].isNotNull() & _changes(node, event, t, *previous, max_minutes)
-    partial = (
-        reads.withColumn("_slice", F.floor(_micros(t) / F.lit(width)))
-        .withColumn("_start", starts.cast("int"))
-        .withColumn("_part", F.sum("_start").over(in_slice))
-        .groupBy(*keys, "_slice", "_part", "node", "event_type_name")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("obs_time").alias("_from"), F.max("obs_time").alias("_to"),
-             F.min(F.struct("obs_time", "obs_id", *first_columns)).alias("_first"),
-             *[F.max(flag).alias(f"_{name}") for name, flag in any_flags.items()])
-    )
-    in_tag = Window.partitionBy(*keys).orderBy("_slice", "_part")
-    so_far = in_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_tag = Window.partitionBy(*keys)
-    previous = [F.lag(c).over(in_tag) for c in (node, event, F.col("_to"))]
-    is_start = previous[2].isNull() | _changes(node, event, F.col("_from"), *previous, max_minutes)
-    numbered = (
-        partial.select(
-            "*", is_start.alias("_is_start"), previous[2].alias("_prev"),
-            *[F.first(f"_first.{c}").over(so_far).alias(c) for c in first_columns],
-            *[F.max(f"_{name}").over(whole_tag).alias(f"any_{name}") for name in any_flags])
-        .withColumn("slot", F.sum(F.col("_is_start").cast("long")).over(so_far))
-    )
-    # Node and event are constant within a visit and the per-tag values within a tag, so they are
-    # keys; the rows are partitioned by the tag already.
+    flags = list(any_flags or {})
+    parts = stored(partial_visits(reads, max_minutes, slice_days, first_columns, any_flags), "partial-visits")
+    places = _slice_places(parts, max_minutes, first_columns, flags)
+    places = places.withColumnsRenamed({c: f"_of_{c}" for c in (*TAG_KEYS, "_slice")})
+    same_slice = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*TAG_KEYS, "_slice")])
     return (
-        numbered.groupBy(*keys, "slot", "node", "event_type_name", *first_columns, *[f"any_{name}" for name in any_flags])
+        parts.drop("_first", *[f"_{name}" for name in flags]).join(places, same_slice)
+        .withColumn("slot", (F.col("_offset") + F.col("_part") + 1).cast("long"))
+        .groupBy(*TAG_KEYS, "slot", "node", "event_type_name", *first_columns, *[f"any_{name}" for name in flags])
         .agg(F.sum("_n").alias("n_dets"), F.min("_from").alias("min_det"), F.max("_to").alias("max_det"),
-             F.max(F.when(F.col("_is_start"), F.col("_prev"))).alias("_prev"))
+             F.max(F.when(F.col("_part") == 0, F.col("_last_seen")).otherwise(F.col("_before"))).alias("_prev"))
         .withColumn("duration", days_between("min_det", "max_det"))
         .withColumn("travel_time", days_between("_prev", "min_det"))
         .drop("_prev")

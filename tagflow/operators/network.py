@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow import config
@@ -35,30 +35,22 @@ def expand_site_edges(site_edges: DataFrame, antennas: DataFrame) -> DataFrame:
     (others after these, by name); a site edge joins the parent's last node to the
     child's first. A site without antennas is one node named like the site.
     """
-    sites = (site_edges.select(F.col("parent").alias("site"))
-             .union(site_edges.select(F.col("child").alias("site"))).distinct())
-    site_nodes = antennas.select(F.col("site_code").alias("site"), "node").distinct()
-    nodes = (
-        sites.join(site_nodes, "site", "left")
-        .withColumn("node", F.coalesce(F.col("node"), F.col("site")))
-        .withColumn("_rank", _node_rank(F.col("node"), F.col("site")))
-    )
-    w = Window.partitionBy("site").orderBy("_rank", "node")
-    within = (nodes.withColumn("parent", F.lag("node").over(w))
-              .where(F.col("parent").isNotNull())
-              .select("parent", F.col("node").alias("child")))
-    ends = nodes.groupBy("site").agg(
-        F.min(F.struct("_rank", "node")).getField("node").alias("_first"),
-        F.max(F.struct("_rank", "node")).getField("node").alias("_last"),
-    )
-    p = ends.select(F.col("site").alias("parent"), F.col("_last").alias("_p"))
-    c = ends.select(F.col("site").alias("child"), F.col("_first").alias("_c"))
-    between = (site_edges.join(p, "parent").join(c, "child")
-               .select(F.col("_p").alias("parent"), F.col("_c").alias("child")))
-    return within.unionByName(between).distinct()
+    ranked = F.struct(_node_rank(F.col("node"), F.col("site_code")).alias("rank"), "node")
+    chains = antennas.where("node is not null").groupBy("site_code").agg(F.sort_array(F.collect_set(ranked))["node"].alias("chain"))
+    parents, children = (chains.select(F.col("site_code").alias(end), F.col("chain").alias(f"_{end}")) for end in ("parent", "child"))
+    up, down = (F.coalesce(F.col(f"_{end}"), F.array(end)) for end in ("parent", "child"))
+
+    def links(chain: Column) -> Column:
+        return F.transform(F.slice(chain, 2, F.size(chain)), lambda node, i: F.struct(F.get(chain, i).alias("parent"), node.alias("child")))
+
+    between = F.array(F.struct(F.element_at(up, -1).alias("parent"), F.element_at(down, 1).alias("child")))
+    joined = site_edges.join(parents, "parent", "left").join(children, "child", "left")
+    return joined.select(F.inline(F.concat(links(up), links(down), between))).distinct()
 
 
 SHOWN = 20
+#: Joins in one round of path building.
+STEPS = 7
 
 
 def named(rows: DataFrame, column: str) -> str:
@@ -69,35 +61,37 @@ def named(rows: DataFrame, column: str) -> str:
 
 
 def node_paths(node_edges: DataFrame) -> DataFrame:
-    """Every node with its root-to-node ``path`` and depth (``node_order``), by path doubling.
+    """Every node with its root-to-node ``path`` and depth (``node_order``), from tails that grow by a factor.
 
     Every node starts with its parent as the pending ancestor and itself as the
-    known tail of its path. Each round joins a node to its pending ancestor's row
-    and prepends that row's tail, so the known tail doubles in length: a tree of
-    depth d needs about log2(d) rounds, each one equi-join written to the shared folder.
+    known tail of its path. A join of the nodes to their pending ancestors' rows prepends
+    those rows' tails. A round is several such joins, written to the shared folder once: with
+    ``STEPS`` joins tails become ``STEPS + 1`` times as long, so most networks need one round.
 
     Raises :class:`NetworkError` naming the nodes with two parents, the roots when there
     is not exactly one, or the nodes on or below a cycle.
     """
-    e = node_edges.select("parent", "child").distinct()
-    start = e.select(F.col("child").alias("node"), F.col("parent").alias("_anc"), F.array("child").alias("_tail"))
-    tops = e.select(F.col("parent").alias("node")).distinct().join(start, "node", "left_anti")
-    rows = stored(start.unionByName(tops.select(
-        "node", F.lit(None).cast("string").alias("_anc"), F.array("node").alias("_tail"))), "network-paths")
-    n, n_nodes, n_roots = rows.agg(F.count("*"), F.count_distinct("node"), F.count_if(F.col("_anc").isNull())).first()
-    if n != n_nodes:
-        multi = rows.groupBy("node").count().where("count > 1")
-        raise NetworkError("nodes with more than one parent: " + named(multi, "node"))
+    edges = node_edges.select("parent", "child").distinct()
+    ends = edges.select(F.inline(F.array(F.struct(F.col("child").alias("node"), F.col("parent").alias("_anc")),
+                                         F.struct(F.col("parent").alias("node"), F.lit(None).cast("string").alias("_anc")))))
+    rows = stored(ends.groupBy("node").agg(F.max("_anc").alias("_anc"), F.count("_anc").alias("_parents"))
+                  .withColumn("_tail", F.array("node")), "network-nodes")
+    n_nodes, n_torn, n_roots = rows.agg(F.count("*"), F.count_if(F.col("_parents") > 1), F.count_if(F.col("_anc").isNull())).first()
+    if n_torn:
+        raise NetworkError("nodes with more than one parent: " + named(rows.where("_parents > 1"), "node"))
     if n_roots != 1:
         raise NetworkError("the network needs exactly one root, found: " + (named(rows.where("_anc is null"), "node") or "none"))
     pending = F.col("_anc").isNotNull()
     known, length = 1, 1  # nodes with their whole path, and how long the known tails are
     while known < n_nodes:
         up = rows.select(F.col("node").alias("_anc"), F.col("_anc").alias("_anc2"), F.col("_tail").alias("_tail2"))
-        rows = stored(rows.join(up, "_anc", "left").select(
-            "node", F.when(pending, F.col("_anc2")).alias("_anc"),
-            F.when(pending, F.concat("_tail2", "_tail")).otherwise(F.col("_tail")).alias("_tail")), "network-paths")
-        length *= 2
+        longer = rows
+        for _ in range(STEPS):
+            longer = longer.join(up, "_anc", "left").select(
+                "node", F.when(pending, F.col("_anc2")).alias("_anc"),
+                F.when(pending, F.concat("_tail2", "_tail")).otherwise(F.col("_tail")).alias("_tail"))
+        rows = stored(longer, "network-paths")
+        length *= STEPS + 1
         known = rows.where(~pending).count()
         if length > n_nodes and known < n_nodes:
             raise NetworkError("nodes on a cycle: " + named(rows.where(pending), "node"))

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tagflow import config
 from tagflow.operators import smoothing, timing
 from tagflow.plans.inputs import Inputs
+from tagflow.session import stored
 
 
 def _arrivals(i: Inputs) -> DataFrame:
-    return timing.first_arrivals(timing.timing_fish(i.visits))
+    return timing.first_arrivals(timing.timing_fish(i.species_visits))
 
 
 def typical_run(i: Inputs, nodes: Sequence[str] = config.TIMING_NODES) -> DataFrame:
     """Mean cumulative share per day over past seasons past ``nodes``, from the visits of ``i``."""
-    arrivals = timing.first_arrivals(timing.timing_fish(i.visits, nodes=nodes))
+    arrivals = timing.first_arrivals(timing.timing_fish(i.species_visits, nodes=nodes))
     grid = timing.complete_grid(timing.daily_counts(arrivals), ["rel_group", "node", "spawn_yr", "julian"])
     return timing.mean_run_curve(timing.run_timing_cdf(grid))
 
@@ -30,7 +31,8 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily arrivals filled with zeros over every observed group, array, season and day."""
-    counts = daily_counts(spark, tables_dir)
+    # Written once: the grid and what is made of it use the counts several times.
+    counts = stored(daily_counts(spark, tables_dir), "daily-counts")
     return timing.complete_grid(counts, ["rel_group", "node", "spawn_yr", "julian"])
 
 
@@ -56,12 +58,12 @@ def arrival_ecdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_timing_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Past, mean and current run curves as one labelled table."""
-    cdf = run_timing_cdf(spark, tables_dir)
+    cdf = stored(run_timing_cdf(spark, tables_dir), "run-curves")
     return timing.run_timing_series(cdf, timing.mean_run_curve(cdf))
 
 
 def _pooled_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timing.pooled_first_arrivals(Inputs(spark, tables_dir).visits)
+    return timing.pooled_first_arrivals(Inputs(spark, tables_dir).species_visits)
 
 
 def run_timing_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tagflow.operators import detections as D
 from tagflow.schemas import TAG_READS
@@ -106,11 +107,36 @@ def test_first_detection_breaks_ties_by_slot(spark):
     assert D.first_detection_ties(visits, drop_groups_with_null=True).count() == 0
 
 
+def _scans(df, table):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
 def test_ingest_reads_the_reads_once(spark, sf0001):
-    # Marks and basin membership come from the sequencing pass, so the plan holds one
-    # scan of the reads (the antenna sheet is the other scan).
+    # Marks and basin membership come from the sequencing pass, so its plan holds one scan of the reads (the
+    # antenna sheet is the other scan), and what follows starts from the partial visits that it wrote.
     reads = read_table(spark, sf0001, "tag_reads")
     antennas = read_table(spark, sf0001, "site_antennas")
-    plan = D.ingest_visits(reads, antennas)._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "tag_reads" in line]
-    assert len(scans) == 1
+    parts = D.partial_visits(D.clean_reads(reads, antennas), None, 1.0, D.MARK_COLUMNS, {"basin": F.col("node") == "SFG"})
+    assert len(_scans(parts, "tag_reads")) == 1
+    assert not _scans(D.ingest_visits(reads, antennas), "tag_reads")
+
+
+def test_a_tag_that_alternates_all_day_is_not_gathered(spark, monkeypatch):
+    """20,000 reads of one tag within a day, at two arrays in turn: its task gets one row per slice."""
+    start = dt.datetime(2026, 6, 1)
+    reads = spark.range(20_000).selectExpr(
+        "id as obs_id", "'Chinook' as species", "2026 as spawn_yr", "'T' as tag_code", "'Observation' as event_type_name",
+        f"timestamp_ntz'{start}' + make_dt_interval(0, 0, 0, id * 4) as obs_time", "if(id % 2 = 0, 'SFG', 'KRS_D') as node")
+    gathered, places = [], D._slice_places
+
+    def seen(parts, *args):
+        gathered.append(parts.groupBy("_slice").count().agg(F.count("*"), F.max("count")).first())
+        return places(parts, *args)
+
+    monkeypatch.setattr(D, "_slice_places", seen)
+    visits = D.compress_detections(reads)
+    assert tuple(gathered[0]) == (23, 900)
+    got = visits.agg(F.count("*"), F.min("slot"), F.max("slot"), F.sum("n_dets"), F.count_distinct("slot"), F.count("travel_time")).first()
+    assert tuple(got) == (20_000, 1, 20_000, 20_000, 20_000, 19_999)
+    assert visits.where("node != if(slot % 2 = 1, 'SFG', 'KRS_D') or abs(travel_time * 86400 - 4) > 1e-6").isEmpty()
