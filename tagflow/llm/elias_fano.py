@@ -8,6 +8,7 @@ is found by reading a few bytes of the bit vector.
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -62,6 +63,20 @@ class Sequence:
         span = int.from_bytes(self.lows[at // 8 : (at + self.low + 7) // 8].tobytes(), "little")
         return self.first + (high << self.low | span >> at % 8 & (1 << self.low) - 1)
 
+    def __iter__(self) -> Iterator[int]:
+        """The values in order, found by the samples of the select structure, a block at a time."""
+        for block, start in enumerate(self.samples.tolist()):
+            first = block * SAMPLE
+            n = min(SAMPLE, self.n - first)
+            stop = int(self.samples[block + 1]) if block + 1 < len(self.samples) else 8 * self.highs.size
+            bits = np.unpackbits(self.highs[start // 8 : -(-stop // 8)], bitorder="little")
+            ones = np.flatnonzero(bits[start % 8 :])[:n] + start
+            at = first * self.low // 8  # a block's low bits fill whole bytes
+            lows = np.unpackbits(self.lows[at : at + SAMPLE // 8 * self.low], bitorder="little")[: n * self.low].reshape(n, self.low)
+            weights = np.uint64(1) << np.arange(self.low, dtype=np.uint64)
+            for high, low in zip((ones - np.arange(first, first + n)).tolist(), (lows * weights).sum(1, dtype=np.uint64).tolist(), strict=True):
+                yield self.first + (high << self.low | low)
+
     def decode(self) -> np.ndarray:
         """All values as int64."""
         ones = np.flatnonzero(np.unpackbits(self.highs, bitorder="little"))

@@ -7,14 +7,13 @@ probabilities, which has a fixed size per language and travels with the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tagflow.session import stored
 
@@ -22,6 +21,8 @@ from tagflow.session import stored
 BUCKETS, LONGEST = 1 << 14, 3
 #: Characters scored at a time, which bounds the memory of very long texts.
 BLOCK = 1 << 18
+#: Counts other than 0 that are scored at a time.
+SCORED_TOGETHER = 1 << 17
 
 UNKNOWN = "und"
 
@@ -71,20 +72,38 @@ class LanguageModel:
     log_probs: np.ndarray
     log_priors: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most probable language and its share of the probability, per n-gram of evidence.
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """The most probable language of each text and its share of the probability, per n-gram of evidence.
 
-        The log likelihoods are divided by the square root of the number of n-grams, as neighbouring
-        n-grams are far from independent; the order of the languages stays the same.
+        Texts are scored together, as a sparse matrix of counts times that of log probabilities. The log likelihoods are
+        divided by the square root of the number of n-grams, as neighbouring n-grams are far from independent; the
+        order of the languages stays the same.
         """
-        if not self.languages or not has_letters(text):
-            return UNKNOWN, 0.0
-        counts = ngram_counts(text)
-        used = np.flatnonzero(counts)
-        scores = self.log_priors + counts[used] @ self.log_probs[used]
-        relative = np.exp((scores - scores.max()) / np.sqrt(counts.sum()))
-        best = int(scores.argmax())
-        return self.languages[best], float(relative[best] / relative.sum())
+        waiting, size = [], 0
+        for text in texts:
+            counts = ngram_counts(text) if self.languages and has_letters(text) else np.zeros(0, np.int64)
+            used = np.flatnonzero(counts)
+            waiting.append((used, counts[used]))
+            size += used.size
+            if size >= SCORED_TOGETHER:
+                yield from self._score(waiting)
+                waiting, size = [], 0
+        yield from self._score(waiting)
+
+    def _score(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[str, float]]:
+        filled = [row for row in counted if row[0].size]
+        if filled:
+            buckets, counts = (np.concatenate(part) for part in zip(*filled, strict=True))
+            starts = np.cumsum([0, *(used.size for used, _ in filled)])[:-1]
+            scores = self.log_priors + np.add.reduceat(counts[:, None] * self.log_probs[buckets], starts)
+            relative = np.exp((scores - scores.max(1, keepdims=True)) / np.sqrt(np.add.reduceat(counts, starts))[:, None])
+            found = zip(scores.argmax(1).tolist(), (relative.max(1) / relative.sum(1)).tolist(), strict=True)
+        for used, _ in counted:
+            if used.size:
+                best, share = next(found)
+                yield self.languages[best], share
+            else:
+                yield UNKNOWN, 0.0
 
 
 def train(labelled: DataFrame, max_docs_per_language: int = 5_000, smoothing: float = 0.5) -> LanguageModel:
@@ -127,19 +146,23 @@ def train(labelled: DataFrame, max_docs_per_language: int = 5_000, smoothing: fl
                          np.log(docs / docs.sum()))
 
 
+def identified(text: Column, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` of ``text`` as a struct; other columns stay where they are."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        languages, scores = zip(*shared.value.predict(t.as_py() for t in texts), strict=True) if len(texts) else ([], [])
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    return predict(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``lang_pred`` and ``score`` of every row, with ``doc``, a struct of the ``carried`` columns.
 
     ``docs`` needs ``text``. A text that is null or has no letters is ``und`` with score 0. Repeated rows
     are predicted each. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], ["doc", "lang_pred", "score"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"), "text")
-    return rows.mapInArrow(predict, StructType([rows.schema["doc"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"), identified(F.col("text"), model).alias("found"))
+    return found.select("doc", "found.lang_pred", "found.score")

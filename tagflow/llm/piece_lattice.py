@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: What a byte costs more than the rarest piece.
 BYTE_COST = 10.0
-#: Words, and parts of words, that a task remembers; a part is far dearer to solve than a word to put together.
-REMEMBERED_WORDS, REMEMBERED_PARTS = 500_000, 1_000_000
+#: Bytes that a task remembers words and their parts in, and what Python adds to the text and ids of each.
+MEMORY, _ENTRY = 256 << 20, 200
 
 #: Stands for the piece character itself while spaces are written with it; no valid text holds it.
 _LITERAL = "\udc00"
@@ -152,23 +152,24 @@ def n_best(ends: list[list[tuple]], n: int) -> list[tuple[float, tuple[int, ...]
 
 
 class Segmenter:
-    """Segments whole texts; remembers the words it has solved, and their parts."""
+    """Segments whole texts; remembers the words it has solved, and their parts, in about ``memory`` bytes."""
 
-    def __init__(self, model: str):
-        self.vocabulary = Vocabulary(model)
+    def __init__(self, model: str, memory: int = MEMORY):
+        self.vocabulary, self.memory, self.held = Vocabulary(model), memory, 0
         self.words: dict[str, tuple[bytes, float, float]] = {}
         self.parts: dict[str, bytes] = {}  # score and loss, then the ids
 
     def _solve_part(self, part: str) -> bytes:
         ids, score, loss = self.vocabulary.best(part)
         self.parts[part] = found = pack(f"dd{len(ids)}i", score, loss, *ids)
+        self.held += _ENTRY + 2 * len(part) + len(found)
         return found
 
     def _solve(self, word: str) -> tuple[bytes, float, float]:
-        if len(self.words) >= REMEMBERED_WORDS:
+        if self.held > self.memory:
             self.words.clear()
-        if len(self.parts) >= REMEMBERED_PARTS:
             self.parts.clear()
+            self.held = 0
         ids, score, loss = [], 0.0, math.inf
         for part in _PART.findall(SPACE + word):
             packed = self.parts.get(part) or self._solve_part(part)
@@ -178,6 +179,7 @@ class Segmenter:
             if least < loss:
                 loss = least
         self.words[word] = found = (b"".join(ids), score, loss)
+        self.held += _ENTRY + 2 * len(word) + len(found[0])
         return found
 
     def __call__(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
@@ -232,12 +234,12 @@ class Segmenter:
 
 
 @cache
-def segmenter(model: str) -> Segmenter:
-    return Segmenter(model)
+def segmenter(model: str, memory: int = MEMORY) -> Segmenter:
+    return Segmenter(model, memory)
 
 
-def segment(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
-    """The ``n`` best segmentations of every text.
+def segment(docs: DataFrame, model: str, n: int = 3, memory: int = MEMORY) -> DataFrame:
+    """The ``n`` best segmentations of every text. Each Python worker remembers words in about ``memory`` bytes.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``rank`` (from 1),
     ``score``, ``ids`` and ``exact`` (the ids decode to the text). A null text counts as empty; an empty text is the
@@ -248,7 +250,7 @@ def segment(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
                         ("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        solver, rows, size = segmenter(model), [], 0
+        solver, rows, size = segmenter(model, memory), [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""

@@ -11,8 +11,9 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from tagflow.session import stored
 
 #: A shard is closed at the first document end after this many ids.
 SHARD_IDS = 1 << 26
-#: Encoded pieces, and parts of pieces, that a task remembers.
-REMEMBERED = 900_000
+#: Bytes that a task remembers encoded pieces and their parts in, and what Python adds to the text and ids of each.
+MEMORY, _ENTRY = 256 << 20, 150
 
 MANIFEST = "part int, shard int, ids_file string, index_file string, width int, n_docs long, n_ids long"
 _THREE_GAPS = re.compile(r"\s\s\s")
@@ -66,17 +67,27 @@ class TextEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}  # what follows a space, encoded with that space
+        self.held = {id(self.parts): 0, id(self.pieces): 0}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=f"<u{self.width}").tobytes() for e in found]
 
+    def _remember(self, known: dict[str, bytes], texts: list[str], ids: Iterable[bytes]) -> None:
+        known.update(zip(texts, ids, strict=True))
+        self.held[id(known)] += _ENTRY * len(texts) + 3 * sum(map(len, texts))
+
+    def _forget(self, known: dict[str, bytes]) -> None:
+        """Start anew if the memory is full."""
+        if self.held[id(known)] > MEMORY // 2:
+            known.clear()
+            self.held[id(known)] = 0
+
     def _from_parts(self, texts: list[str]) -> list[bytes]:
         cut = [_cut(text) for text in texts]
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
+        self._forget(self.parts)
         new = list({part for parts in cut for part in parts if part not in self.parts})
-        self.parts.update(zip(new, self._encode(new), strict=True))
+        self._remember(self.parts, new, self._encode(new))
         return [b"".join([self.parts[part] for part in parts]) for parts in cut]
 
     def __call__(self, text: str) -> bytes:
@@ -88,10 +99,9 @@ class TextEncoder:
         try:
             return first + b"".join(map(self.pieces.__getitem__, pieces))
         except KeyError:
-            if len(self.pieces) > REMEMBERED:
-                self.pieces.clear()
+            self._forget(self.pieces)
             new = list({piece for piece in pieces if piece not in self.pieces})
-            self.pieces.update(zip(new, self._from_parts([" " + piece for piece in new]), strict=True))
+            self._remember(self.pieces, new, self._from_parts([" " + piece for piece in new]))
             return first + b"".join(map(self.pieces.__getitem__, pieces))
 
 
@@ -176,11 +186,12 @@ class ShardReader:
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """``doc_id``, first offset and ids of each document, read in order."""
-        starts = self.starts.decode()
-        ids = [*[None] * self.n_null, *self.doc_ids.decode().tolist()]
+        starts = iter(self.starts)
+        start = next(starts)
         self.ids.seek(0)
-        for doc_id, start, end in zip(ids, starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+        for doc_id, end in zip(chain(repeat(None, self.n_null), self.doc_ids), starts, strict=True):
             yield doc_id, start, np.frombuffer(self.ids.read((end - start) * self.width), f"<u{self.width}")
+            start = end
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:

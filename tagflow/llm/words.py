@@ -70,7 +70,13 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     n = words.size - length + 1
     if n <= 0:
         return np.empty(0, dtype=np.uint64)
-    power, inverse = _power_tables(_RUN_BASE, words.size + 1)
-    sums = np.zeros(words.size + 1, dtype=np.uint64)
-    np.cumsum(words * power[: words.size], out=sums[1:])
-    return mix((sums[length:] - sums[:n]) * inverse[:n])
+    out = np.empty(n, dtype=np.uint64)
+    block = max(_BLOCK, length)
+    power, inverse = _power_tables(_RUN_BASE, min(block, n) + length)
+    for first in range(0, n, block):  # blocks keep the power tables short
+        some = words[first : first + block + length - 1]
+        sums = np.zeros(some.size + 1, dtype=np.uint64)
+        np.cumsum(some * power[: some.size], out=sums[1:])
+        found = sums[length:] - sums[:-length]
+        out[first : first + block] = found * inverse[: found.size]
+    return mix(out)

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -64,14 +65,21 @@ def test_archive_records_cross_read_blocks():
 
 
 def test_pipeline_keeps_one_copy_and_every_clean_document(spark, docs, corpus, tokenizers):
-    steps, current = {}, docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text", "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
+    """Null and repeated ids, repeated rows and a column named like one of the operators' own go through every stage."""
+    extra = [(corpus[20][0], "Another text that shares its id with an earlier one, in words of its own.", "en", "b")]
+    table = docs.select("doc_id", "text", "lang", "source").union(spark.createDataFrame(extra, "doc_id long, text string, lang string, source string"))
+    steps, current = {}, table.withColumn("n_chars", F.length("text").cast("long")).withColumn("lang_pred", F.lit("x")).withColumn("row", F.lit(7))
     for name, stage in corpus_pipeline.STAGES:
         before, current = current.columns, stage(spark, current, "").cache()
-        steps[name] = {r.doc_id for r in current.select("doc_id").collect()}
-        assert name == "segmentation" or current.columns == before
-    texts = {i: t for i, t, *_ in corpus if i is not None}
-    assert steps["language identification"] == {i for i, t in texts.items() if any(map(str.isalpha, t or ""))}
-    ids = [i for i, t in texts.items() if t == texts[10]]
-    assert len(ids) == 3 and steps["near-duplicates"] & set(ids) == {min(ids)}
-    assert steps["repeated passages"] == steps["near-duplicates"]
-    assert steps["segmentation"] == steps["source mix"]
+        if name != "segmentation":
+            assert current.columns == before
+            steps[name] = Counter((r.doc_id, r.text) for r in current.select("doc_id", "text").collect())
+    rows = [(i, t) for i, t, *_ in [*corpus, *extra]]
+    assert steps["language identification"] == Counter((i, t) for i, t in rows if any(map(str.isalpha, t or "")))
+    left = steps["near-duplicates"]
+    ids = [i for i, t in rows if t == corpus[3][1]]
+    assert len(ids) == 3 and [i for i, t in left if t == corpus[3][1]] == [min(ids)]
+    assert set(left.values()) == {1} and left[extra[0][:2]] == 1 and left[corpus[20][:2]] == 1
+    assert (None, corpus[2][1]) not in left and left[corpus[2][:2]] == 1
+    assert {i for i, _ in steps["repeated passages"]} == {i for i, _ in left}
+    assert {i for i, _ in steps["source mix"]} <= {i for i, _ in left} and current.count() == sum(steps["source mix"].values())

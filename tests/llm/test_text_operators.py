@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 
 from tagflow.llm import (host_quality, language_id, license_scan, mixing, near_duplicates, piece_lattice, repeated_passages,
                          token_files)
+from tagflow.llm import words as words_module
 from tagflow.llm.elias_fano import Sequence, encode
+from tagflow.llm.words import run_hashes, word_hashes
 from tagflow.session import new_work_dir
 
 
@@ -20,6 +22,31 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def test_hashes_of_long_texts_do_not_depend_on_their_blocks(monkeypatch):
+    rng = np.random.default_rng(2)
+    text = " ".join("x" * n for n in rng.integers(1, 30, 700)).encode()
+    whole = word_hashes(text), run_hashes(word_hashes(text), 5), run_hashes(word_hashes(text), 90)
+    monkeypatch.setattr(words_module, "_BLOCK", 64)
+    monkeypatch.setattr(words_module, "_powers", {})
+    cut = word_hashes(text), run_hashes(word_hashes(text), 5), run_hashes(word_hashes(text), 90)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, cut, strict=True))
+    assert max(table[0].size for table in words_module._powers.values()) <= 4096
+
+
+def test_segmenter_forgets_before_it_holds_too_much(tokenizers):
+    """Long stretches without a space, made up from letters of several scripts, are words of their own."""
+    rng = np.random.default_rng(3)
+    letters = [chr(c) for c in range(0x4E00, 0x4F00)] + list("abcdefg")
+    texts = ["".join(rng.choice(letters, 900)) for _ in range(300)]
+    model = f"{tokenizers}/piece_bpe_32k.model"
+    small, large = piece_lattice.Segmenter(model, 200_000), piece_lattice.Segmenter(model, 1 << 30)
+    for text in texts:
+        assert np.array_equal(small(text, 1)[0][1], large(text, 1)[0][1])
+        held = sum(len(word.encode()) + len(ids) for word, (ids, *_) in small.words.items()) + sum(len(p.encode()) + len(f) for p, f in small.parts.items())
+        assert held < 220_000
+    assert len(large.words) == 300 > len(small.words)
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(3)
     for values in ([], [7], [-5, -5, 0, 3], np.cumsum(rng.integers(0, 1000, 3000)) - 10**6, np.sort(rng.integers(-2**62, 2**62, 500)),
@@ -27,7 +54,7 @@ def test_elias_fano_round_trip():
         values = np.asarray(values, dtype=np.int64)
         found = Sequence(encode(values))
         assert found.decode().tolist() == values.tolist()
-        assert [found.select(i) for i in range(len(found))] == values.tolist()
+        assert [found.select(i) for i in range(len(found))] == values.tolist() == list(found)
 
 
 def test_token_files_hold_every_id(spark, docs, corpus, tokenizers, monkeypatch):
@@ -94,12 +121,29 @@ def test_languages_are_told_apart(spark, docs):
     rows = [(lang, " ".join("".join(rng.choice(list(chars), 5)) for _ in range(30))) for lang, chars in letters.items() for _ in range(60)]
     model = language_id.train(spark.createDataFrame([*rows, (None, "none"), ("xx", None), ("xx", "12 3")], "lang string, text string"))
     assert model.languages == ["xx", "yy"]
-    assert model.predict("bad dad, ace") == ("xx", pytest.approx(1, abs=0.2))
-    assert model.predict("Zy Wx. vyvy " * 60_000)[0] == "yy"
-    assert [model.predict(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
+    assert list(model.predict(["bad dad, ace"])) == [("xx", pytest.approx(1, abs=0.2))]
+    assert next(model.predict(["Zy Wx. vyvy " * 60_000]))[0] == "yy"
+    assert list(model.predict([None, "", "12 !"])) == [("und", 0.0)] * 3
     assert language_id.identify(docs, model, docs.columns).count() == docs.count()
 
 
+def test_texts_scored_together_equal_each_text_alone(corpus, monkeypatch):
+    rng = np.random.default_rng(7)
+    log_probs = np.log(rng.random((language_id.BUCKETS, 3)))
+    model = language_id.LanguageModel(["a", "b", "c"], log_probs, np.log([0.2, 0.3, 0.5]))
+    texts = [text for _, text, *_ in corpus]
+    expected = []
+    for text in texts:
+        counts = language_id.ngram_counts(text or "")
+        scores = np.log([0.2, 0.3, 0.5]) + sum(n * log_probs[b] for b, n in enumerate(counts.tolist()) if n)
+        shares = np.exp((scores - scores.max()) / np.sqrt(max(counts.sum(), 1)))
+        known = any(map(str.isalpha, text or ""))
+        expected.append(("abc"[scores.argmax()], pytest.approx(shares.max() / shares.sum())) if known else ("und", 0.0))
+    for together in (1, 3_000, 1 << 20):
+        monkeypatch.setattr(language_id, "SCORED_TOGETHER", together)
+        assert list(model.predict(texts)) == expected
+
+
 def test_repeated_passages_against_every_window(docs, corpus):
     for window in (8, 50, 90):
         first = {}
