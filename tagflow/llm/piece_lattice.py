@@ -234,12 +234,15 @@ class Segmenter:
 
 
 @cache
-def segmenter(model: str, memory: int = MEMORY) -> Segmenter:
-    return Segmenter(model, memory)
+def segmenter(model: str) -> Segmenter:
+    return Segmenter(model)
 
 
-def segment(docs: DataFrame, model: str, n: int = 3, memory: int = MEMORY) -> DataFrame:
-    """The ``n`` best segmentations of every text. Each Python worker remembers words in about ``memory`` bytes.
+def segment(docs: DataFrame, model: str, n: int = 3, memory: int | None = None) -> DataFrame:
+    """The ``n`` best segmentations of every text.
+
+    Python workers remember the words they have solved. With ``memory`` they do so in about as many bytes, and until
+    the end of each task only, which leaves room for other work of the same session.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``rank`` (from 1),
     ``score``, ``ids`` and ``exact`` (the ids decode to the text). A null text counts as empty; an empty text is the
@@ -250,7 +253,7 @@ def segment(docs: DataFrame, model: str, n: int = 3, memory: int = MEMORY) -> Da
                         ("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        solver, rows, size = segmenter(model, memory), [], 0
+        solver, rows, size = segmenter(model) if memory is None else Segmenter(model, memory), [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py() or ""
