@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 
-_MICROS_PER_DAY = 86_400_000_000.0
+MICROS_PER_DAY = 86_400_000_000.0
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
 
 def days_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in (fractional) days for wall-clock timestamps, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(_MICROS_PER_DAY)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_DAY)
 
 
 def align_calendar(d: Column | str, year: int = config.CALENDAR_YEAR) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.operators.detections import recoded, valid_reads
+from tagflow.operators.detections import dedupe_reads, recoded, valid_reads
 
 
 def detect_outages(reads: DataFrame, antennas: DataFrame, paths: DataFrame, outages: DataFrame,
@@ -18,10 +18,11 @@ def detect_outages(reads: DataFrame, antennas: DataFrame, paths: DataFrame, outa
     Each silent run comes with the tags that passed meanwhile: those read above the node during the
     run and never at the node that season. ``reported`` tells whether ``outages`` covers any of its days.
 
-    Reads are reduced to one row per tag, node and day at once; everything after that joins on season,
+    A read that landed more than once counts where and when its first copy says. Reads are then
+    reduced to one row per tag, node and day; everything after that joins on season,
     node and day.
     """
-    seen = (valid_reads(reads).join(antennas.select("site_code", "antenna_id", "node").distinct(), ["site_code", "antenna_id"])
+    seen = (dedupe_reads(valid_reads(reads)).join(antennas.select("site_code", "antenna_id", "node").distinct(), ["site_code", "antenna_id"])
             .select("spawn_yr", "tag_code", recoded(recode).alias("node"), F.to_date("obs_time").alias("day")).distinct())
     days = seen.where(F.col("node").isin(list(nodes))).select("spawn_yr", "node", "day").distinct()
     before = F.lag("day").over(Window.partitionBy("spawn_yr", "node").orderBy("day"))

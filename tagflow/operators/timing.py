@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tagflow import config
 from tagflow.functions.classify import origin, release_group
-from tagflow.functions.columns import align_calendar, days_between, safe_div
+from tagflow.functions.columns import MICROS_PER_DAY, align_calendar, safe_div
+from tagflow.session import stored
 
 
 def timing_fish(visits: DataFrame,
@@ -228,6 +229,27 @@ def autocorrelation(diffs: DataFrame, series: Sequence[str] = ("node",)) -> Data
     return lags.select(*series, F.col("lag").cast("int").alias("lag"), safe_div(num, F.col("_den")).alias("r"))
 
 
+def exact_points(rows: DataFrame, keys: Sequence[str], value: str, tenths: Sequence[int], width: int) -> DataFrame:
+    """The values of a whole number ``value`` at ranks n x tenths / 10, rounded up, of each group of ``keys``.
+
+    Values are counted in ranges of ``width``. That tells which range holds a rank, and only the distinct values in
+    there are ranked, so a group is never sorted in one task. Returns ``keys``, ``n`` and ``p10``, ``p20``, ... for the tenths wanted.
+    """
+    keys = list(keys)
+    values = stored(rows.groupBy(*keys, F.floor(F.col(value) / width).alias("_range"), value).agg(F.count("*").alias("_n")), "value-counts")
+    group = Window.partitionBy(*keys)
+    ranges = values.groupBy(*keys, "_range").agg(F.sum("_n").alias("_n")).select(
+        *keys, "_range", "_n", F.sum("_n").over(group.orderBy("_range")).alias("_upto"), F.sum("_n").over(group).alias("n"))
+    # Whole tenths of the count, rounded up, so that no rank depends on floating point.
+    wanted = F.array(*[F.struct(F.lit(t).alias("_tenths"), F.expr(f"({t} * n + 9) div 10").alias("_rank")) for t in tenths])
+    places = ranges.select(*keys, "_range", "n", (F.col("_upto") - F.col("_n")).alias("_before"), "_upto", F.inline(wanted))
+    places = places.where("_rank > _before and _rank <= _upto").drop("_upto")
+    inside = Window.partitionBy(*keys, "_range", "_tenths").orderBy(value)
+    ranked = values.join(places, [*keys, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_n").over(inside))
+    found = ranked.where("_rank > _upto - _n and _rank <= _upto")
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_tenths") == t, F.col(value))).alias(f"p{t}0") for t in tenths])
+
+
 def travel_from_dam(visits: DataFrame, dam: str = "GRA") -> DataFrame:
     """Travel time from the dam to every other node: its 10, 50 and 90 percent points, in days.
 
@@ -242,10 +264,7 @@ def travel_from_dam(visits: DataFrame, dam: str = "GRA") -> DataFrame:
     seen = visits.where(F.col("node") == dam).select(*tag, F.col("max_det").alias("departure"))
     days = (arrivals.join(seen, tag).where(F.col("departure") <= F.col("arrival"))
             .groupBy(*tag, "node", "rel_group", "arrival").agg(F.max("departure").alias("departure"))
-            .withColumn("days", days_between("departure", "arrival")))
-    series = Window.partitionBy("spawn_yr", "rel_group", "node")
-    ranked = days.withColumn("rank", F.row_number().over(series.orderBy("days"))).withColumn("n", F.count("*").over(series))
-    # Whole tenths of the count, rounded up, so that no rank depends on floating point.
-    points = [F.max(F.when(F.col("rank") == F.expr(f"({tenths} * n + 9) div 10"), F.col("days"))).alias(f"p{tenths}0") for tenths in (1, 5, 9)]
-    return ranked.groupBy("spawn_yr", "rel_group", "node").agg(F.count("*").alias("n_tags"), *points).select(
-        "spawn_yr", "rel_group", "node", "n_tags", "p10", "p50", "p90")
+            .withColumn("travel", F.timestamp_diff("MICROSECOND", F.col("departure"), F.col("arrival"))))
+    points = exact_points(days, ["spawn_yr", "rel_group", "node"], "travel", (1, 5, 9), width=60_000_000)
+    return points.select("spawn_yr", "rel_group", "node", F.col("n").alias("n_tags"),
+                         *[(F.col(p) / F.lit(MICROS_PER_DAY)).alias(p) for p in ("p10", "p50", "p90")])

@@ -25,8 +25,11 @@ def test_silent_days_and_the_tags_that_passed(spark, river):
 
     reads = [("A", "SFG", 1), ("B", "SFG", 6), ("A", "KRS", 3), ("B", "KRS", 4), ("C", "KRS", 4), ("D", "MCCA", 5), ("E", "KRS", 6),
              ("C", "KRS", 4), (None, "SFG", 3), ("F", "XYZ", 3)]
-    table = spark.createDataFrame([(2024, t, s, "1", day(d)) for t, s, d in reads],
-                                  "spawn_yr int, tag_code string, site_code string, antenna_id string, obs_time timestamp_ntz")
+    rows = [(i, 2024, t, s, "1", day(d), 1, day(10)) for i, (t, s, d) in enumerate(reads)]
+    # A later copy of B's read at SFG names another day; it would break the silence.
+    rows.append((1, 2024, "B", "SFG", "1", day(3), 2, day(11)))
+    table = spark.createDataFrame(rows, "obs_id long, spawn_yr int, tag_code string, site_code string, antenna_id string, obs_time timestamp_ntz, "
+                                        "extract_id long, landed_at timestamp")
     sheet = spark.createDataFrame([(2024, "SFG", dt.date(2024, 6, 5), dt.date(2024, 6, 9))] * 2, "spawn_yr int, node string, start_date date, end_date date")
     got = {tuple(r) for r in outages.detect_outages(table, *river, sheet).collect()}
     # A and B were read at SFG that season; C above it and D at the trap were not. D was not read at KRS_D either.

@@ -105,8 +105,46 @@ def test_loess_reproduces_a_quadratic_and_smooths_noise():
     assert np.abs(loess_fit(x, noisy) - y).max() < 1.0
 
 
+def test_band_of_the_trend_equals_a_direct_computation():
+    import numpy as np
+
+    from tagflow.operators.smoothing import loess_band
+    rng = np.random.default_rng(8)
+    x = np.sort(rng.choice(60, 24, replace=False)).astype(float)
+    y = rng.poisson(5, 24).astype(float)
+    hat = []  # each row by the normal equations of its local fit, over the 18 nearest days
+    for x0 in x:
+        d = np.abs(x - x0)
+        w = np.diag(np.clip(1 - (d / np.sort(d)[17]) ** 3, 0, None) ** 3)
+        design = np.column_stack([np.ones(24), x, x**2])
+        hat.append(np.array([1, x0, x0**2]) @ np.linalg.solve(design.T @ w @ design, design.T @ w))
+    hat = np.array(hat)
+    spread = (np.eye(24) - hat) @ (np.eye(24) - hat).T
+    sigma = np.sqrt(((y - hat @ y) ** 2).sum() / np.trace(spread))
+    fitted, error, lower, upper = loess_band(x, y)
+    assert np.allclose(fitted, hat @ y) and np.allclose(error, sigma * np.sqrt(np.diag(hat @ hat.T)))
+    assert np.trace(spread) ** 2 / np.trace(spread @ spread) == pytest.approx(19.66, abs=0.5)
+    assert np.allclose((upper - fitted) / error, 2.09, atol=0.01) and np.allclose(upper - fitted, fitted - lower)
+    assert np.isnan(loess_band(x[:2], y[:2])[1]).all()
+
+
+def test_exact_points_equal_a_full_sort(spark):
+    import random
+
+    from tagflow.operators.timing import exact_points
+    rng = random.Random(3)
+    rows = [(group, rng.choice([7, 7, 7, rng.randrange(1000)])) for group, n in (("a", 1), ("b", 10), ("c", 997)) for _ in range(n)]
+    got = {r.g: (r.n, r.p10, r.p50, r.p90) for r in exact_points(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", (1, 5, 9), 50).collect()}
+    expected = {}
+    for group in "abc":
+        values = sorted(v for g, v in rows if g == group)
+        expected[group] = (len(values), *(values[-(-t * len(values) // 10) - 1] for t in (1, 5, 9)))
+    assert got == expected
+
+
 def test_smooth_daily_counts_job(spark, sf001):
     got = timing_jobs.smooth_daily_counts(spark, sf001)
     rows = got.collect()
     assert rows and all(r.fitted is not None for r in rows)
-    assert got.columns == ["rel_group", "node", "julian", "n", "fitted"]
+    assert got.columns == ["rel_group", "node", "julian", "n", "fitted", "std_error", "lower", "upper"]
+    assert all(r.lower <= r.fitted <= r.upper for r in rows if r.std_error is not None)
