@@ -1,12 +1,13 @@
-"""Keep the visit store and the in-season estimate current as extracts land.
+"""Keep the visits and the in-season estimate current as extracts land.
 
 Each micro-batch is stored under its batch id, by species and season; the seasons it
-touches are then recomputed from every read of theirs landed so far and replaced in the
-visit store. A snapshot of the store is published after every batch, stamped with the
-latest landing time, or one second after the snapshot before it if the batch holds older
+touches are then recomputed from every read of theirs landed so far. A snapshot is
+published after every batch: it holds the recomputed seasons and names the folders of all others, so a
+batch writes only what it touches, and one that dies halfway leaves the snapshot before it in place.
+Snapshots are stamped with the latest landing time, or one second after the one before if the batch holds older
 extracts only. A late read can split a visit, move a first arrival or change an
-efficiency, so touched seasons are recomputed whole, which keeps the store equal to a
-batch run after every batch. A replayed batch rewrites the same folders and finds the
+efficiency, so touched seasons are recomputed whole, which keeps the newest snapshot equal to a
+batch run. A replayed batch rewrites the same folders of reads and finds the
 snapshot it has published; restarts continue from the checkpoint.
 """
 
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.operators.detections import valid_reads
+from tagflow.operators.detections import ingest_visits, valid_reads
 from tagflow.schemas import TAG_READS
 from tagflow.session import read_text_file, write_text_file
-from tagflow.sources import snapshots, store
+from tagflow.sources import snapshots
 from tagflow.streaming.land_reads import quarantine, run_stream
 
 
@@ -56,37 +57,37 @@ def _stamp(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_root:
 
 
 def refresh_after_batch(spark: SparkSession, batch: DataFrame, batch_id: int, antennas: DataFrame,
-                        landed_dir: str, quarantine_dir: str, store_dir: str, snapshot_root: str,
+                        landed_dir: str, quarantine_dir: str, snapshot_root: str,
                         zone: str = config.SNAPSHOT_ZONE) -> str | None:
     """Store the batch, recompute the seasons it touched, publish a snapshot and return its id."""
     usable = _store_batch(batch, batch_id, landed_dir, quarantine_dir)
     touched = sorted({r.spawn_year for r in usable.select("spawn_year").distinct().collect()})
     if not touched:
         return None
-    store.refresh_seasons(spark, landed_reads(spark, landed_dir), antennas, store_dir, touched)
+    visits = ingest_visits(landed_reads(spark, landed_dir).where(F.col("spawn_year").isin(touched)), antennas)
     stamp = _stamp(spark, usable, batch_id, snapshot_root, zone)
-    entry = snapshots.publish_snapshot(spark, store.scan_seasons(spark, store_dir), snapshot_root, local_time=stamp, zone=zone)
+    entry = snapshots.publish_snapshot(spark, visits, snapshot_root, local_time=stamp, zone=zone, seasons=touched)
     return entry.first().snapshot_id
 
 
 def stream_season_refresh(spark: SparkSession, source_dir: str, antennas: DataFrame, work_dir: str,
                           max_files_per_trigger: int = 1,
                           estimate: Callable[[DataFrame], DataFrame] | None = None) -> str:
-    """Run the in-season refresh over every landed extract; returns the visit store folder.
+    """Run the in-season refresh over every landed extract; returns the folder of its snapshots.
 
-    ``work_dir`` holds ``landed/``, ``quarantine/``, ``visits/``, ``snapshots/`` and
+    ``work_dir`` holds ``landed/``, ``quarantine/``, ``snapshots/`` and
     the stream ``checkpoint/``; reuse it to resume. With ``estimate``, a function from visits to a
     report, the report of every snapshot is written to ``reports/snapshot_id=<id>``.
     """
     root = work_dir.rstrip("/")
     landed, set_aside = f"{root}/landed", f"{root}/quarantine"
-    store_dir, snap_root = f"{root}/visits", f"{root}/snapshots"
+    snap_root = f"{root}/snapshots"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshot = refresh_after_batch(spark, batch, batch_id, antennas, landed, set_aside, store_dir, snap_root)
+        snapshot = refresh_after_batch(spark, batch, batch_id, antennas, landed, set_aside, snap_root)
         if estimate is not None and snapshot is not None:
             visits = snapshots.scan_latest_snapshot(spark, snap_root, snapshot)
             estimate(visits.drop("snapshot_id", "update_dttm")).write.mode("overwrite").parquet(f"{root}/reports/snapshot_id={snapshot}")
 
     run_stream(spark, source_dir, f"{root}/checkpoint", on_batch, max_files_per_trigger)
-    return store_dir
+    return snap_root
