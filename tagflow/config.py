@@ -16,8 +16,14 @@ SNAPSHOT_LOCAL_TIME = _dt.datetime(2026, 8, 20, 14, 0, 0)
 SNAPSHOT_ZONE = "America/Boise"
 SNAPSHOT_ID_FORMAT = "yyyyMMdd_HHmmss"
 
+# Landing time up to which the earlier of two compared snapshots holds reads, in the same zone.
+COMPARED_LOCAL_TIME = _dt.datetime(2026, 7, 17, 14, 0, 0)
+
 SPECIES = "Chinook"
 
+# The dam that all fish pass on their way up; its arrays see every one.
+DAM_NODE = "GRA"
+
 # Nodes whose visitors count as fish that reached the basin (ingest filter).
 BASIN_NODES = (
     "ESS_D", "ESS_U", "JOHNSC", "ZEN_D", "ZEN_U", "LAKEC", "SFG",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.operators import detections, efficiency, histories, network, outages
+from tagflow.operators import antenna_audit, branches, detections, efficiency, histories, network, outages
 from tagflow.plans.inputs import Inputs
 from tagflow.session import new_work_dir, stored
 from tagflow.sources import tag_history
@@ -124,3 +124,15 @@ def compile_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, unusable = tag_history.history_events(i.table("tag_history"))
     unusable.write.parquet(new_work_dir(spark, "unusable-history"))
     return detections.life_histories(events, i.antennas, i.paths)
+
+
+def audit_antennas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Antennas with reads that the antenna map does not list, and the tags that only they saw at their site."""
+    i = Inputs(spark, tables_dir)
+    return antenna_audit.audit_antennas(i.reads, i.antennas)
+
+
+def branch_passage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each release group's dam fish that reached each node, and each node's detection rate, per season."""
+    i = Inputs(spark, tables_dir)
+    return branches.branch_passage(branches.detection_counts(i.species_reads, i.antennas, i.paths))

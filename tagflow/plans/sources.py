@@ -6,6 +6,8 @@ the session (``spark.checkpoint.dir``), one fresh folder per run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,18 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.publish_snapshot(spark, Inputs(spark, tables_dir).visits, root)
 
 
+def compare_snapshots(spark: SparkSession, tables_dir: str, earlier: dt.datetime = config.COMPARED_LOCAL_TIME,
+                      later: dt.datetime = config.SNAPSHOT_LOCAL_TIME, zone: str = config.SNAPSHOT_ZONE) -> DataFrame:
+    """Publish the visits as they stood at ``earlier``, from the reads landed before it, and as they stand now, and
+    return the tags that came in or changed in between."""
+    i = Inputs(spark, tables_dir)
+    root = new_work_dir(spark, "snapshots")
+    landed = i.reads.where(F.col("landed_at") < snapshots.instant(earlier, zone))
+    first, second = (snapshots.publish_snapshot(spark, ingest_visits(reads, i.antennas), root, at, zone).first().snapshot_id
+                     for reads, at in ((landed, earlier), (i.reads, later)))
+    return snapshots.compare_snapshots(spark, root, first, second)
+
+
 def export_tag_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write this season's marked tag codes as a bare text list and return it."""
     tags = exports.marked_tag_codes(Inputs(spark, tables_dir).reads)

@@ -24,6 +24,7 @@ JOBS = {
     "tag_detail_report": estimates.tag_detail_report,
     "assign_origin": estimates.assign_origin,
     "assign_release_group_detailed": estimates.assign_release_group_detailed,
+    "audit_antennas": detections.audit_antennas,
     "node_efficiency": detections.node_efficiency,
     "node_efficiency_by_season": detections.node_efficiency_by_season,
     "compress_detections": detections.compress_detections,
