@@ -1,13 +1,13 @@
 """Keep the visits and the in-season estimate current as extracts land.
 
-Each micro-batch is stored under its batch id, by species and season; the seasons it
-touches are then recomputed from every read of theirs landed so far. A snapshot is
-published after every batch: it holds the recomputed seasons and names the folders of all others, so a
-batch writes only what it touches, and one that dies halfway leaves the snapshot before it in place.
+Each micro-batch is stored under its batch id, by species and season. A late read can split a visit, move a
+first arrival or change an efficiency, so every tag that a batch touches is recomputed from all of its reads landed so
+far; the visits of all other tags are taken over from the snapshot before, which keeps the newest one equal to
+a batch run. Copies of a read may differ in anything but their species and season. A snapshot is published after every batch: it holds the seasons of the touched tags and names the folders of
+all others, so a batch writes only what it touches, and one that dies halfway leaves the snapshot before it in place.
+
 Snapshots are stamped with the latest landing time, or one second after the one before if the batch holds older
-extracts only. A late read can split a visit, move a first arrival or change an
-efficiency, so touched seasons are recomputed whole, which keeps the newest snapshot equal to a
-batch run. A replayed batch rewrites the same folders of reads and finds the
+extracts only. A replayed batch rewrites the same folders of reads and finds the
 snapshot it has published; restarts continue from the checkpoint.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow import config
-from tagflow.operators.detections import ingest_visits, valid_reads
-from tagflow.schemas import TAG_READS
-from tagflow.session import read_text_file, write_text_file
+from tagflow.operators.detections import TAG_KEYS, ingest_visits, normalise_read_names, valid_reads
+from tagflow.schemas import TAG_READS, VISIT_COLUMNS
+from tagflow.session import read_text_file, stored, write_text_file
 from tagflow.sources import snapshots
 from tagflow.streaming.land_reads import quarantine, run_stream
 
@@ -56,15 +56,36 @@ def _stamp(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_root:
     return stamp
 
 
+def refreshed_visits(batch: DataFrame, landed: DataFrame, antennas: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The visits of all tags in ``landed``, of which only those that ``batch`` touches are computed from reads.
+
+    ``landed`` holds the batch and everything before it, ``before`` the visits of the latter (None at first). A tag is touched
+    if the batch has a read of it, or another copy of one of its reads: the first copy stands for a read, and copies may name
+    different tags. For the same reason the touched tags' reads are weighed against all of their copies.
+
+    Landed reads are only scanned for their ids and tags, except those of touched tags.
+    """
+    if before is None:
+        return ingest_visits(landed, antennas)
+    landed = normalise_read_names(landed)
+    touched = stored(landed.join(batch.select("obs_id").distinct(), "obs_id", "left_semi").select(*TAG_KEYS).distinct(), "touched-tags")
+    reads_of_touched = landed.join(touched, list(TAG_KEYS), "left_semi").select("obs_id").distinct()
+    recomputed = ingest_visits(landed.join(reads_of_touched, "obs_id", "left_semi"), antennas)
+    kept = before.join(touched, list(TAG_KEYS), "left_anti")
+    return kept.select(*VISIT_COLUMNS).unionAll(recomputed.join(touched, list(TAG_KEYS), "left_semi").select(*VISIT_COLUMNS))
+
+
 def refresh_after_batch(spark: SparkSession, batch: DataFrame, batch_id: int, antennas: DataFrame,
                         landed_dir: str, quarantine_dir: str, snapshot_root: str,
                         zone: str = config.SNAPSHOT_ZONE) -> str | None:
-    """Store the batch, recompute the seasons it touched, publish a snapshot and return its id."""
+    """Store the batch, recompute the tags it touched, publish a snapshot and return its id."""
     usable = _store_batch(batch, batch_id, landed_dir, quarantine_dir)
     touched = sorted({r.spawn_year for r in usable.select("spawn_year").distinct().collect()})
     if not touched:
         return None
-    visits = ingest_visits(landed_reads(spark, landed_dir).where(F.col("spawn_year").isin(touched)), antennas)
+    first = snapshots.read_manifest(spark, snapshot_root).isEmpty()
+    before = None if first else snapshots.scan_latest_snapshot(spark, snapshot_root).where(F.col("spawn_yr").isin(touched))
+    visits = refreshed_visits(usable, landed_reads(spark, landed_dir).where(F.col("spawn_year").isin(touched)), antennas, before)
     stamp = _stamp(spark, usable, batch_id, snapshot_root, zone)
     entry = snapshots.publish_snapshot(spark, visits, snapshot_root, local_time=stamp, zone=zone, seasons=touched)
     return entry.first().snapshot_id
