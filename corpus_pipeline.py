@@ -2,7 +2,7 @@
 
 ``run(spark, tables_dir)`` applies all stages to the table ``documents``. Every stage takes the session, the
 documents that are left and the folder of tables, and returns documents with the same columns; the last
-one returns token ids.
+one returns token ids, several segmentations of each document.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tagflow.session import stored
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Segmentations of each document, so that training can vary how a text is cut into pieces.
+SEGMENTATIONS = 3
 #: Bytes in which each task remembers segmented words.
 WORD_MEMORY = 64 << 20
 #: Documents that are sent to Python together.
@@ -80,9 +82,12 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The best segmentation of each document into pieces. A null text counts as empty; repeated rows are segmented each."""
+    """The best segmentations of each document into pieces, ranked from 1.
+
+    A null text counts as empty; repeated rows are segmented each. A text that has fewer segmentations gives all of them.
+    """
     _small_batches(spark)
-    return piece_lattice.segment(docs, tokenizer_path(name="piece_bpe_32k.model"), n=1, memory=WORD_MEMORY)
+    return piece_lattice.segment(docs, tokenizer_path(name="piece_bpe_32k.model"), n=SEGMENTATIONS, memory=WORD_MEMORY)
 
 
 STAGES = [

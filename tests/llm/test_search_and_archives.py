@@ -82,4 +82,5 @@ def test_pipeline_keeps_one_copy_and_every_clean_document(spark, docs, corpus, t
     assert set(left.values()) == {1} and left[extra[0][:2]] == 1 and left[corpus[20][:2]] == 1
     assert (None, corpus[2][1]) not in left and left[corpus[2][:2]] == 1
     assert {i for i, _ in steps["repeated passages"]} == {i for i, _ in left}
-    assert {i for i, _ in steps["source mix"]} <= {i for i, _ in left} and current.count() == sum(steps["source mix"].values())
+    assert {i for i, _ in steps["source mix"]} <= {i for i, _ in left} and current.where("rank = 1").count() == sum(steps["source mix"].values())
+    assert Counter(r["rank"] for r in current.select("rank").collect()) == dict.fromkeys((1, 2, 3), sum(steps["source mix"].values()))
