@@ -70,19 +70,24 @@ def ingest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all current visits as a snapshot and return its manifest entry."""
-    root = new_work_dir(spark, "snapshots")
-    return snapshots.publish_snapshot(spark, Inputs(spark, tables_dir).visits, root)
+    i = Inputs(spark, tables_dir)
+    return snapshots.publish_snapshot(spark, ingest_visits(i.reads, i.antennas), new_work_dir(spark, "snapshots"))
 
 
 def compare_snapshots(spark: SparkSession, tables_dir: str, earlier: dt.datetime = config.COMPARED_LOCAL_TIME,
                       later: dt.datetime = config.SNAPSHOT_LOCAL_TIME, zone: str = config.SNAPSHOT_ZONE) -> DataFrame:
     """Publish the visits as they stood at ``earlier``, from the reads landed before it, and as they stand now, and
-    return the tags that came in or changed in between."""
+    return the tags that came in or changed in between.
+
+    Only seasons with reads landed since are computed again; the later snapshot shares all others with the earlier one.
+    """
     i = Inputs(spark, tables_dir)
     root = new_work_dir(spark, "snapshots")
-    landed = i.reads.where(F.col("landed_at") < snapshots.instant(earlier, zone))
-    first, second = (snapshots.publish_snapshot(spark, ingest_visits(reads, i.antennas), root, at, zone).first().snapshot_id
-                     for reads, at in ((landed, earlier), (i.reads, later)))
+    landed = F.coalesce(F.col("landed_at") < snapshots.instant(earlier, zone), F.lit(False))
+    first = snapshots.publish_snapshot(spark, ingest_visits(i.reads.where(landed), i.antennas), root, earlier, zone).first().snapshot_id
+    seasons = [r.spawn_year for r in i.reads.where(~landed).select("spawn_year").distinct().collect()]
+    touched = F.col("spawn_year").isin([s for s in seasons if s is not None]) | (F.col("spawn_year").isNull() & F.lit(None in seasons))
+    second = snapshots.publish_snapshot(spark, ingest_visits(i.reads.where(touched), i.antennas), root, later, zone, seasons).first().snapshot_id
     return snapshots.compare_snapshots(spark, root, first, second)
 
 

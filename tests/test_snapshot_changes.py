@@ -12,6 +12,8 @@ from tagflow.operators import antenna_audit
 from tagflow.operators.changes import visit_changes
 from tagflow.operators.detections import ingest_visits
 from tagflow.plans import sources
+from tagflow.plans.inputs import Inputs
+from tagflow.schemas import SITE_ANTENNAS, TAG_READS
 from tagflow.sources import snapshots
 from tagflow.sources.tables import read_table
 from tests import brute
@@ -93,3 +95,24 @@ def test_unlisted_antennas_and_the_tags_only_they_saw(spark):
     assert got == {(2024, "SFG", "C9", True, 3, 2, 1, day[0], day[4]), (2024, "TRP", "1", False, 1, 1, 1, day[5], day[5]),
                    (2024, "SFG", "c9", True, 1, 1, 1, day[7], day[7])}
     assert antenna_audit.audit_antennas(reads.where("antenna_id like 'A_'"), antennas).count() == 0
+
+
+def test_snapshot_jobs_compute_only_what_changed_and_write_visits_once(spark, tmp_path, monkeypatch):
+    times = [(2025, dt.datetime(2025, 7, 1)), (2026, dt.datetime(2026, 7, 1)), (2026, dt.datetime(2026, 8, 1))]
+    rows = [dict(obs_id=k, species="Chinook", spawn_year=year, tag_code="A", site_code="SFG", antenna_id="1", obs_time=t,
+                 event_type_name="Observation", extract_id=k, landed_at=t) for k, (year, t) in enumerate(times)]
+    reads = spark.createDataFrame([tuple(r.get(f.name) for f in TAG_READS.fields) for r in rows], TAG_READS)
+    reads.write.parquet(f"{tmp_path}/tag_reads.parquet")
+    spark.createDataFrame([("SFG", "1", "SFG")], SITE_ANTENNAS).write.parquet(f"{tmp_path}/site_antennas.parquet")
+    seasons = []
+
+    def ingest(landed, antennas):
+        seasons.append({r.spawn_year for r in landed.select("spawn_year").distinct().collect()})
+        return ingest_visits(landed, antennas)
+
+    monkeypatch.setattr(sources, "ingest_visits", ingest)
+    monkeypatch.setattr(Inputs, "_ingested", None)  # visits are written to the snapshot, not set aside first
+    (change,) = sources.compare_snapshots(spark, str(tmp_path)).collect()
+    assert (change.spawn_yr, change.change, change.visits_before, change.visits_after) == (2026, "changed", 1, 1)
+    assert seasons == [{2025, 2026}, {2026}]
+    assert sources.publish_snapshot(spark, str(tmp_path)).first().n_visits == 2
