@@ -92,11 +92,14 @@ def partial_visits(reads: DataFrame, max_minutes: float | None, slice_days: floa
     """Cleaned reads collapsed within time slices of each tag, in one pass over them.
 
     A part starts at a slice's first read and wherever a visit does; ``_part`` counts from 0 in each slice. ``_first`` holds
-    the values of the slice's first read, and ``_<name>`` is true when ``any_flags[name]`` holds for a read of the part.
+    the values of the slice's first read. The part with ``_part = 0`` also tells of its slice: its number of parts, its last
+    part as ``_tail``, and as ``_<name>`` whether ``any_flags[name]`` holds for one of its reads. The reads of a slice are
+    together here, so that costs no shuffle.
     """
     width = int(slice_days * 86_400_000_000)
     node, event, t = F.col("node"), F.col("event_type_name"), F.col("obs_time")
     in_slice = Window.partitionBy(*TAG_KEYS, "_slice").orderBy("obs_time", "obs_id")
+    whole_slice = Window.partitionBy(*TAG_KEYS, "_slice")
     previous = [F.lag(c).over(in_slice) for c in (node, event, t)]
     starts = previous[2].isNotNull() & _changes(node, event, t, *previous, max_minutes)
     return (
@@ -108,6 +111,10 @@ def partial_visits(reads: DataFrame, max_minutes: float | None, slice_days: floa
              F.max(F.when(F.col("_start") == 1, F.col("_prev"))).alias("_before"),
              F.min(F.when(F.col("_part") == 0, F.struct("obs_time", "obs_id", *first_columns))).alias("_first"),
              *[F.max(flag).alias(f"_{name}") for name, flag in (any_flags or {}).items()])
+        .withColumns({"_parts": F.max("_part").over(whole_slice) + 1,
+                      "_tail": F.max(F.struct("_part", "node", "event_type_name", "_to")).over(whole_slice),
+                      **{f"_{name}": F.max(f"_{name}").over(whole_slice) for name in any_flags or {}}})
+        .withColumns({c: F.when(F.col("_part") == 0, F.col(c)) for c in ("_parts", "_tail", *[f"_{name}" for name in any_flags or {}])})
     )
 
 
@@ -116,10 +123,8 @@ def _slice_places(parts: DataFrame, max_minutes: float | None, first_columns: Se
 
     Only the first and last part of a slice can meet those of another, so one row per slice passes through the tag's task.
     """
-    edges = parts.groupBy(*TAG_KEYS, "_slice").agg(
-        (F.max("_part") + 1).alias("_parts"), F.max(F.when(F.col("_part") == 0, F.struct("node", "event_type_name", "_from"))).alias("_head"),
-        F.max(F.struct("_part", "node", "event_type_name", "_to")).alias("_tail"), F.min("_first").alias("_first"),
-        *[F.max(f"_{name}").alias(f"_{name}") for name in flags])
+    edges = parts.where("_part = 0").select(
+        *TAG_KEYS, "_slice", "_parts", F.struct("node", "event_type_name", "_from").alias("_head"), "_tail", "_first", *[f"_{name}" for name in flags])
     in_tag, whole_tag = Window.partitionBy(*TAG_KEYS).orderBy("_slice"), Window.partitionBy(*TAG_KEYS)
     so_far = in_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = [F.lag(f"_tail.{c}").over(in_tag) for c in ("node", "event_type_name", "_to")]
@@ -155,7 +160,7 @@ def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
     places = places.withColumnsRenamed({c: f"_of_{c}" for c in (*TAG_KEYS, "_slice")})
     same_slice = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*TAG_KEYS, "_slice")])
     return (
-        parts.drop("_first", *[f"_{name}" for name in flags]).join(places, same_slice)
+        parts.drop("_first", "_parts", "_tail", *[f"_{name}" for name in flags]).join(places, same_slice)
         .withColumn("slot", (F.col("_offset") + F.col("_part") + 1).cast("long"))
         .groupBy(*TAG_KEYS, "slot", "node", "event_type_name", *first_columns, *[f"any_{name}" for name in flags])
         .agg(F.sum("_n").alias("n_dets"), F.min("_from").alias("min_det"), F.max("_to").alias("max_det"),

@@ -140,3 +140,12 @@ def test_a_tag_that_alternates_all_day_is_not_gathered(spark, monkeypatch):
     got = visits.agg(F.count("*"), F.min("slot"), F.max("slot"), F.sum("n_dets"), F.count_distinct("slot"), F.count("travel_time")).first()
     assert tuple(got) == (20_000, 1, 20_000, 20_000, 20_000, 19_999)
     assert visits.where("node != if(slot % 2 = 1, 'SFG', 'KRS_D') or abs(travel_time * 86400 - 4) > 1e-6").isEmpty()
+
+
+def test_the_first_part_of_a_slice_tells_of_the_whole_slice(spark):
+    t = dt.datetime(2026, 7, 1, 8)
+    reads = _reads(spark, [dict(obs_id=k, tag_code="A", site_code=site, obs_time=t + dt.timedelta(minutes=k))
+                           for k, site in enumerate(["SFG", "KRS", "KRS", "STR"])])
+    named = D.valid_reads(reads).withColumn("node", F.col("site_code"))
+    rows = D.partial_visits(named, None, 1.0, any_flags={"krs": F.col("node") == "KRS"}).orderBy("_part").collect()
+    assert [(r._part, r._parts, r._tail and r._tail.node, r._krs) for r in rows] == [(0, 3, "STR", True), (1, None, None, None), (2, None, None, None)]
