@@ -46,7 +46,8 @@ def detection_counts(reads: DataFrame, antennas: DataFrame, paths: DataFrame, da
     histories = (moves.where(F.col("keep") | (F.col("node") == dam)).join(above, "node")
                  .groupBy("spawn_yr", "tag_code").agg(F.collect_set(F.struct("node_order", "node")).alias("_seen"))
                  .where(F.array_contains("_seen.node", dam)))
-    groups = first_mark_per_tag(reads).select("spawn_yr", "tag_code", release_group().alias("rel_group")).where("rel_group is not null")
+    marks = first_mark_per_tag(reads, ("rel_site", "flags", "mark_rear_type_name"))
+    groups = marks.select("spawn_yr", "tag_code", release_group().alias("rel_group")).where("rel_group is not null")
     return (histories.join(groups, ["spawn_yr", "tag_code"])
             .select("spawn_yr", "rel_group", F.array_max("_seen")["node"].alias("_last"), F.explode("_seen.node").alias("node"))
             .groupBy("spawn_yr", "rel_group", "node").agg(F.count("*").alias("n_tags"), F.count_if(F.col("node") == F.col("_last")).alias("n_last"))

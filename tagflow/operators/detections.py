@@ -228,15 +228,16 @@ def ingest_visits(reads: DataFrame, antennas: DataFrame,
     return out.select(*VISIT_COLUMNS)
 
 
-def first_mark_per_tag(reads: DataFrame) -> DataFrame:
+def first_mark_per_tag(reads: DataFrame, columns: Sequence[str] = ("file_id", *MARK_COLUMNS)) -> DataFrame:
     """One mark record per (species, season, tag) from the tag's first read.
 
     First means smallest ``(obs_time, obs_id)``; copies of one read are ordered by
     landing, so the first-landed copy wins. Later reads never override the record.
-    The minimum of a struct is an aggregate, so a hot tag is reduced map-side.
+    The minimum of a struct is an aggregate, so a hot tag is reduced map-side. Tasks sort their reads for it with all
+    ``columns``, so name only those that are needed.
     """
     r = valid_reads(reads)
-    cols = ["file_id", *MARK_COLUMNS]
+    cols = list(columns)
     first = F.min(F.struct("obs_time", "obs_id", "landed_at", "extract_id", *cols)).alias("_first")
     return r.groupBy(*TAG_KEYS).agg(first).select(*TAG_KEYS, *[F.col(f"_first.{c}").alias(c) for c in cols])
 

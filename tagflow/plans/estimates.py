@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagflow.functions.classify import detailed_release_group, origin
 from tagflow.operators import expansion, intervals
 from tagflow.operators import estimate_history as history
+from tagflow.operators.detections import first_mark_per_tag
 from tagflow.plans.inputs import Inputs
 
 
@@ -26,7 +27,8 @@ def assign_release_group_detailed(spark: SparkSession, tables_dir: str) -> DataF
 def assign_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older origin label (segregated, integrated, natural) of every mark record of the species."""
     i = Inputs(spark, tables_dir)
-    return i.species_marks.select("spawn_yr", "tag_code", origin().alias("origin"))
+    marks = first_mark_per_tag(i.species_reads, ("mark_site", "flags", "mark_rear_type_name"))
+    return marks.select("spawn_yr", "tag_code", origin().alias("origin"))
 
 
 def group_mark_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

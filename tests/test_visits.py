@@ -149,3 +149,9 @@ def test_the_first_part_of_a_slice_tells_of_the_whole_slice(spark):
     named = D.valid_reads(reads).withColumn("node", F.col("site_code"))
     rows = D.partial_visits(named, None, 1.0, any_flags={"krs": F.col("node") == "KRS"}).orderBy("_part").collect()
     assert [(r._part, r._parts, r._tail and r._tail.node, r._krs) for r in rows] == [(0, 3, "STR", True), (1, None, None, None), (2, None, None, None)]
+
+
+def test_marks_hold_the_columns_asked_for(spark):
+    reads = _reads(spark, [dict(obs_id=1, tag_code="A", obs_time=dt.datetime(2026, 7, 1), flags="AD")])
+    (mark,) = D.first_mark_per_tag(reads, ["flags"]).collect()
+    assert mark.asDict() == dict(species="Chinook", spawn_yr=2026, tag_code="A", flags="AD")
