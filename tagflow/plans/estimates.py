@@ -21,7 +21,8 @@ def classify_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_release_group_detailed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Older, finer release group of every mark record of the species."""
     i = Inputs(spark, tables_dir)
-    return i.species_marks.select("spawn_yr", "tag_code", detailed_release_group().alias("rel_group"))
+    marks = first_mark_per_tag(i.species_reads, ("rel_site", "flags", "mark_rear_type_name"))
+    return marks.select("spawn_yr", "tag_code", detailed_release_group().alias("rel_group"))
 
 
 def assign_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

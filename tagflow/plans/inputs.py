@@ -95,10 +95,6 @@ class Inputs:
         """First-read mark record per tag and season, from the raw reads."""
         return detections.first_mark_per_tag(self.reads)
 
-    @cached_property
-    def species_marks(self) -> DataFrame:
-        return detections.first_mark_per_tag(self.species_reads)
-
     @cached_property
     def season_marks(self) -> DataFrame:
         return detections.first_mark_per_tag(self.season_reads)
