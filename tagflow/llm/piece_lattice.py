@@ -57,13 +57,6 @@ class Vocabulary:
         found = {sp.id_to_piece(i): ((i,), scores[i]) for i in plain if sp.id_to_piece(i)}
         #: Ids and score of each piece; what only begins longer pieces has neither.
         self.pieces = {piece[:n]: (None, 0.0) for piece in found for n in range(1, len(piece))} | found
-        #: The same as a tree: by letter, the tree of what may follow, ids and score.
-        self.tree, self.longest = {}, max(map(len, found))
-        for piece in sorted(self.pieces, key=len):
-            node = self.tree
-            for letter in piece[:-1]:
-                node = node[letter][0]
-            node[piece[-1]] = ({}, *self.pieces[piece])
         self.byte_ids = [i for i in ids if sp.is_byte(i)]
         self.byte_score = min(scores.values()) - BYTE_COST
         self.text = np.array([sp.id_to_piece(i).replace(SPACE, " ") for i in ids], dtype=object)
@@ -73,6 +66,15 @@ class Vocabulary:
             raise ValueError("the vocabulary needs a piece for every byte")
         if crossing := [piece for piece in found if not _PART.fullmatch(piece)]:
             raise ValueError(f"pieces run across the parts of a word: {crossing[:5]} and {max(0, len(crossing) - 5)} more")
+        #: The same as a tree: by letter, the tree of what may follow, ids and score. Letters without a piece have that of
+        #: their bytes; what only begins longer pieces never scores.
+        self.tree, self.longest = {}, max(map(len, found))
+        for piece in sorted(self.pieces, key=len):
+            node = self.tree
+            for letter in piece[:-1]:
+                node = node[letter][0]
+            own = self.pieces[piece]
+            node[piece[-1]] = ({}, *(own if own[0] is not None else self._bytes(piece) if len(piece) == 1 else (None, -math.inf)))
 
     def _bytes(self, letter: str) -> tuple[tuple[int, ...], float]:
         raw = (SPACE if letter == _LITERAL else letter).encode()
@@ -97,26 +99,24 @@ class Vocabulary:
         size = len(word)
         top, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [None] * (size + 1)
         top[0] = 0.0
+        tree, longest = self.tree, self.longest
         for start in range(size):
-            first, end, longer = top[start], start, self.tree
-            for letter in word[start : start + self.longest]:
-                end += 1
-                if (found := longer.get(letter)) is None:
-                    if end > start + 1:
-                        break
+            first, end, longer = top[start], start, tree
+            for letter in word[start : start + longest]:
+                if letter in longer:
+                    longer, ids, score = longer[letter]
+                elif end == start:
                     longer, (ids, score) = {}, self._bytes(letter)
                 else:
-                    longer, ids, score = found
-                    if ids is None:
-                        if end > start + 1:
-                            continue
-                        ids, score = self._bytes(letter)
-                if (total := first + score) > top[end]:
-                    other = second[start] + score
-                    second[end] = top[end] if top[end] > other else other
-                    top[end], back[end] = total, (start, ids)
-                elif total > second[end]:
-                    second[end] = total
+                    break
+                end += 1
+                if (total := first + score) > second[end]:
+                    if total > top[end]:
+                        other = second[start] + score
+                        second[end] = top[end] if top[end] > other else other
+                        top[end], back[end] = total, (start, ids)
+                    else:
+                        second[end] = total
                 if not longer:
                     break
         ids, end = [], size
@@ -158,6 +158,7 @@ class Segmenter:
         self.vocabulary, self.memory, self.held = Vocabulary(model), memory, 0
         self.words: dict[str, tuple[bytes, float, float]] = {}
         self.parts: dict[str, bytes] = {}  # score and loss, then the ids
+        self.choices: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
 
     def _solve_part(self, part: str) -> bytes:
         ids, score, loss = self.vocabulary.best(part)
@@ -169,9 +170,10 @@ class Segmenter:
         if self.held > self.memory:
             self.words.clear()
             self.parts.clear()
+            self.choices.clear()
             self.held = 0
         ids, score, loss = [], 0.0, math.inf
-        for part in _PART.findall(SPACE + word):
+        for part in (SPACE + word,) if word.isalpha() else _PART.findall(SPACE + word):
             packed = self.parts.get(part) or self._solve_part(part)
             own, least = _SCORES(packed)
             ids.append(packed[16:])
@@ -199,7 +201,9 @@ class Segmenter:
         open_words = np.argsort(losses, kind="stable")[: n - 1] if len(words) < 64 else np.argpartition(losses, n - 1)[: n - 1]
         combined = [(0.0, ())]
         for at in sorted(open_words.tolist()):
-            choices = n_best(self.vocabulary.edges(SPACE + words[at]), n)
+            if (choices := self.choices.get((words[at], n))) is None:
+                choices = self.choices[words[at], n] = n_best(self.vocabulary.edges(SPACE + words[at]), n)
+                self.held += (n + 1) * (_ENTRY + 2 * len(words[at])) + sum(8 * len(other) for _, other in choices)
             combined = heapq.nsmallest(n, (
                 (loss + choices[0][0] - score, (*changes, (at, other)) if k else changes)
                 for loss, changes in combined for k, (score, other) in enumerate(choices)), key=lambda x: x[0])

@@ -259,6 +259,15 @@ def test_segmentations_are_the_best_and_decode_to_the_text(docs, corpus, tokeniz
     assert all(r.exact for r in got) and sum(r["rank"] == 1 for r in got) == len(corpus)
 
 
+def test_other_choices_of_a_word_are_searched_once(tokenizers, monkeypatch):
+    searched, search = [], piece_lattice.n_best
+    monkeypatch.setattr(piece_lattice, "n_best", lambda ends, n: searched.append(n) or search(ends, n))
+    solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
+    first, again = solver("one river", 3), solver("river one", 3)
+    assert searched == [3, 3]
+    assert [score for score, _ in first] == pytest.approx([score for score, _ in again])
+
+
 @pytest.mark.parametrize("text", ["salmon" * 1000, "(" + "1975,2000;" * 1000, "a" * 200_000])
 def test_long_stretches_without_a_space_are_segmented_whole(tokenizers, text):
     solver = piece_lattice.Segmenter(token_files.tokenizer_path(tokenizers, "piece_bpe_32k.model"))
