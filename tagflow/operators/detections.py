@@ -6,7 +6,7 @@ Scale notes
   time. Copies of a read meet there too, as they name one tag and time; a first pass over ids alone finds those that do not.
 * One tag can hold a large share of all reads (an array timer tag read all
   season). All tags are cut into time slices, so no task receives a whole tag's reads;
-  the partial visits of its slices, one or a few each, are merged afterwards.
+  the partial visits of its slices, one or a few each, are merged afterwards, with one shuffle of a row per slice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tagflow.schemas import MARK_COLUMNS, VISIT_COLUMNS
 from tagflow.session import stored
 
 TAG_KEYS = ("species", "spawn_yr", "tag_code")
+#: What a partial visit tells of itself.
+_PART_COLUMNS = ("node", "event_type_name", "_n", "_from", "_to", "_before")
 
 
 def _micros(c: Column) -> Column:
@@ -109,10 +111,10 @@ def partial_visits(reads: DataFrame, max_minutes: float | None, slice_days: floa
 
     With ``copies``, reads may have copies for the same tag and time, of which the first-landed one counts.
 
-    A part starts at a slice's first read and wherever a visit does; ``_part`` counts from 0 in each slice. ``_first`` holds
-    the values of the slice's first read. The part with ``_part = 0`` also tells of its slice: its number of parts, its last
-    part as ``_tail``, and as ``_<name>`` whether ``any_flags[name]`` holds for one of its reads. The reads of a slice are
-    together here, so that costs no shuffle.
+    A part starts at a slice's first read and wherever a visit does; ``_part`` counts from 0 in each slice. The part with
+    ``_part = 0`` also tells of its slice: the ``first_columns`` of its first read, its number of parts, its last part as
+    ``_tail`` if that is another one, and as ``_<name>`` whether ``any_flags[name]`` holds for one of its reads. The reads
+    of a slice are together here, so that costs no shuffle.
     """
     width = int(slice_days * 86_400_000_000)
     node, event, t = F.col("node"), F.col("event_type_name"), F.col("obs_time")
@@ -134,31 +136,38 @@ def partial_visits(reads: DataFrame, max_minutes: float | None, slice_days: floa
              F.min(F.when(F.col("_part") == 0, F.struct("obs_time", "obs_id", *first_columns))).alias("_first"),
              *[F.max(flag).alias(f"_{name}") for name, flag in (any_flags or {}).items()])
         .withColumns({"_parts": F.max("_part").over(whole_slice) + 1,
-                      "_tail": F.max(F.struct("_part", "node", "event_type_name", "_to")).over(whole_slice),
+                      "_tail": F.max(F.struct("_part", *_PART_COLUMNS)).over(whole_slice),
                       **{f"_{name}": F.max(f"_{name}").over(whole_slice) for name in any_flags or {}}})
+        .withColumns({"_tail": F.when(F.col("_parts") > 1, F.col("_tail")), **{c: F.col(f"_first.{c}") for c in first_columns}})
         .withColumns({c: F.when(F.col("_part") == 0, F.col(c)) for c in ("_parts", "_tail", *[f"_{name}" for name in any_flags or {}])})
+        .drop("_first")
     )
 
 
 def _slice_places(parts: DataFrame, max_minutes: float | None, first_columns: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """For each slice of a tag: the visits before it, whether its first part goes on with the last of them, and per-tag values.
+    """The first and last part of each slice with the ``slot`` of their visits, and per-tag values.
 
-    Only the first and last part of a slice can meet those of another, so one row per slice passes through the tag's task.
+    Only these parts can meet those of another slice, so one row per slice passes through the tag's task. The first part
+    of a slice that has parts between the two also names the slice and its number of parts.
     """
-    edges = parts.where("_part = 0").select(
-        *TAG_KEYS, "_slice", "_parts", F.struct("node", "event_type_name", "_from").alias("_head"), "_tail",
-        *[F.col(f"_first.{c}").alias(c) for c in first_columns], *[f"_{name}" for name in flags])
+    edges = parts.where("_part = 0").select(*TAG_KEYS, "_slice", "_parts", "_tail", *_PART_COLUMNS, *first_columns, *[f"_{name}" for name in flags])
     in_tag, whole_tag = Window.partitionBy(*TAG_KEYS).orderBy("_slice"), Window.partitionBy(*TAG_KEYS)
     so_far = in_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = [F.lag(f"_tail.{c}").over(in_tag) for c in ("node", "event_type_name", "_to")]
-    head = [F.col(f"_head.{c}") for c in ("node", "event_type_name", "_from")]
+    several = F.col("_parts") > 1
+    previous = [F.lag(F.when(several, F.col(f"_tail.{c}")).otherwise(F.col(c))).over(in_tag) for c in ("node", "event_type_name", "_to")]
+    head = [F.col(c) for c in ("node", "event_type_name", "_from")]
     goes_on = previous[2].isNotNull() & ~_changes(*head, *previous, max_minutes)
     places = edges.withColumns({"_goes_on": goes_on.cast("int"), "_last_seen": previous[2]})
-    new = F.col("_parts") - F.col("_goes_on")
-    return places.select(
-        *TAG_KEYS, "_slice", (F.sum(new).over(so_far) - F.col("_parts")).alias("_offset"), F.when(F.col("_goes_on") == 0, F.col("_last_seen")).alias("_last_seen"),
-        *[F.first(c).over(so_far).alias(c) for c in first_columns],
-        *[F.max(f"_{name}").over(whole_tag).alias(f"any_{name}") for name in flags])
+    places = places.withColumns({
+        "_last": F.sum(F.col("_parts") - F.col("_goes_on")).over(so_far), "_before": F.when(F.col("_goes_on") == 0, F.col("_last_seen")),
+        **{c: F.first(c).over(so_far) for c in first_columns}, **{f"any_{name}": F.max(f"_{name}").over(whole_tag) for name in flags}})
+    between = F.col("_parts") > 2
+    first = F.struct((F.col("_last") - F.col("_parts") + 1).alias("slot"), *_PART_COLUMNS,
+                     F.when(between, F.col("_slice")).alias("_slice"), F.when(between, F.col("_parts")).alias("_parts"))
+    last = F.struct(F.col("_last").alias("slot"), *[F.col(f"_tail.{c}").alias(c) for c in _PART_COLUMNS],
+                    F.lit(None).cast("long").alias("_slice"), F.lit(None).cast("long").alias("_parts"))
+    return places.select(*TAG_KEYS, *first_columns, *[f"any_{name}" for name in flags],
+                         F.inline(F.when(several, F.array(first, last)).otherwise(F.array(first))))
 
 
 def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
@@ -171,7 +180,8 @@ def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
 
     Every tag is cut into time slices of ``slice_days``, whose reads are collapsed first. The slices of a tag are
     then placed one after the other, and parts of one visit in neighbouring slices are put together, so slice
-    edges never show in the result. Neither the reads nor the visits of a tag are gathered in one task.
+    edges never show in the result. Neither the reads nor the visits of a tag are gathered in one task: parts between
+    the first and last of their slice are whole visits and only learn their place.
 
     Per-tag values are added in the same pass: ``first_columns`` hold the values of the
     tag's first read, and ``any_<name>`` is true when ``any_flags[name]`` holds for at
@@ -179,19 +189,24 @@ def _visits(reads: DataFrame, max_minutes: float | None, slice_days: float,
     """
     flags = list(any_flags or {})
     parts = stored(partial_visits(reads, max_minutes, slice_days, first_columns, any_flags, copies), "partial-visits")
-    places = _slice_places(parts, max_minutes, first_columns, flags)
-    places = places.withColumnsRenamed({c: f"_of_{c}" for c in (*TAG_KEYS, "_slice")})
+    of_tag = [*first_columns, *[f"any_{name}" for name in flags]]
+    # The rows of a tag are together already, so this shuffles nothing. A visit holds the first part of at most one slice
+    # with several parts, as it ends there.
+    outer = stored(
+        _slice_places(parts, max_minutes, first_columns, flags).groupBy(*TAG_KEYS, "slot", "node", "event_type_name", *of_tag)
+        .agg(F.sum("_n").alias("_n"), F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.max("_before").alias("_before"),
+             F.max("_slice").alias("_slice"), F.max("_parts").alias("_parts")), "outer-visits")
+    places = outer.where("_slice is not null").select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*TAG_KEYS, "_slice")], F.col("slot").alias("_first_slot"), F.col("_parts").alias("_of_parts"), *of_tag)
     same_slice = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*TAG_KEYS, "_slice")])
-    return (
-        parts.drop("_first", "_parts", "_tail", *[f"_{name}" for name in flags]).join(places, same_slice)
-        .withColumn("slot", (F.col("_offset") + F.col("_part") + 1).cast("long"))
-        .groupBy(*TAG_KEYS, "slot", "node", "event_type_name", *first_columns, *[f"any_{name}" for name in flags])
-        .agg(F.sum("_n").alias("n_dets"), F.min("_from").alias("min_det"), F.max("_to").alias("max_det"),
-             F.max(F.when(F.col("_part") == 0, F.col("_last_seen")).otherwise(F.col("_before"))).alias("_prev"))
-        .withColumn("duration", days_between("min_det", "max_det"))
-        .withColumn("travel_time", days_between("_prev", "min_det"))
-        .drop("_prev")
+    inner = (
+        parts.where("_part > 0").select(*TAG_KEYS, "_slice", "_part", *_PART_COLUMNS)
+        .join(places, same_slice & (F.col("_part") + 1 < F.col("_of_parts"))).withColumn("slot", F.col("_first_slot") + F.col("_part"))
     )
+    columns = [*TAG_KEYS, "slot", *_PART_COLUMNS, *of_tag]
+    return outer.select(*columns).unionByName(inner.select(*columns)).select(
+        *TAG_KEYS, "slot", "node", "event_type_name", *of_tag, F.col("_n").alias("n_dets"), F.col("_from").alias("min_det"),
+        F.col("_to").alias("max_det"), days_between("_from", "_to").alias("duration"), days_between("_before", "_from").alias("travel_time"))
 
 
 def compress_detections(reads: DataFrame, max_minutes: float | None = None,

@@ -134,6 +134,18 @@ def test_whole_reads_are_shuffled_by_tag_only(spark, sf0001, monkeypatch):
     assert "hashpartitioning(species" in plans["partial-visits"] and "hashpartitioning(obs_id" not in plans["partial-visits"]
 
 
+def test_visits_are_put_together_with_one_shuffle_of_slices(spark, sf0001, monkeypatch):
+    plans, store = [], D.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(D, "stored", seen)
+    D.ingest_visits(read_table(spark, sf0001, "tag_reads"), read_table(spark, sf0001, "site_antennas"))
+    assert plans[-1].count("Exchange hashpartitioning(") == 1 and "HashAggregate(keys=[species" in plans[-1]
+
+
 def test_copies_that_name_another_tag_or_time_count_once(spark):
     t, later = dt.datetime(2026, 6, 1, 8), dt.datetime(2026, 9, 9)
     antennas = spark.createDataFrame([("SFG", "A1", "SFG")], "site_code string, antenna_id string, node string")
