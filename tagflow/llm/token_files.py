@@ -13,7 +13,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,10 @@ _THREE_GAPS = re.compile(r"\s\s\s")
 #: How byte-level BPE cuts a text before it merges.
 _PART = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: The characters that stand for the bytes 0 to 255 in a byte-level vocabulary: bytes that do not print follow 255.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = "".join(chr(b if b in _SHOWN else 256 + b - sum(shown < b for shown in _SHOWN)) for b in range(256))
+
 
 def _cut(piece: str) -> list[str]:
     """The parts of ``piece``, a text without a space inside. Plain words need no pattern."""
@@ -55,7 +59,8 @@ class TextEncoder:
 
     Such a tokenizer first cuts a text by a fixed pattern, never across a space that follows a
     visible character, and then encodes each part on its own. So a text can be cut at its spaces, and
-    a piece between spaces into its parts. Texts with three white space characters in a row, or with
+    a piece between spaces into its parts, which the tokenizer's model encodes without the steps
+    that prepare whole texts. Texts with three white space characters in a row, or with
     the text of an added token, are encoded whole, as the cut could change their ids.
     """
 
@@ -64,14 +69,23 @@ class TextEncoder:
         if not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.normalizer:
             raise ValueError("the tokenizer must be byte-level BPE without a normalizer")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}  # what follows a space, encoded with that space
         self.held = {id(self.parts): 0, id(self.pieces): 0}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=f"<u{self.width}").tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        # No text holds the byte 255, so it can stand between the parts.
+        shown = b"\xff".join([part.encode() for part in parts]).decode("latin-1").translate(_BYTES).split("\xff")
+        found = [[token.id for token in self.model.tokenize(part)] for part in shown]
+        data = np.fromiter(chain.from_iterable(found), dtype=f"<u{self.width}").tobytes()
+        ends = [self.width * n for n in accumulate(map(len, found))]
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def _remember(self, known: dict[str, bytes], texts: list[str], ids: Iterable[bytes]) -> None:
         known.update(zip(texts, ids, strict=True))
@@ -87,12 +101,13 @@ class TextEncoder:
         cut = [_cut(text) for text in texts]
         self._forget(self.parts)
         new = list({part for parts in cut for part in parts if part not in self.parts})
-        self._remember(self.parts, new, self._encode(new))
+        if new:
+            self._remember(self.parts, new, self._encode_parts(new))
         return [b"".join([self.parts[part] for part in parts]) for parts in cut]
 
     def __call__(self, text: str) -> bytes:
         if _THREE_GAPS.search(text) or any(token in text for token in self.added):
-            return self._encode([text])[0]
+            return self._encode(text)
         pieces = text.split(" ")
         first = self._from_parts(pieces[:1])[0]
         del pieces[0]

@@ -57,6 +57,19 @@ def test_elias_fano_round_trip():
         assert [found.select(i) for i in range(len(found))] == values.tolist() == list(found)
 
 
+def test_new_words_are_encoded_by_the_model_alone(tokenizers, monkeypatch):
+    path = token_files.tokenizer_path(tokenizers)
+    encoder, tokenizer, whole = token_files.TextEncoder(path), Tokenizer.from_file(path), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: whole.append(text) or encode(text))
+    # Every ASCII character, and characters of two to four bytes with most others, made up for the test.
+    words = [*map(chr, range(1, 128)), "élève", "ÿþ\xad", "don't", "(a),\tb\n", "日本語", "\U0010ffff", "🐟🐟", "x\u2003y", "", "12a3"]
+    texts = [" ".join(words), *words, *(f"a{word}b {word}" for word in words)]
+    for text in texts:
+        assert encoder(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{encoder.width}").tobytes(), text
+    assert whole == [text for text in texts if token_files._THREE_GAPS.search(text)]
+
+
 def test_token_files_hold_every_id(spark, docs, corpus, tokenizers, monkeypatch):
     path = token_files.tokenizer_path(tokenizers)
     monkeypatch.setattr(token_files, "SHARD_IDS", 5000)
