@@ -11,7 +11,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import cache
 from itertools import accumulate, chain, repeat
 
@@ -31,7 +31,7 @@ from tagflow.session import stored
 #: A shard is closed at the first document end after this many ids.
 SHARD_IDS = 1 << 26
 #: Bytes that a task remembers encoded pieces and their parts in, and what Python adds to the text and ids of each.
-MEMORY, _ENTRY = 256 << 20, 150
+MEMORY, _ENTRY = 128 << 20, 150
 
 MANIFEST = "part int, shard int, ids_file string, index_file string, width int, n_docs long, n_ids long"
 _THREE_GAPS = re.compile(r"\s\s\s")
@@ -44,7 +44,7 @@ _BYTES = "".join(chr(b if b in _SHOWN else 256 + b - sum(shown < b for shown in
 
 
 def _cut(piece: str) -> list[str]:
-    """The parts of ``piece``, a text without a space inside. Plain words need no pattern."""
+    """The parts of ``piece``, a text whose only space is its first character, if any. Plain words need no pattern."""
     word, last = piece[1:-1], piece[-1:]
     if word.isalpha() and piece[0] == " ":
         if last.isalpha():
@@ -58,10 +58,10 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering what it has encoded.
 
     Such a tokenizer first cuts a text by a fixed pattern, never across a space that follows a
-    visible character, and then encodes each part on its own. So a text can be cut at its spaces, and
-    a piece between spaces into its parts, which the tokenizer's model encodes without the steps
-    that prepare whole texts. Texts with three white space characters in a row, or with
-    the text of an added token, are encoded whole, as the cut could change their ids.
+    visible character, and then encodes each part on its own. So a text can be cut before its spaces,
+    and each piece into its parts, which the tokenizer's model encodes without the steps that prepare
+    whole texts. Texts with three white space characters in a row, or with the text of an added token,
+    are encoded whole, as the cut could change their ids; so are texts with a zero character, which marks the cuts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -71,9 +71,8 @@ class TextEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}  # what follows a space, encoded with that space
-        self.held = {id(self.parts): 0, id(self.pieces): 0}
+        self.known: dict[str, bytes] = {}  # pieces, with the space before them, and their parts
+        self.held = 0
 
     def _encode(self, text: str) -> bytes:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -87,37 +86,29 @@ class TextEncoder:
         ends = [self.width * n for n in accumulate(map(len, found))]
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
-    def _remember(self, known: dict[str, bytes], texts: list[str], ids: Iterable[bytes]) -> None:
-        known.update(zip(texts, ids, strict=True))
-        self.held[id(known)] += _ENTRY * len(texts) + 3 * sum(map(len, texts))
+    def _remember(self, texts: Collection[str], ids: Iterable[bytes]) -> None:
+        self.known.update(zip(texts, ids, strict=True))
+        self.held += _ENTRY * len(texts) + 3 * sum(map(len, texts))
 
-    def _forget(self, known: dict[str, bytes]) -> None:
-        """Start anew if the memory is full."""
-        if self.held[id(known)] > MEMORY // 2:
-            known.clear()
-            self.held[id(known)] = 0
-
-    def _from_parts(self, texts: list[str]) -> list[bytes]:
-        cut = [_cut(text) for text in texts]
-        self._forget(self.parts)
-        new = list({part for parts in cut for part in parts if part not in self.parts})
-        if new:
-            self._remember(self.parts, new, self._encode_parts(new))
-        return [b"".join([self.parts[part] for part in parts]) for parts in cut]
+    def _learn(self, pieces: set[str]) -> None:
+        cut = {piece: _cut(piece) for piece in pieces}
+        if new := list({part for parts in cut.values() for part in parts if part not in self.known}):
+            self._remember(new, self._encode_parts(new))
+        several = {piece: b"".join([self.known[part] for part in parts]) for piece, parts in cut.items() if len(parts) != 1}
+        self._remember(several.keys(), several.values())
 
     def __call__(self, text: str) -> bytes:
-        if _THREE_GAPS.search(text) or any(token in text for token in self.added):
+        if _THREE_GAPS.search(text) or "\0" in text or any(token in text for token in self.added):
             return self._encode(text)
-        pieces = text.split(" ")
-        first = self._from_parts(pieces[:1])[0]
-        del pieces[0]
+        pieces = text.replace(" ", "\0 ").split("\0")
         try:
-            return first + b"".join(map(self.pieces.__getitem__, pieces))
+            return b"".join(map(self.known.__getitem__, pieces))
         except KeyError:
-            self._forget(self.pieces)
-            new = list({piece for piece in pieces if piece not in self.pieces})
-            self._remember(self.pieces, new, self._from_parts([" " + piece for piece in new]))
-            return first + b"".join(map(self.pieces.__getitem__, pieces))
+            if self.held > MEMORY:
+                self.known.clear()
+                self.held = 0
+            self._learn({piece for piece in pieces if piece not in self.known})
+            return b"".join(map(self.known.__getitem__, pieces))
 
 
 @cache

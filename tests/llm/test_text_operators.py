@@ -68,6 +68,16 @@ def test_new_words_are_encoded_by_the_model_alone(tokenizers, monkeypatch):
     for text in texts:
         assert encoder(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{encoder.width}").tobytes(), text
     assert whole == [text for text in texts if token_files._THREE_GAPS.search(text)]
+    assert encoder("a\0 b \0") == encode("a\0 b \0") and whole[-1] == "a\0 b \0"
+
+
+def test_encoder_forgets_before_it_holds_too_much(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_files, "MEMORY", 2_000)
+    encoder = token_files.TextEncoder(token_files.tokenizer_path(tokenizers))
+    for k in range(200):
+        text = f"the word{k}, and the other. {k}x the"
+        assert encoder(text) == encoder._encode(text)
+        assert len(encoder.known) < 40
 
 
 def test_token_files_hold_every_id(spark, docs, corpus, tokenizers, monkeypatch):
