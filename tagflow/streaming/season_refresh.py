@@ -17,8 +17,9 @@ import datetime as dt
 from collections.abc import Callable
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagflow import config
 from tagflow.operators.detections import TAG_KEYS, ingest_visits, normalise_read_names, valid_reads
@@ -27,28 +28,35 @@ from tagflow.session import read_text_file, stored, write_text_file
 from tagflow.sources import snapshots
 from tagflow.streaming.land_reads import quarantine, run_stream
 
+LANDED_READS = T.StructType([*TAG_READS.fields, T.StructField("batch_id", T.IntegerType())])
+
 
 def landed_reads(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """All landed reads that can be used (copies included) under the raw read schema."""
-    return spark.read.schema(TAG_READS).parquet(landed_dir)
+    """All landed reads that can be used (copies included) under the raw read schema, with the batch they came in."""
+    return spark.read.schema(LANDED_READS).parquet(landed_dir)
+
 
+def _store_batch(batch: DataFrame, batch_id: int, landed_dir: str, quarantine_dir: str) -> tuple[list[int], int | None]:
+    """Store what ingest can use of a batch, set the rest aside; returns the seasons and the latest landing time of the former.
 
-def _store_batch(batch: DataFrame, batch_id: int, landed_dir: str, quarantine_dir: str) -> DataFrame:
-    """Store what ingest can use of a batch, set the rest aside; returns the former."""
+    Each use of ``batch`` reads its files again with all columns, so both are noted while the rest is written.
+    """
     usable = valid_reads(batch).withColumnRenamed("spawn_yr", "spawn_year")
     (usable.withColumn("batch_id", F.lit(int(batch_id))).hint("rebalance", "species", "spawn_year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("species", "spawn_year", "batch_id").parquet(landed_dir))
-    quarantine(batch.where("tag_code is null or obs_time is null"), batch_id, quarantine_dir)
-    return usable
+    seen, is_usable = Observation(), F.expr("tag_code is not null and obs_time is not null")
+    noted = batch.observe(seen, F.collect_set(F.when(is_usable, F.col("spawn_year"))).alias("seasons"),
+                          F.unix_micros(F.max(F.when(is_usable, F.col("landed_at")))).alias("landed"))
+    quarantine(noted.where(~is_usable), batch_id, quarantine_dir)
+    return sorted(seen.get["seasons"]), seen.get["landed"]
 
 
-def _stamp(spark: SparkSession, batch: DataFrame, batch_id: int, snapshot_root: str, zone: str) -> dt.datetime:
-    """The wall-clock time in ``zone`` that names the batch's snapshot: later than all before it."""
+def _stamp(spark: SparkSession, landed: int, batch_id: int, snapshot_root: str, zone: str) -> dt.datetime:
+    """The wall-clock time in ``zone`` that names the snapshot of a batch landed at ``landed`` (microseconds): later than all before it."""
     marker = f"{snapshot_root}/batches/{batch_id}"
     if (known := read_text_file(spark, marker)) is not None:
         return dt.datetime.fromisoformat(known)
-    micros = batch.agg(F.unix_micros(F.max("landed_at"))).first()[0]
-    stamp = dt.datetime.fromtimestamp(micros / 1e6, ZoneInfo(zone)).replace(microsecond=0, tzinfo=None)
+    stamp = dt.datetime.fromtimestamp(landed / 1e6, ZoneInfo(zone)).replace(microsecond=0, tzinfo=None)
     latest = snapshots.read_manifest(spark, snapshot_root).agg(F.max("snapshot_id")).first()[0]
     if latest is not None:
         stamp = max(stamp, dt.datetime.strptime(latest, "%Y%m%d_%H%M%S") + dt.timedelta(seconds=1))
@@ -79,14 +87,14 @@ def refresh_after_batch(spark: SparkSession, batch: DataFrame, batch_id: int, an
                         landed_dir: str, quarantine_dir: str, snapshot_root: str,
                         zone: str = config.SNAPSHOT_ZONE) -> str | None:
     """Store the batch, recompute the tags it touched, publish a snapshot and return its id."""
-    usable = _store_batch(batch, batch_id, landed_dir, quarantine_dir)
-    touched = sorted({r.spawn_year for r in usable.select("spawn_year").distinct().collect()})
+    touched, latest = _store_batch(batch, batch_id, landed_dir, quarantine_dir)
     if not touched:
         return None
     first = snapshots.read_manifest(spark, snapshot_root).isEmpty()
     before = None if first else snapshots.scan_latest_snapshot(spark, snapshot_root).where(F.col("spawn_yr").isin(touched))
-    visits = refreshed_visits(usable, landed_reads(spark, landed_dir).where(F.col("spawn_year").isin(touched)), antennas, before)
-    stamp = _stamp(spark, usable, batch_id, snapshot_root, zone)
+    landed = landed_reads(spark, landed_dir).where(F.col("spawn_year").isin(touched))
+    visits = refreshed_visits(landed.where(F.col("batch_id") == batch_id), landed, antennas, before)
+    stamp = _stamp(spark, latest, batch_id, snapshot_root, zone)
     entry = snapshots.publish_snapshot(spark, visits, snapshot_root, local_time=stamp, zone=zone, seasons=touched)
     return entry.first().snapshot_id
 

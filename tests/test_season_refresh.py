@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagflow.operators.detections import ingest_visits
-from tagflow.session import stored
+from tagflow.session import new_work_dir, stored
+from tagflow.sources import snapshots
 from tagflow.sources.tables import read_table
-from tagflow.streaming.season_refresh import refreshed_visits
+from tagflow.streaming.season_refresh import refresh_after_batch, refreshed_visits
 
 
 def _same(a, b) -> bool:
@@ -36,3 +37,27 @@ def test_touched_tags_are_computed_anew_and_others_taken_over(spark, sf0001):
     marked = before.withColumn("flags", F.when(F.col("tag_code") == tag, F.lit("taken over")).otherwise(F.col("flags")))
     got = refreshed_visits(batch, landed, antennas, marked)
     assert {r.tag_code for r in got.where("flags = 'taken over'").collect()} == {tag}
+
+
+def test_a_batch_is_read_once_for_each_place_it_is_written_to(spark, sf0001):
+    antennas, reads = read_table(spark, sf0001, "site_antennas"), read_table(spark, sf0001, "tag_reads").where("spawn_year > 2024")
+    rows, root = spark.sparkContext.accumulator(0), new_work_dir(spark, "test-refresh")
+
+    def counted(parts):
+        for part in parts:
+            rows.add(part.num_rows)
+            yield part
+
+    def refresh(batch, batch_id):
+        return refresh_after_batch(spark, batch.mapInArrow(counted, batch.schema), batch_id, antennas, f"{root}/landed", f"{root}/aside", f"{root}/snapshots")
+
+    # Made-up batch without a read that can be used, before and after one with such reads.
+    unusable = reads.limit(5).withColumn("tag_code", F.lit(None).cast("string"))
+    assert refresh(unusable, 0) is None
+    rows.value = 0
+    published = refresh(reads, 1)
+    assert rows.value == 2 * reads.count()
+    assert refresh(unusable, 2) is None
+    visits = snapshots.scan_latest_snapshot(spark, f"{root}/snapshots", published).drop("snapshot_id", "update_dttm")
+    assert _same(visits, ingest_visits(reads, antennas))
+    assert spark.read.parquet(f"{root}/aside").where("batch_id <> 1").count() == 10
