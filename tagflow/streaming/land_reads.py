stream_land_reads: merge a batch into the reads table in one job

Symptom: Every batch rewrote its ranges of the reads table twice, and read its own files three times.
Evidence: The event log shows the merged rows written to a scratch folder, read back, shuffled and written again, and a pass over the batch only to find its ranges of ids.
Fix: The merged rows go straight to the table, as a dynamic overwrite replaces ranges only after all rows are written; the ranges are noted while failing rows are set aside.
Effect: at 1 GB of input CPU 2168 -> 1892 s, shuffle 14.03 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 12.82 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11155 -> 9241 s, shuffle 84.91 -> 84.91 GB, spill 0.00 -> 0.00 GB, read 113.56 -> 79.41 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2501 -> 1765 s, shuffle 13.73 -> 13.73 GB, spill 0.00 -> 0.00 GB, read 17.76 -> 12.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,14 +14,14 @@ is used: a read may land any time after it was made.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.schemas import TAG_READS
-from tagflow.session import path_exists, stored
-from tagflow.sources.observations import split_valid
+from tagflow.session import path_exists
+from tagflow.sources.observations import failure_reason, split_valid
 
 LANDED_COLUMNS = ("obs_id", "species", "spawn_yr", "tag_code", "site_code", "antenna_id", "obs_time",
                   "event_type_name", "extract_id", "landed_at")
@@ -31,16 +31,24 @@ LANDED_COLUMNS = ("obs_id", "species", "spawn_yr", "tag_code", "site_code", "ant
 IDS_PER_RANGE = 10_000_000
 
 
-def merge_reads(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
-    """Merge valid reads into the table at ``table_dir`` by ``obs_id``."""
-    new = rows.select(*LANDED_COLUMNS).withColumn("id_range", F.floor(F.col("obs_id") / IDS_PER_RANGE))
-    touched = [r.id_range for r in new.select("id_range").distinct().collect()]  # one value per range of ids
+def _id_range() -> Column:
+    return F.floor(F.col("obs_id") / IDS_PER_RANGE)
+
+
+def merge_reads(spark: SparkSession, rows: DataFrame, table_dir: str, touched: Collection[int] | None = None) -> None:
+    """Merge valid reads into the table at ``table_dir`` by ``obs_id``.
+
+    ``touched`` are the ranges of ids that ``rows`` fall into; without it, ``rows`` are read once more to find them.
+    """
+    new = rows.select(*LANDED_COLUMNS).withColumn("id_range", _id_range())
+    if touched is None:
+        touched = [r.id_range for r in new.select("id_range").distinct().collect()]  # one value per range of ids
     if path_exists(spark, table_dir):
         new = new.unionByName(spark.read.parquet(table_dir).where(F.col("id_range").isin(touched)))
     w = Window.partitionBy("obs_id").orderBy("landed_at", "extract_id")
     merged = new.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
-    # Written aside first, as the ranges are read and replaced.
-    (stored(merged, "merged-reads").hint("rebalance", "id_range").write.mode("overwrite")
+    # The ranges can be read and replaced in one job: a dynamic overwrite replaces them after all rows are written.
+    (merged.hint("rebalance", "id_range").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(table_dir))
 
 
@@ -50,6 +58,17 @@ def quarantine(bad: DataFrame, batch_id: int, quarantine_dir: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir))
 
 
+def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_dir: str, quarantine_dir: str) -> None:
+    """Set a batch's failing rows aside and merge the others into the reads table.
+
+    Each use of ``batch`` reads its files again, so the ranges of ids to merge are noted while failing rows are set aside.
+    """
+    seen = Observation()
+    ranges = F.collect_set(F.when(failure_reason().isNull(), _id_range())).alias("ranges")
+    quarantine(split_valid(batch.observe(seen, ranges))[1], batch_id, quarantine_dir)
+    merge_reads(spark, split_valid(batch)[0], landed_dir, seen.get["ranges"])
+
+
 def run_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int = 1,
                available_now: bool = True, fmt: str = "parquet"):
@@ -72,9 +91,7 @@ def stream_land_reads(spark: SparkSession, source_dir: str, landed_dir: str, qua
                       checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Land every extract under ``source_dir`` and return the de-duplicated reads table."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = split_valid(batch)
-        quarantine(bad, batch_id, quarantine_dir)
-        merge_reads(spark, valid, landed_dir)
+        land_batch(spark, batch, batch_id, landed_dir, quarantine_dir)
 
     run_stream(spark, source_dir, checkpoint_dir, on_batch, max_files_per_trigger)
     return spark.read.parquet(landed_dir).select(*LANDED_COLUMNS)
