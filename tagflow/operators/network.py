@@ -132,7 +132,7 @@ def movement_direction(visits: DataFrame, paths: DataFrame,
         .select(*keys, F.col("_d.slot").alias("_dest_slot"), F.col("_d.path").alias("_dest_path"))
     )
     cand = (
-        x.join(dest, keys, "left")
+        v.join(dest, keys)
         .where((F.col("slot") <= F.col("_dest_slot"))
                & F.coalesce(F.array_contains("_dest_path", F.col("node")), F.lit(False)))
         .groupBy(*keys, "node").agg(F.max("slot").alias("slot"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.operators import efficiency, network
 from tagflow.plans import detections as jobs
+from tagflow.session import stored
 
 
 def _edges(spark, pairs):
@@ -105,3 +106,19 @@ def test_movement_direction(spark):
     got6 = {r.slot: r.keep for r in network.movement_direction(visits6, paths).collect()}
     # destination is slot 5 (C); the latest visits of R, A and C up to it are kept
     assert [s for s, k in sorted(got6.items()) if k] == [1, 4, 5]
+
+
+def test_kept_visits_are_found_without_their_directions(spark):
+    paths = stored(network.node_paths(_edges(spark, [("R", "A"), ("A", "B")])), "test-paths")
+    # Made-up visits: one without node, one without time, one that comes twice, and a tag that is never on the network.
+    rows = [("T", 1, "R", 1), ("T", 2, None, 2), ("T", 3, "A", 3), ("T", 4, "B", None), ("T", 5, "R", 5), ("T", 6, "A", 6), ("T", 6, "A", 6),
+            ("U", 1, "X", 1), (None, 1, "R", 1)]
+    visits = stored(spark.createDataFrame([("Chinook", 2026, tag, slot, node, day and dt.datetime(2026, 6, day)) for tag, slot, node, day in rows],
+                                          "species string, spawn_yr int, tag_code string, slot bigint, node string, min_det timestamp_ntz"), "test-visits")
+    moves = network.movement_direction(visits, paths)
+    got = sorted(((r.tag_code, r.slot, r.node, r.direction, r.keep) for r in moves.collect()), key=str)
+    assert got == sorted([("T", 1, "R", "start", False), ("T", 2, None, "unknown", False), ("T", 3, "A", "start", False), ("T", 5, "R", "start", True),
+                          ("T", 6, "A", "forward", True), ("T", 6, "A", "forward", True), ("U", 1, "X", "start", False), (None, 1, "R", "start", False)], key=str)
+    # Each use of the directions joins the visits with themselves: one is for the destinations, one for the result.
+    plan = moves._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("+ 1) AS slot") == 2
